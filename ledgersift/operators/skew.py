@@ -96,5 +96,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     # A fixed width keeps adaptive execution from merging the few chunk rows into one task.
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.sequence(F.lit(1), F.least(count - done, F.lit(MIN_SLICE_ROWS)))
-    spread = chunks.repartition(width, F.xxhash64("*"))
+    spread = chunks.repartition(width, count, done)
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersift.operators import skew
 
@@ -78,8 +79,7 @@ class Timeline:
         cuts = _find_cuts(rows if like is None else like, key, order)
         if cuts is None:
             return cls(rows, key, order)
-        sliced = _assign_slices(rows, key, order, cuts)
-        return cls(sliced, key, order, True, any(cuts[_CROWD].to_pylist()))
+        return cls(_assign_slices(rows, key, order, cuts), key, order, True, cuts.has_crowds)
 
     @property
     def rows(self) -> DataFrame:
@@ -155,39 +155,50 @@ class Timeline:
         return Window.partitionBy(*self.key, *([_HOT, _SLICE] if self.is_sliced else []))
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """The positions at which slices end, at most ``MAX_SLICES``; None if no key needs a cut."""
+class _Cuts(NamedTuple):
+    """The positions at which slices end: ``n`` in all, gathered in one row per hot key."""
+
+    per_key: DataFrame
+    n: int
+    has_crowds: bool
+
+
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """At most ``MAX_SLICES`` cuts, fetched once so that every use sees the same; None if none."""
     sample = skew.slice_sample(rows.select(*key, F.struct(*order).alias("_cut")))
     if sample is None:
         return None
     window = Window.partitionBy(*key).orderBy("_cut")
-    ranked = sample.select(
-        "*",
-        F.row_number().over(window).alias("_rank"),
-        F.lag("_cut", skew.SAMPLES_PER_SLICE // 2).over(window).eqNullSafe(F.col("_cut")).alias(_CROWD),
+    half_a_slice_back = F.lag("_cut", skew.SAMPLES_PER_SLICE // 2).over(window)
+    ends = (
+        sample.withColumn(_CROWD, half_a_slice_back.eqNullSafe(F.col("_cut")))
+        .withColumn("_rank", F.row_number().over(window))
+        .where(F.col("_rank") % skew.SAMPLES_PER_SLICE == 0)
+        .drop("_rank")
+    )
+    found = ends.limit(skew.MAX_SLICES).toArrow()
+    if not found.num_rows:
+        return None
+    numbered = rows.sparkSession.createDataFrame(
+        found.append_column(_HOT, pa.array(range(found.num_rows), pa.int32())),
+        StructType(list(ends.schema)).add(_HOT, "integer"),
+    )
+    per_key = numbered.groupBy(*key).agg(
+        F.min(_HOT).alias(_HOT),
+        F.sort_array(F.collect_list("_cut")).alias("_cuts"),
+        F.collect_set(F.when(F.col(_CROWD), F.col("_cut"))).alias("_crowds"),
     )
-    ends = ranked.where(F.col("_rank") % skew.SAMPLES_PER_SLICE == 0).drop("_rank")
-    cuts = ends.limit(skew.MAX_SLICES).toArrow()
-    return cuts if cuts.num_rows else None
+    return _Cuts(per_key, found.num_rows, any(found[_CROWD].to_pylist()))
 
 
 def _assign_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: pa.Table
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its key."""
-    numbered = cuts.append_column(_HOT, pa.array(range(cuts.num_rows), pa.int32()))
-    per_key = (
-        rows.sparkSession.createDataFrame(numbered)
-        .groupBy(*key)
-        .agg(
-            F.min(_HOT).alias(_HOT),
-            F.sort_array(F.collect_list("_cut")).alias("_cuts"),
-            F.collect_set(F.when(F.col(_CROWD), F.col("_cut"))).alias("_crowds"),
-        )
-    )
     position, passed = F.struct(*order), F.col(_SLICE)
-    found = skew.join_null_safe(rows, F.broadcast(per_key), key, "left").withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(cuts.num_rows.bit_length())):
+    found = skew.join_null_safe(rows, F.broadcast(cuts.per_key), key, "left")
+    found = found.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(cuts.n.bit_length())):
         further = passed + 2**power
         is_past = F.get("_cuts", further - 1) < position
         found = found.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
