@@ -6,12 +6,13 @@ Every output replaces its folder whole. After a run that stopped half way, just
 import time
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import Settings
 from ledgersift.functions.status import is_confirmed_fraud
 from ledgersift.operators import alerts, enrichment, quality, quality_text, summaries
+from ledgersift.session import configured
 from ledgersift.sources import csv_feed, sinks
 
 # The folders that a run writes, in the order in which it does so.
@@ -22,6 +23,9 @@ MONTHLY = "monthly_summary"
 CUSTOMERS = "customer_risk_profile"
 OUTPUTS = (REPORT, CLEAN, ALERTS, MONTHLY, CUSTOMERS)
 
+# Without this a cached table keeps all its shuffle partitions, and a small run writes tiny files.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def run(
     spark: SparkSession,
@@ -46,7 +50,7 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Write the chosen outputs of typed raw rows, and return each as read back.
 
-    The rows are enriched once for all outputs. For the report, its findings are returned.
+    Customers' histories are sorted once for all outputs. For the report, its findings are returned.
     """
     writers = {
         CLEAN: write_clean,
@@ -57,13 +61,16 @@ def publish(
     written = {}
     if REPORT in outputs:
         written[REPORT] = write_report(raw, f"{output_dir}/{REPORT}", settings)
-    enriched = enrichment.enrich(raw, settings).persist()
+    with configured(raw.sparkSession, _COALESCED_CACHE):
+        history = enrichment.with_previous_amount(raw).persist()
     try:
+        large_from = enrichment.large_threshold(raw, settings)
+        enriched = enrichment.with_derived(history, large_from, settings)
         for name, write in writers.items():
             if name in outputs:
                 written[name] = write(enriched, f"{output_dir}/{name}", settings)
     finally:
-        enriched.unpersist()
+        history.unpersist()
     return written
 
 
@@ -102,7 +109,7 @@ def write_customer_profiles(
 def run_summary(raw: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
     """The audit row of a run. Outputs are counted from their files, not from what was sent."""
 
-    def size(rows: DataFrame):
+    def size(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
     verdict = written[REPORT].where(F.col("check_name") == quality.VERDICT)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
-TIME_OF_DAY = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # The bands of the day with their first and last hour. Any other hour is in the fallback band.
 HOUR_BANDS = {"NIGHT": (0, 5), "MORNING": (6, 11), "AFTERNOON": (12, 17)}
@@ -36,13 +37,18 @@ def moment_of(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, midnight(date.min))
 
 
+def has_event_time() -> Column:
+    """Whether a transaction has a date and a valid time of day."""
+    is_valid = F.col("transaction_time").rlike(rf"\A{TIME_OF_DAY}\z")
+    return F.isnotnull("transaction_date") & is_valid
+
+
 def event_seconds() -> Column:
-    """When a transaction took place, in clock seconds; null without a date or a valid time."""
+    """When a transaction took place, in clock seconds; null unless it ``has_event_time``."""
     time = F.col("transaction_time")
     hours, minutes, seconds = (F.substring(time, start, 2).cast("int") for start in (1, 4, 7))
     days = F.date_diff("transaction_date", midnight(date.min).cast("date")).cast("bigint")
-    valid = time.rlike(rf"\A{TIME_OF_DAY}\z")
-    return F.when(valid, days * DAY + hours * HOUR + minutes * 60 + seconds)
+    return F.when(has_event_time(), days * DAY + hours * HOUR + minutes * 60 + seconds)
 
 
 def received_between(start: date | None, end: date | None) -> Column:

@@ -24,6 +24,16 @@ def mean(amount: Column | str = AMOUNT) -> Column:
     return F.round(F.try_divide(F.sum(amount), F.count(amount)), 2).cast(MONEY)
 
 
+def in_cents() -> Column:
+    """The amount as a whole number."""
+    return (F.col(AMOUNT) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def in_usd(rate: Decimal = USD_RATE) -> Column:
     """The amount in dollars at one fixed rate."""
     return F.round(F.col(AMOUNT) * F.lit(rate), 2).cast(MONEY)

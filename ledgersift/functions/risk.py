@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
-from ledgersift.functions.status import holds, is_confirmed_fraud
+from ledgersift.functions.columns import holds
+from ledgersift.functions.status import is_confirmed_fraud
 from ledgersift.schema import AMOUNT
 
 VERIFIED = "VERIFIED"
@@ -67,17 +68,21 @@ def is_spike(policy: RiskPolicy = POLICY) -> Column:
     return holds(F.col(AMOUNT) > F.col("previous_amount") * F.lit(policy.spike_factor))
 
 
-def alert_rules(policy: RiskPolicy = POLICY) -> dict[str, Column]:
-    """The reasons for an alert, as flags that are never null. Rows need ``previous_amount``."""
+def row_rules(policy: RiskPolicy = POLICY) -> dict[str, Column]:
+    """The reasons for an alert that a row shows by itself, as flags that are never null."""
     factor = factors(policy)
     return {
         "by_fraud": holds(is_confirmed_fraud()),
-        "by_spike": is_spike(policy),
         "by_score": holds(score(policy) >= policy.high_from),
         "by_kyc": factor["unverified"] & factor["high_amount"],
     }
 
 
+def trips_row_rule(policy: RiskPolicy = POLICY) -> Column:
+    """Whether a row is an alert whatever precedes it."""
+    return reduce(or_, row_rules(policy).values())
+
+
 def is_alert(policy: RiskPolicy = POLICY) -> Column:
-    """Whether any alert rule applies."""
-    return reduce(or_, alert_rules(policy).values())
+    """Whether a row trips a row rule or is a spike. Rows need ``previous_amount``."""
+    return trips_row_rule(policy) | is_spike(policy)

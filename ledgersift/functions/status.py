@@ -32,13 +32,3 @@ def is_confirmed_fraud() -> Column:
 def is_labelled() -> Column:
     """Whether the fraud label is usable, that is, 0 or 1."""
     return F.col("is_fraud").isin(0, 1)
-
-
-def holds(condition: Column) -> Column:
-    """A condition as a flag that is false, not null, where its inputs are missing."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def present(*columns: str) -> Column:
-    """Whether all the columns have a value. Unlike ``dropna``, this reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

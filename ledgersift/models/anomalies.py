@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock
-from ledgersift.functions.status import present
+from ledgersift.functions.columns import present
 from ledgersift.operators.enrichment import customer_history
-from ledgersift.operators.skew import join_lookup
+from ledgersift.operators.skew import LookupJoin
 from ledgersift.schema import AMOUNT, RECORD_KEY
 from ledgersift.sources.folders import stage, stage_measured
 
@@ -39,9 +39,6 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
     moments = {f"{name}_mean": F.avg(name) for name in _MEASURES}
     moments |= {f"{name}_variance": F.var_pop(name) for name in _MEASURES}
     traits, overall = stage_measured(_traits(records), "traits", n_rows=F.count("*"), **moments)
-    usage = traits.select(F.explode("slots").alias("slot")).groupBy("slot").count()
-    used = dict(usage.collect())
-    shares = [used.get(slot, 0) / max(overall["n_rows"], 1) for slot in range(_n_slots())]
 
     def deviation(name: str) -> Column:
         return _deviation(name, overall[f"{name}_mean"] or 0.0, overall[f"{name}_variance"] or 0.0)
@@ -49,27 +46,41 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
     pace = deviation("log_pause")
     surprises = {
         "amount_surprise": _tail_surprise(deviation("log_amount")),
-        "habit_surprise": _habit_surprise(F.from_json(F.lit(str(shares)), "array<double>")),
+        "habit_surprise": _habit_surprise(_slot_shares(traits, overall["n_rows"])),
         "pace_surprise": _tail_surprise(F.when(pace < 0, pace)),
     }
-    compared = join_lookup(traits, stage(_profiles(traits), "profiles"), ["customer_id"], "left")
+    profiles = stage(_profiles(traits), "profiles")
+    compared = LookupJoin(traits, ["customer_id"]).join(profiles, "left").withColumns(surprises)
     total = sum(map(F.col, surprises)).alias("anomaly_score")
-    return compared.withColumns(surprises).select(*RECORD_KEY, "customer_id", AMOUNT, *surprises, total)
+    return compared.select(*RECORD_KEY, "customer_id", AMOUNT, *surprises, total)
+
+
+def _slot(habit: str) -> Column:
+    value = F.upper(F.trim(F.col(habit).cast("string")))
+    return HABITS.index(habit) * SLOTS_PER_HABIT + F.pmod(F.hash(value), SLOTS_PER_HABIT)
+
+
+def _slot_shares(traits: DataFrame, n_rows: int) -> Column:
+    """An array with the share of all rows that use each slot."""
+    usage = traits.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    all_slots = F.sequence(F.lit(0), F.lit(len(HABITS) * SLOTS_PER_HABIT - 1))
+    shares = F.transform(all_slots, lambda slot: F.col("uses")[slot] / max(n_rows, 1))
+    return usage.agg(_uses()).select(shares).scalar()
 
 
-def _n_slots() -> int:
-    return len(HABITS) * SLOTS_PER_HABIT
+def _uses() -> Column:
+    """The counts per slot as a map, which the number of slots keeps small."""
+    return F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("uses")
 
 
 def _traits(records: DataFrame) -> DataFrame:
     stamped = records.withColumn("event_second", clock.event_seconds())
     stamped = stamped.withColumn("hour_band", clock.hour_band())
-    slots = [
-        F.pmod(F.hash(F.upper(F.trim(F.col(name).cast("string")))), SLOTS_PER_HABIT) + k * SLOTS_PER_HABIT
-        for k, name in enumerate(HABITS)
-    ]
-    history = customer_history(stamped.withColumn("slots", F.array(*slots))).previous(
-        previous_id="transaction_id", previous_received="received_at", previous_second="event_second"
+    stamped = stamped.withColumn("slots", F.array(*map(_slot, HABITS)))
+    history = customer_history(stamped, "event_second").previous(
+        previous_id="transaction_id",
+        previous_received="received_at",
+        previous_second="event_second",
     )
     same_id = F.col("transaction_id").eqNullSafe(F.col("previous_id"))
     is_repeat = same_id & F.col("received_at").eqNullSafe(F.col("previous_received"))
@@ -95,11 +106,10 @@ def _profiles(traits: DataFrame) -> DataFrame:
             ("squares", F.sum(F.col(name) ** 2)),
         )
     ]
-    uses = known.select("customer_id", F.explode("slots").alias("slot")).groupBy("customer_id", "slot").count()
-    habits = uses.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("uses")
-    )
-    return known.groupBy("customer_id").agg(F.count("*").alias("n_rows"), *sums).join(habits, "customer_id")
+    uses = known.select("customer_id", F.explode("slots").alias("slot"))
+    habits = uses.groupBy("customer_id", "slot").count().groupBy("customer_id").agg(_uses())
+    moments = known.groupBy("customer_id").agg(F.count("*").alias("n_rows"), *sums)
+    return moments.join(habits, "customer_id")
 
 
 def _deviation(name: str, overall_mean: float, overall_variance: float) -> Column:

@@ -8,7 +8,7 @@ vocabulary or the number of categories, and a person can read why a prediction w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.status import present
+from ledgersift.functions.columns import present
 from ledgersift.schema import RECORD_KEY
 from ledgersift.sources.folders import stage
 

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.status import is_success, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_success
 from ledgersift.sources.folders import stage
 
 # The level of business moves faster than its weekly rhythm, so it is taken from fewer days.
@@ -32,10 +33,8 @@ def daily_volume(rows: DataFrame, first_day: date, last_day: date, horizon_days:
         return F.sum(F.when(is_recent, F.col("count")).otherwise(0))
 
     weekly_level = recent_rows(level_days) * 7 / level_days
-    by_weekday = [
-        weekly_level * F.try_divide(recent_rows(rhythm_days, F.weekday(day) == weekday), recent_rows(rhythm_days))
-        for weekday in range(7)
-    ]
+    weekday_rows = [recent_rows(rhythm_days, F.weekday(day) == weekday) for weekday in range(7)]
+    by_weekday = [weekly_level * F.try_divide(n, recent_rows(rhythm_days)) for n in weekday_rows]
     models = days.where(day <= last_day).groupBy("channel").agg(F.array(*by_weekday).alias("week"))
     horizon = F.sequence(F.lit(last_day + timedelta(1)), F.lit(end))
     coming = models.withColumn("transaction_date", F.explode(horizon))

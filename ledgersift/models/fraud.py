@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock, risk
-from ledgersift.functions.status import is_labelled, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_labelled
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, RECORD_KEY
 
@@ -32,8 +33,8 @@ _PASSED_THROUGH = (*RECORD_KEY, "is_fraud")
 def features(records: DataFrame) -> DataFrame:
     """One row per distinct record: its key, its label and its features, all of them categories."""
     stamped = records.withColumn("event_second", clock.event_seconds())
-    compared = [*RECORD_KEY, AMOUNT, "event_second", "state", "device_id"]
-    arrivals = Timeline.of(stamped, ["customer_id"], ["received_at", "transaction_id"])
+    compared = ["received_at", "transaction_id", AMOUNT, "event_second", "state", "device_id"]
+    arrivals = Timeline.of(stamped, ["customer_id"], compared)
     arrivals = arrivals.previous(**{f"previous_{name}": name for name in compared}).rows
 
     def unchanged(name: str) -> Column:
@@ -70,7 +71,9 @@ def train(examples: DataFrame, penalty: float = 1e-3, max_steps: int = 25) -> Pi
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("is_fraud"))
     labelled = examples.where(is_labelled()).unionByName(prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=N_FEATURES)
-    regression = LogisticRegression(labelCol="is_fraud", regParam=penalty, maxIter=max_steps, tol=1e-4)
+    regression = LogisticRegression(
+        labelCol="is_fraud", regParam=penalty, maxIter=max_steps, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 
 

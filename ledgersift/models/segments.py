@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import money
-from ledgersift.functions.status import is_success, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_success
 from ledgersift.schema import AMOUNT
 from ledgersift.sources.folders import stage_measured
 
@@ -33,18 +34,14 @@ def customer_segments(rows: DataFrame, n_segments: int = 5, seed: int = 0) -> Da
     customers, scale = stage_measured(
         measures,
         "customers",
-        n_customers=F.count("*"),
         **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},
         **{f"{name}_spread": F.stddev_pop(axis) for name, axis in axes.items()},
     )
-    if scale["n_customers"] == 0:
+    varying = [name for name in axes if (scale[f"{name}_spread"] or 0) > 1e-9]
+    if not varying:
         return customers.withColumn("segment", F.lit(0))
-
-    def scaled(name: str) -> Column:
-        spread = scale[f"{name}_spread"]
-        return (axes[name] - scale[f"{name}_mean"]) / spread if spread > 1e-9 else F.lit(0.0)
-
-    points = customers.withColumn("point", array_to_vector(F.array(*map(scaled, axes))))
+    scaled = [(axes[name] - scale[f"{name}_mean"]) / scale[f"{name}_spread"] for name in varying]
+    points = customers.withColumn("point", array_to_vector(F.array(*scaled)))
     k_means = KMeans(
         featuresCol="point", predictionCol="segment", k=n_segments, seed=seed, maxIter=100, tol=0.02
     )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock, money
-from ledgersift.functions.status import holds, is_success, present
+from ledgersift.functions.columns import holds, present
+from ledgersift.functions.status import is_success
 from ledgersift.operators import quality, quantiles
 from ledgersift.operators.skew import join_lookup
 from ledgersift.operators.timeline import Timeline, running_max
@@ -54,13 +55,12 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
     A record is out of order if a later event of its customer arrived before it. Sorting records
     that arrived together by event time keeps them from overtaking one another.
     """
-    stamped = rows.withColumn("event_second", clock.event_seconds())
-    arrivals = Timeline.of(
-        stamped.where(present("event_second")),
-        ["customer_id"],
-        ["received_at", "event_second"],
-        like=stamped,
-    ).so_far(newest_event=running_max("event_second"))
+
+    def placed(some: DataFrame) -> DataFrame:
+        return some.where(clock.has_event_time()).withColumn("event_second", clock.event_seconds())
+
+    arrivals = Timeline.of(rows, ["customer_id"], ["received_at", "event_second"], placed)
+    arrivals = arrivals.so_far(newest_event=running_max("event_second"))
     overtaken = present("customer_id") & (F.col("newest_event") > F.col("event_second"))
     delay = F.col("delay")
     delays = arrivals.rows.withColumn(
@@ -115,12 +115,13 @@ def reconcile(raw: DataFrame, clean: DataFrame, monthly_summary: DataFrame) -> D
     """
     month = clock.year_and_month()
     raw_book = F.when(holds(is_success()), "kept").otherwise("excluded")
+    summary_entry = ["txn_year", "txn_month", F.lit("summary"), F.lit(0), "total_amount"]
     entries = (
         raw.select(*month, raw_book.alias("book"), AMOUNT)
         .union(clean.select(*month, F.lit("clean"), AMOUNT))
         .groupBy("txn_year", "txn_month", "book")
         .agg(F.count("*").alias("n"), money.total().alias("total_amount"))
-        .union(monthly_summary.select("txn_year", "txn_month", F.lit("summary"), F.lit(0), "total_amount"))
+        .union(monthly_summary.select(*summary_entry))
     )
 
     def n_rows(*books: str) -> Column:

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
-from ledgersift.functions.status import has_direction, is_success, present
-from ledgersift.operators.records import event_timeline
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import has_direction, is_success
+from ledgersift.operators.records import EVENT_ORDER, event_timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY
 
 
 def continuity_breaks(records: DataFrame) -> DataFrame:
     """Successful transactions whose balance does not follow from the one before and the amount."""
-    columns = ["transaction_status", "transaction_direction", AMOUNT, "account_balance"]
-    bookings = event_timeline(records, columns).previous(previous_balance="account_balance").rows
-    amount = F.col(AMOUNT)
+    amount = F.when(is_success(), F.col(AMOUNT))
     movement = F.when(has_direction("CREDIT"), amount).when(has_direction("DEBIT"), -amount)
-    expected = F.col("previous_balance") + movement
+    bookings = event_timeline(
+        records,
+        [movement.alias("movement"), "account_balance"],
+        order=[*EVENT_ORDER, "account_balance"],
+    ).previous(previous_balance="account_balance")
+    expected = F.col("previous_balance") + F.col("movement")
     difference = F.col("account_balance") - expected
-    return bookings.where(is_success() & (difference != 0)).select(
+    return bookings.rows.where(difference != 0).select(
         "transaction_id",
         "customer_id",
         "previous_balance",
@@ -48,11 +52,12 @@ def average_daily_balance(
 
     first_month, last_month = (F.year(edge) * 12 + F.month(edge) for edge in ("since", "until"))
     month_start = F.add_months(F.trunc("since", "month"), F.col("months_on"))
-    days = F.date_diff(F.least("until", F.last_day("month_start")), F.greatest("since", "month_start"))
+    first_covered = F.greatest("since", "month_start")
+    last_covered = F.least("until", F.last_day("month_start"))
     pieces = (
         spans.withColumn("months_on", F.explode(F.sequence(F.lit(0), last_month - first_month)))
         .withColumn("month_start", month_start)
-        .withColumn("days", days + 1)
+        .withColumn("days", F.date_diff(last_covered, first_covered) + 1)
     )
     mean = F.sum(F.col("balance") * F.col("days")) / F.sum("days")
     low_days = F.when(F.col("balance") < policy.balance_limit, F.col("days")).otherwise(0)

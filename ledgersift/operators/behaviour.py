@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY
 from ledgersift.functions import clock, money, status
-from ledgersift.functions.status import is_success, present
-from ledgersift.operators.records import event_timeline, latest_versions, timed
-from ledgersift.operators.skew import join_lookup
-from ledgersift.operators.timeline import Timeline, running_max, running_min, running_sum
+from ledgersift.functions.columns import holds, present
+from ledgersift.functions.status import is_success
+from ledgersift.operators import skew
+from ledgersift.operators.records import EVENT_ORDER, event_timeline, latest_versions, timed
+from ledgersift.operators.timeline import running_max, running_min
 from ledgersift.schema import AMOUNT, MONEY_TOTAL, RECORD_KEY
 
 _CUSTOMER_DAY = ("customer_id", "transaction_date")
@@ -23,34 +24,50 @@ _CUSTOMER_DAY = ("customer_id", "transaction_date")
 def velocity(rows: DataFrame) -> DataFrame:
     """For every row, its customer's rows in the trailing hour and day, and that day's money.
 
-    A sliding frame would add up a busy customer's whole day again for each row. Instead a row
-    enters the counts at its own time and leaves them an hour and a day later, and running sums
-    of these steps give all the figures in one sweep.
+    A hot customer's rows are first totalled per second, so that the calendar bounds their number.
+    The totals are swept week by week, each week with the day before it, and then joined back.
     """
+    second = F.col("event_second")
+    events = timed(rows).select(*RECORD_KEY, "customer_id", second, AMOUNT)
+    hot = skew.hot_keys(rows, ["customer_id"])
+    hot_events, other_events = (None, events) if hot is None else skew.split(events, hot)
+    result = _with_trailing_totals(other_events, ["customer_id"], F.lit(1))
+    if hot_events is not None:
+        seconds = hot_events.groupBy("customer_id", second).agg(
+            F.count("*").alias("n"), money.total().alias(AMOUNT)
+        )
+        own_week, last_week = (F.floor(at / clock.WEEK) for at in (second, second + clock.DAY))
+        weeks = seconds.withColumn("week", F.explode(F.sequence(own_week, last_week)))
+        swept = _with_trailing_totals(weeks, ["customer_id", "week"], F.col("n"))
+        figures = swept.where(F.col("week") == own_week).drop("week", "n")
+        moment = ["customer_id", "event_second"]
+        result = result.unionByName(skew.join_lookup(hot_events.drop(AMOUNT), figures, moment))
+    event_time = clock.moment_of(second).alias("event_time")
+    return result.select(
+        *RECORD_KEY, "customer_id", event_time, "count_1h", "count_24h", "amount_24h"
+    )
+
 
-    def step(delay: int, in_hour: int, in_day: int) -> Column:
-        return F.struct(
-            (F.col("event_second") + delay).alias("second"),
-            F.lit(in_hour).alias("in_hour"),
-            F.lit(in_day).alias("in_day"),
-            *(F.when(F.lit(delay == 0), F.col(name)).alias(name) for name in RECORD_KEY),
+def _with_trailing_totals(events: DataFrame, key: list[str], weight: Column) -> DataFrame:
+    """Replace the amount by the velocity figures, each the difference of two running sums.
+
+    A sliding frame would add up a busy customer's whole day again for each row.
+    """
+    by_time = Window.partitionBy(*key).orderBy("event_second")
+
+    def within(seconds: int, value: Column) -> Column:
+        until_now, until_then = (
+            F.zeroifnull(F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (Window.currentRow, -seconds)
         )
+        return until_now - until_then
 
-    enter_and_leave = F.array(step(0, 1, 1), step(clock.HOUR, -1, 0), step(clock.DAY, 0, -1))
-    steps = timed(rows).select("customer_id", AMOUNT, F.inline(enter_and_leave))
-    in_day = F.col("in_day")
-    moved = F.when(in_day > 0, F.col(AMOUNT)).when(in_day < 0, -F.col(AMOUNT))
-    swept = Timeline.of(steps, ["customer_id"], ["second"]).so_far(
-        count_1h=running_sum("in_hour"), count_24h=running_sum(in_day), moved=running_sum(moved)
-    )
-    return swept.rows.where(in_day > 0).select(
-        *RECORD_KEY,
-        "customer_id",
-        clock.moment_of("second").alias("event_time"),
-        "count_1h",
-        "count_24h",
-        F.coalesce("moved", F.lit(0)).cast(MONEY_TOTAL).alias("amount_24h"),
-    )
+    figures = {
+        "count_1h": within(clock.HOUR, weight),
+        "count_24h": within(clock.DAY, weight),
+        "amount_24h": within(clock.DAY, F.col(AMOUNT)).cast(MONEY_TOTAL),
+    }
+    return events.withColumns(figures).drop(AMOUNT)
 
 
 def baseline_spikes(
@@ -76,7 +93,7 @@ def baseline_spikes(
     spiky_days = baselines.where(stands_out("peak")).select(*_CUSTOMER_DAY, n, total)
     mean = money.ratio(total, n)
     return (
-        join_lookup(payments, spiky_days, _CUSTOMER_DAY)
+        skew.join_lookup(payments, spiky_days, _CUSTOMER_DAY)
         .where(stands_out(AMOUNT))
         .select(*RECORD_KEY, *_CUSTOMER_DAY, AMOUNT, n, mean.alias("baseline_mean"))
         .withColumn("ratio", money.ratio(F.col(AMOUNT), F.col("baseline_mean")))
@@ -85,7 +102,8 @@ def baseline_spikes(
 
 def rapid_state_changes(records: DataFrame, within_seconds: int = clock.HOUR) -> DataFrame:
     """Transactions made in another state than the customer's previous one, shortly after it."""
-    moves = event_timeline(records, ["state"], keep=present("state")).previous(
+    located = event_timeline(records, ["state"], present("state"), order=[*EVENT_ORDER, "state"])
+    moves = located.previous(
         previous_transaction_id="transaction_id",
         previous_state="state",
         previous_second="event_second",
@@ -110,9 +128,10 @@ def failures_then_success(
 
     Each failure looks ahead to the row that ends its run, and is counted towards that row.
     """
-    failed = status.holds(status.has_status("FAILED"))
-    outcome = F.struct("event_second", "transaction_id", is_success().alias("ok"), AMOUNT, "is_fraud")
-    runs = event_timeline(records, ["transaction_status", AMOUNT, "is_fraud"]).from_here(
+    failed = F.col("failed")
+    columns = [holds(status.has_status("FAILED")).alias("failed"), is_success().alias("ok")]
+    outcome = F.struct(*EVENT_ORDER, "ok", AMOUNT, "is_fraud")
+    runs = event_timeline(records, [*columns, AMOUNT, "is_fraud"]).from_here(
         end=running_min(F.when(~failed, outcome))
     )
     is_recent = F.col("end.event_second") - F.col("event_second") <= within_seconds
@@ -140,15 +159,16 @@ def split_payments(
     min_payments: int = 2,
 ) -> DataFrame:
     """Days on which a customer made several payments in one direction just under the limit."""
-    columns = ["transaction_status", "transaction_direction", AMOUNT, "channel", "is_fraud"]
-    near_limit = latest_versions(records, [*_CUSTOMER_DAY, *columns]).where(
-        is_success()
+    is_near_limit = (
+        F.col(AMOUNT).between(lowest, limit)
+        & is_success()
         & present(*_CUSTOMER_DAY)
         & status.has_direction("DEBIT", "CREDIT")
-        & F.col(AMOUNT).between(lowest, limit)
     )
     direction = F.upper("transaction_direction").alias("transaction_direction")
-    days = near_limit.groupBy(*_CUSTOMER_DAY, direction).agg(
+    columns = [*_CUSTOMER_DAY, direction, AMOUNT, "channel", "is_fraud"]
+    near_limit = latest_versions(records, columns, is_near_limit)
+    days = near_limit.groupBy(*_CUSTOMER_DAY, "transaction_direction").agg(
         F.count("*").alias("n_payments"),
         money.total().alias("total_amount"),
         F.count_distinct("channel").alias("n_channels"),
@@ -183,12 +203,12 @@ def reactivations(rows: DataFrame, min_idle_days: int = 90) -> DataFrame:
 
 def double_charges(records: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Debits that quickly follow one alike in customer, amount, channel and category."""
-    alike = ["customer_id", AMOUNT, "channel", "merchant_category"]
+    alike = [AMOUNT, "channel", "merchant_category"]
     charges = event_timeline(
         records,
-        [*alike, "transaction_status", "transaction_direction"],
+        alike,
         keep=status.is_successful_debit() & (F.col(AMOUNT) > 0),
-        key=alike,
+        key=["customer_id", *alike],
     ).previous(previous_transaction_id="transaction_id", previous_second="event_second")
     gap = F.col("event_second") - F.col("previous_second")
     return charges.rows.where(gap <= within_seconds).select(
@@ -198,15 +218,14 @@ def double_charges(records: DataFrame, within_seconds: int = 120) -> DataFrame:
 
 def match_reversals(records: DataFrame, within_seconds: int = 7 * clock.DAY) -> DataFrame:
     """Each reversal with the customer's latest successful debit of that amount, if it is recent."""
-    is_reversal = status.has_status("REVERSED")
-    is_debit = status.is_successful_debit() & present(AMOUNT)
+    reversed_status, is_reversal = status.has_status("REVERSED"), F.col("is_reversal")
     matched = event_timeline(
         records,
-        [AMOUNT, "transaction_status", "transaction_direction"],
-        keep=is_reversal | is_debit,
+        [AMOUNT, reversed_status.alias("is_reversal")],
+        keep=reversed_status | (status.is_successful_debit() & present(AMOUNT)),
         key=["customer_id", AMOUNT],
         order=["event_second"],
-    ).so_far(debit=running_max(F.when(is_debit, F.struct("event_second", "transaction_id"))))
+    ).so_far(debit=running_max(F.when(~is_reversal, F.struct(*EVENT_ORDER))))
     gap = F.col("event_second") - F.col("debit.event_second")
     in_time = gap <= within_seconds
     return matched.rows.where(is_reversal).select(

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.sources.folders import stage, stage_measured
+from ledgersift.sources.folders import stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     proper = edges.where(F.col("a") != F.col("b"))
     unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    staged, measured = stage_measured(unique, "edges", n_edges=F.count("*"))
-    return staged, measured["n_edges"]
+    return stage_counted(unique, "edges")
 
 
 def _groups(edges: DataFrame, seed: int) -> DataFrame:

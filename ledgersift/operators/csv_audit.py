@@ -1,26 +1,31 @@
-"""Audits of archived CSV lines (``file_id``, ``line_no``, ``line_text``) before they are loaded."""
+"""Audits of archived CSV lines (``file_id``, ``line_no``, ``line_text``) before any load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.parsing import has_form, parse, split_fields
-from ledgersift.schema import MONEY, TRANSACTION_TYPES
-
-# The types a column can be inferred as, narrowest first, each with its bit in a set of types.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
+from ledgersift.functions.columns import computed_once
+from ledgersift.functions.parsing import (
+    is_plainly_valid,
+    narrowest_type,
+    parse,
+    split_fields,
+    unquote,
+)
+from ledgersift.schema import TRANSACTION_TYPES
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The records with a wrong number of fields or with values that would be read as null."""
-    records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+    line = F.col("line_text")
+    records = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
+    suspects = records.where(~is_plainly_valid(line, TRANSACTION_TYPES.values()))
     bad_names = []
     for place, (name, data_type) in enumerate(TRANSACTION_TYPES.items()):
         if data_type != "string":
             text = F.get("fields", place)
             bad_names.append(F.when((text != "") & parse(text, data_type).isNull(), name))
-    # As a plain column, the split would be copied into the filter and run once per tested field.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    judged = records.withColumn("fields", fields).select(
+    fields = computed_once(F.transform(split_fields(line), unquote))
+    judged = suspects.withColumn("fields", fields).select(
         "file_id",
         "line_no",
         F.size("fields").alias("n_fields"),
@@ -38,34 +43,16 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     names = lines.where(is_header).select("file_id", fields.alias("place", "column_name"))
     values = (
         lines.where(~is_header)
-        .select("file_id", fields.alias("place", "text"))
+        .select("file_id", fields.alias("place", "field"))
+        .withColumn("text", computed_once(unquote(F.col("field"))))
         .where(F.col("text") != "")
         .groupBy("file_id", "place")
-        .agg(F.count("*").alias("n"), F.bit_and(_fitting_types(F.col("text"))).alias("fits"))
+        .agg(F.count("*").alias("n"), narrowest_type(F.col("text")).alias("type"))
     )
-    choices = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     return names.join(values, ["file_id", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("field_no"),
-        "column_name",
+        unquote(F.col("column_name")).alias("column_name"),
         F.coalesce("n", F.lit(0)).alias("n_values"),
-        F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
-    )
-
-
-def _fitting_types(text: Column) -> Column:
-    def bits(*names: str) -> int:
-        return sum(_TYPE_BITS[name] for name in names)
-
-    number = (
-        F.when(text.contains("."), bits("double"))
-        .when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), bits("bigint", "double"))
-        .otherwise(bits("double"))
-    )
-    return (
-        F.when(has_form(text, MONEY), number)
-        .when(parse(text, "date").isNotNull(), bits("date"))
-        .when(parse(text, "timestamp_ntz").isNotNull(), bits("timestamp"))
-        .otherwise(0)
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
     )

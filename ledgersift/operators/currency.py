@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.status import present
+from ledgersift.functions.columns import present
+from ledgersift.operators.skew import can_broadcast
 from ledgersift.schema import AMOUNT
 from ledgersift.sources.folders import stage_measured
 
-# A rate calendar of up to this many days, over five centuries, is broadcast.
-MAX_BROADCAST_DAYS = 200_000
-
 
 def rate_calendar(rates: DataFrame) -> DataFrame:
     """One row per ``day`` from the first rate to the last, with the rate then in force.
@@ -37,7 +35,7 @@ def with_daily_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     calendar, measured = stage_measured(
         rate_calendar(rates), "rate_calendar", n_days=F.count("*"), last_day=F.max("day")
     )
-    if measured["n_days"] <= MAX_BROADCAST_DAYS:
+    if can_broadcast(rows.sparkSession, measured["n_days"]):
         calendar = F.broadcast(calendar)
     day, last_day = F.unix_date("transaction_date"), F.lit(measured["last_day"])
     looked_up = F.when(day > last_day, last_day).otherwise(day)

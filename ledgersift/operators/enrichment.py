@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, USD_RATE, RiskPolicy, Settings
 from ledgersift.functions import clock, money, risk
-from ledgersift.functions.parsing import named
+from ledgersift.functions.columns import named
 from ledgersift.functions.status import is_success
 from ledgersift.operators import quantiles
 from ledgersift.operators.timeline import Timeline
@@ -47,17 +47,22 @@ CALENDAR_PARTS = {
 
 def enrich(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """All steps together. The shuffle comes first, so that no derived column travels in it."""
+    return with_derived(with_previous_amount(rows), large_threshold(rows, settings), settings)
+
+
+def with_derived(rows: DataFrame, large_from: Column, settings: Settings = Settings()) -> DataFrame:
+    """All steps that work row by row, for rows that have their ``previous_amount``."""
     enriched = (
-        rows.transform(with_previous_amount)
-        .transform(with_spikes, settings.policy)
+        rows.transform(with_spikes, settings.policy)
         .transform(normalize_categories)
         .transform(with_calendar)
         .transform(with_usd_amount, settings.usd_rate)
         .transform(with_risk, settings.policy)
-        .transform(with_size_flag, large_threshold(rows, settings))
+        .transform(with_size_flag, large_from)
         .transform(with_age, settings.as_of)
     )
-    return enriched.select(*map(named, dict.fromkeys([*rows.columns, *DERIVED_COLUMNS])))
+    given = [named(name) for name in rows.columns if name not in DERIVED_COLUMNS]
+    return enriched.select(*given, *DERIVED_COLUMNS)
 
 
 def successful(rows: DataFrame) -> DataFrame:
@@ -66,8 +71,11 @@ def successful(rows: DataFrame) -> DataFrame:
 
 
 def scored(rows: DataFrame, policy: RiskPolicy = POLICY) -> DataFrame:
-    """Only the risk and spike columns, for reports that need nothing else."""
-    return with_risk(with_spikes(with_previous_amount(rows), policy), policy)
+    """Only the risk and spike columns, for reports that need nothing else.
+
+    The score comes before the shuffle, so that it can travel in place of its inputs.
+    """
+    return with_spikes(with_previous_amount(with_risk(rows, policy)), policy)
 
 
 def normalize_categories(rows: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def large_threshold(rows: DataFrame, settings: Settings = Settings()) -> Column:
     """The amount from which a transaction is large. An estimate is computed only if it is used."""
     if settings.exact_quantile:
         return F.lit(quantiles.exact(rows, [settings.large_quantile])[0]).cast(MONEY)
-    return rows.agg(quantiles.estimate(settings.large_quantile)).scalar()
+    return quantiles.estimate(rows, settings.large_quantile)
 
 
 def with_size_flag(rows: DataFrame, threshold: Column) -> DataFrame:
@@ -113,15 +121,15 @@ def with_age(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     return rows.withColumn("days_since_txn", F.date_diff(today, "transaction_date"))
 
 
-def customer_history(rows: DataFrame) -> Timeline:
+def customer_history(rows: DataFrame, *tie_breaks: str) -> Timeline:
     """Each customer's rows in order. Rows without a customer id count as one customer."""
     order = [name for name in HISTORY_ORDER if name in rows.columns]
-    return Timeline.of(rows, ["customer_id"], order)
+    return Timeline.of(rows, ["customer_id"], [*order, *tie_breaks])
 
 
 def with_previous_amount(rows: DataFrame) -> DataFrame:
     """Add the amount of the customer's preceding row, whatever its status or age."""
-    return customer_history(rows).previous(previous_amount=AMOUNT).rows
+    return customer_history(rows, AMOUNT).previous(previous_amount=AMOUNT).rows
 
 
 def with_spikes(rows: DataFrame, policy: RiskPolicy = POLICY) -> DataFrame:

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import join_null_safe
+from ledgersift.operators.skew import can_broadcast, join_null_safe
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY, RECORD_KEY, ddl
 from ledgersift.sources.versioned import DELETE, INSERT, UPSERT, VersionedTable
 
-# The customer ids of a delivery of up to this many rows are broadcast to pick out their histories.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 class SequencedTable:
     """The delivered rows that satisfy ``keep``, with ``columns`` and their ``previous_amount``.
@@ -54,18 +51,13 @@ class SequencedTable:
 
 def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
-
-    def stacked(earlier: DataFrame) -> DataFrame:
-        old_rows = earlier.withColumn("is_new", F.lit(False))
-        return old_rows.unionByName(new.withColumn("is_new", F.lit(True)))
-
-    relevant = stored
-    if new.count() <= MAX_BROADCAST_ROWS:
-        customers = F.broadcast(new.select("customer_id").distinct())
-        relevant = join_null_safe(stored, customers, ["customer_id"], "semi")
-    histories = Timeline.of(
-        stacked(relevant), ["customer_id"], [*HISTORY_ORDER, "is_new"], like=stacked(stored)
-    ).previous(
+    if can_broadcast(new.sparkSession, new.count()):
+        # A small delivery picks out its customers' histories, and no others are shuffled.
+        customers = F.broadcast(new.select("customer_id"))
+        stored = join_null_safe(stored, customers, ["customer_id"], "semi")
+    marked = stored.withColumn("is_new", F.lit(False))
+    both = marked.unionByName(new.withColumn("is_new", F.lit(True)))
+    histories = Timeline.of(both, ["customer_id"], [*HISTORY_ORDER, "is_new", AMOUNT]).previous(
         previous_amount=AMOUNT,
         follows_new="is_new",
         previous_id="transaction_id",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import money, risk
-from ledgersift.functions.status import is_success, present
-from ledgersift.operators.timeline import Timeline, running_max, running_sum
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_success
+from ledgersift.operators.skew import join_lookup
+from ledgersift.operators.timeline import Timeline, running_sum
 from ledgersift.schema import AMOUNT, HISTORY_ORDER
 
 
@@ -16,7 +18,7 @@ def status_periods(rows: DataFrame) -> DataFrame:
     """One row per unbroken run of a status. A period is valid until the next one begins."""
     begins = ~F.col("kyc_status").eqNullSafe(F.col("status_before"))
     numbered = (
-        _observations(rows)
+        Timeline.of(rows, ["customer_id"], [*HISTORY_ORDER, "kyc_status"], _observations)
         .previous(status_before="kyc_status")
         .so_far(own_period=running_sum(begins.cast("int")))
         .rows
@@ -41,16 +43,21 @@ def status_periods(rows: DataFrame) -> DataFrame:
 
 
 def unverified_exposure(rows: DataFrame, as_of: date, policy: RiskPolicy = POLICY) -> DataFrame:
-    """The customers who are not verified now, and what they have moved since they last were."""
+    """The customers who are not verified now, and what they have moved since they last were.
+
+    Verified rows, the great majority, shrink to one position per customer before the shuffle.
+    """
+    seen, position = _observations(rows), F.struct(*HISTORY_ORDER)
     is_verified = F.col("kyc_status") == risk.VERIFIED
-    judged = _observations(rows).from_here(gets_verified=running_max(is_verified)).rows
+    last_checks = seen.where(is_verified).groupBy("customer_id").agg(F.max(position).alias("last"))
+    unverified = join_lookup(seen.where(~is_verified), last_checks, ["customer_id"], "left")
     since = F.min("transaction_date")
     is_high = risk.factors(policy)["high_amount"]
     return (
-        judged.where(~F.col("gets_verified"))
+        unverified.where(F.isnull("last") | (position > F.col("last")))
         .groupBy("customer_id")
         .agg(
-            F.max_by("kyc_status", F.struct(*HISTORY_ORDER)).alias("kyc_status"),
+            F.max_by("kyc_status", position).alias("kyc_status"),
             since.alias("unverified_since"),
             F.date_diff(F.lit(as_of), since).alias("days_unverified"),
             F.count_if(is_success()).alias("success_rows"),
@@ -60,7 +67,6 @@ def unverified_exposure(rows: DataFrame, as_of: date, policy: RiskPolicy = POLIC
     )
 
 
-def _observations(rows: DataFrame) -> Timeline:
+def _observations(rows: DataFrame) -> DataFrame:
     seen = rows.where(present("customer_id", "transaction_date", "kyc_status"))
-    seen = seen.withColumn("kyc_status", F.upper("kyc_status"))
-    return Timeline.of(seen, ["customer_id"], HISTORY_ORDER, like=rows)
+    return seen.withColumn("kyc_status", F.upper("kyc_status"))

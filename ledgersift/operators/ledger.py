@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import money, risk
-from ledgersift.functions.status import has_status, is_confirmed_fraud, is_success, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import has_status, is_confirmed_fraud, is_success
 from ledgersift.operators import summaries
 from ledgersift.operators.records import best_per_key
 from ledgersift.operators.timeline import Timeline
@@ -88,7 +89,7 @@ def totals(ledger: DataFrame) -> DataFrame:
 def restated_months(records: DataFrame, amendments: DataFrame) -> DataFrame:
     """The groups of the monthly summary that the amendments change, with old and new figures."""
     columns = ["transaction_date", "channel", "transaction_direction", "transaction_status"]
-    both = _before_and_after(records, amendments, [*columns, AMOUNT, "is_fraud"])
+    both = _before_and_after(all_entries(records, amendments), [*columns, AMOUNT, "is_fraud"])
 
     def figures(age: str, side: Column) -> list[Column]:
         amount = F.when(side, F.col(AMOUNT))
@@ -120,10 +121,16 @@ def alert_changes(
     Both ledgers are judged in full, because amending one transaction can make or unmake a spike
     in the one after it.
     """
-    both = _before_and_after(records, amendments, ["customer_id", *HISTORY_ORDER, *risk.INPUTS])
-    like = records.withColumn("is_after", F.explode(F.lit([False, True])))
-    histories = Timeline.of(both, ["is_after", "customer_id"], HISTORY_ORDER, like)
-    alerts = histories.previous(previous_amount=AMOUNT).rows.where(risk.is_alert(policy))
+    entries = all_entries(records, amendments).withColumn("trips_rule", risk.trips_row_rule(policy))
+    order = [*HISTORY_ORDER, AMOUNT]
+    histories = Timeline.of(
+        entries,
+        ["customer_id", "is_after"],
+        order,
+        prepare=lambda some: _before_and_after(some, ["customer_id", *order, "trips_rule"]),
+        unit="transaction_id",
+    ).previous(previous_amount=AMOUNT)
+    alerts = histories.rows.where(F.col("trips_rule") | risk.is_spike(policy))
     sides = alerts.groupBy("transaction_id").agg(
         F.count("*").alias("n_sides"), F.bool_or("is_after").alias("is_after")
     )
@@ -136,9 +143,7 @@ def _precedence() -> Column:
     return F.struct("amendment_id", "received_at")
 
 
-def _before_and_after(
-    records: DataFrame, amendments: DataFrame, columns: Sequence[str]
-) -> DataFrame:
+def _before_and_after(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of the ledger before and after amending, marked by ``is_after``; one shuffle."""
     content = F.struct(*(name for name in columns if name != "transaction_id"))
     received_as_record = F.when(F.col("amendment_id").isNull(), F.col("received_at"))
@@ -149,8 +154,7 @@ def _before_and_after(
         F.max_by(F.when(~F.col("is_deleted"), content), _precedence()),
     )
     return (
-        all_entries(records, amendments)
-        .groupBy("transaction_id")
+        entries.groupBy("transaction_id")
         .agg(sides.alias("sides"))
         .select("transaction_id", F.explode("sides").alias("is_after", "content"))
         .where(present("content"))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.config import ROW_RULES, RowRule
-from ledgersift.functions.parsing import named
-from ledgersift.functions.status import present
+from ledgersift.functions.columns import named, present
 from ledgersift.operators.skew import join_lookup
 from ledgersift.schema import AMOUNT
 from ledgersift.sources.folders import stage
@@ -84,7 +83,8 @@ def findings(rows: DataFrame, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame
     )
     # The zeros make a check appear even for an empty table.
     zeros = [_tally(name, F.lit(0)) for name in (TOTAL_ROWS, *(rule.name for rule in rules))]
-    ids = surplus_ids(rows).select(F.inline(F.array(_tally(DUPLICATE_IDS, F.col("n_rows")), *zeros)))
+    duplicates = _tally(DUPLICATE_IDS, F.col("n_rows"))
+    ids = surplus_ids(rows).select(F.inline(F.array(duplicates, *zeros)))
 
     name, n = F.col("check_name"), F.col("n")
     can_fail = name.isin(NULL_COUNT, DUPLICATE_IDS, *(rule.name for rule in rules if rule.is_issue))
@@ -99,16 +99,15 @@ def findings(rows: DataFrame, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame
     )
     checks = stage(checks, "checks")
     issues = F.count_if("is_issue")
-    return checks.union(checks.agg(F.lit(VERDICT), verdict(issues), issues, F.lit(None), F.lit(False)))
+    outcome = checks.agg(_tally(VERDICT, issues, verdict(issues)).alias("tally")).select("tally.*")
+    closing = outcome.withColumn("is_issue", F.lit(False))
+    return checks.unionByName(closing, allowMissingColumns=True)
 
 
 def duplicated_ids(rows: DataFrame) -> DataFrame:
-    """The non-null transaction ids that stand in more than one row.
-
-    They are staged, so that a join sees how few they are and can leave the wide rows unshuffled.
-    """
+    """The non-null transaction ids that stand in more than one row."""
     copies = rows.where(present("transaction_id")).groupBy("transaction_id").count()
-    return stage(copies.where(F.col("count") > 1).drop("count"), "duplicated_ids")
+    return copies.where(F.col("count") > 1).drop("count")
 
 
 def with_reasons(rows: DataFrame, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:

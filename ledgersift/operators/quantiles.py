@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions import money
 from ledgersift.schema import AMOUNT
 
 # The rank error of an estimate is at most the inverse of this.
@@ -29,9 +30,13 @@ class _Bracket(NamedTuple):
     rank: int
 
 
-def estimate(quantile: float | Sequence[float], amount: Column | str = AMOUNT) -> Column:
-    """An aggregate that estimates quantiles in one pass, with a sketch of bounded size."""
-    return F.percentile_approx(amount, quantile, SKETCH_ACCURACY)
+def estimate(rows: DataFrame, quantile: float) -> Column:
+    """An estimated quantile, from one pass that runs only if the column is used.
+
+    It is a double: the sketch works in doubles, and the widest amounts overflow on the way back.
+    """
+    as_double = F.col(AMOUNT).cast("double")
+    return rows.agg(F.percentile_approx(as_double, quantile, SKETCH_ACCURACY)).scalar()
 
 
 def exact(rows: DataFrame, quantiles: Sequence[float]) -> list[Decimal | None]:
@@ -42,7 +47,7 @@ def exact(rows: DataFrame, quantiles: Sequence[float]) -> list[Decimal | None]:
     amounts take two passes and none takes more than five.
     """
     cents = F.col("cents")
-    values = rows.select((F.col(AMOUNT) * 100).cast("bigint").alias("cents"))
+    values = rows.select(money.in_cents().alias("cents"))
     values = values.where(cents.isNotNull())
     log_bin = F.floor(F.signum(cents) * F.log2(F.abs(cents) + 1) * _BINS_PER_DOUBLING)
     bins = _histogram(values, log_bin)
@@ -53,10 +58,7 @@ def exact(rows: DataFrame, quantiles: Sequence[float]) -> list[Decimal | None]:
     brackets = [_bin_at(bins, rank) for rank in ranks]
     while ranges := {(low, high) for low, high, _ in brackets if low < high}:
         bins = _histogram(values, F.coalesce(*(_part_of(cents, *span) for span in ranges)))
-        brackets = [
-            _bin_at(bins[bins["low"].between(low, high)], rank) if low < high else _Bracket(low, high, rank)
-            for low, high, rank in brackets
-        ]
+        brackets = [_narrowed(bracket, bins) for bracket in brackets]
     return [Decimal(bracket.low).scaleb(-2) for bracket in brackets]
 
 
@@ -74,6 +76,12 @@ def _histogram(values: DataFrame, bin_of: Column) -> pd.DataFrame:
     return bins.drop("bin").toArrow().to_pandas().sort_values("low")
 
 
+def _narrowed(bracket: _Bracket, bins: pd.DataFrame) -> _Bracket:
+    if bracket.low == bracket.high:
+        return bracket
+    return _bin_at(bins[bins["low"].between(bracket.low, bracket.high)], bracket.rank)
+
+
 def _bin_at(bins: pd.DataFrame, rank: int) -> _Bracket:
     reached = bins["n"].cumsum().to_numpy()
     place = reached.searchsorted(rank)

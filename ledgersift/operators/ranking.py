@@ -40,5 +40,6 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
         (F.ceil(size / one_in) - drawn_before).alias("_quota"),
     ).where(F.col("_quota") > 0)
     in_lot = Window.partitionBy(stratum, "_lot").orderBy("_ticket", *rows.columns)
-    ranked = tickets.join(quotas, [stratum, "_lot"]).withColumn("_rank", F.row_number().over(in_lot))
+    contenders = tickets.join(quotas, [stratum, "_lot"])
+    ranked = contenders.withColumn("_rank", F.row_number().over(in_lot))
     return ranked.where(F.col("_rank") <= F.col("_quota")).select(*rows.columns, "stratum_rows")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock
-from ledgersift.functions.status import present
+from ledgersift.functions.columns import present
 from ledgersift.operators.timeline import Timeline
-from ledgersift.schema import RECORD_KEY
+
+# The order in which a customer's transactions happened.
+EVENT_ORDER = ("event_second", "transaction_id")
 
 
 def best_per_key(rows: DataFrame, key: str, precedence: Column | str, *extra: Column) -> DataFrame:
@@ -21,31 +23,40 @@ def best_per_key(rows: DataFrame, key: str, precedence: Column | str, *extra: Co
     return best.select(key, "_best.*", *best.columns[2:])
 
 
-def latest_versions(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The last received record of each transaction id, with its record key and ``columns``."""
-    narrow = records.select(*dict.fromkeys([*RECORD_KEY, *columns]))
-    return best_per_key(narrow.where(present("transaction_id")), "transaction_id", "received_at")
+def latest_versions(records: DataFrame, columns: Sequence[Column | str], keep: Column) -> DataFrame:
+    """The id and ``columns`` of each transaction whose last received record satisfies ``keep``.
+
+    An outdated record never stands in for one that fails the condition. So failing records take
+    part in the choice too, but they are shuffled without their columns.
+    """
+    content = F.when(keep, F.struct(*columns)).alias("content")
+    versions = records.where(present("transaction_id"))
+    versions = versions.select("transaction_id", "received_at", content)
+    latest = versions.groupBy("transaction_id").agg(F.max_by("content", "received_at").alias("row"))
+    return latest.where(present("row")).select("transaction_id", "row.*")
 
 
 def timed(rows: DataFrame) -> DataFrame:
     """The rows that have a customer and a valid event time, with that as ``event_second``."""
-    with_time = rows.withColumn("event_second", clock.event_seconds())
-    return with_time.where(present("customer_id", "event_second"))
+    placeable = rows.where(present("customer_id") & clock.has_event_time())
+    return placeable.withColumn("event_second", clock.event_seconds())
+
+
+def events(records: DataFrame, columns: Sequence[Column | str], keep: Column | bool) -> DataFrame:
+    """The ``latest_versions`` that are ``timed``, with ``customer_id`` and ``event_second``."""
+    place = ["customer_id", clock.event_seconds().alias("event_second")]
+    placeable = present("customer_id") & keep & clock.has_event_time()
+    return latest_versions(records, [*place, *columns], placeable)
 
 
 def event_timeline(
     records: DataFrame,
-    columns: Sequence[str],
-    keep: Column | None = None,
+    columns: Sequence[Column | str],
+    keep: Column | bool = True,
     key: Sequence[str] = ("customer_id",),
-    order: Sequence[str] = ("event_second", "transaction_id"),
+    order: Sequence[str] = EVENT_ORDER,
 ) -> Timeline:
-    """The latest versions of the transactions that satisfy ``keep``, in the order they happened.
-
-    Conditions apply after the choice of version, so an outdated record never stands in for one
-    that fails them. Hot keys are sought in the raw records, which costs no shuffle of them.
-    """
-    needed = ["customer_id", "transaction_date", "transaction_time", *columns]
-    events = timed(latest_versions(records, needed))
-    like = records.withColumn("event_second", clock.event_seconds())
-    return Timeline.of(events if keep is None else events.where(keep), key, order, like)
+    """The ``events`` as a timeline, by default each customer's in the order they happened."""
+    return Timeline.of(
+        records, key, order, lambda some: events(some, columns, keep), unit="transaction_id"
+    )

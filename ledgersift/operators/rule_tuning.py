@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import money, risk
-from ledgersift.functions.status import is_confirmed_fraud, is_labelled, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_confirmed_fraud, is_labelled
 from ledgersift.operators.enrichment import with_previous_amount
 
 # Three counters for each of this many policies stay within whole-stage code generation.
@@ -24,18 +25,19 @@ _BACKTEST_SCHEMA = (
 
 def rule_overlap(rows: DataFrame, policy: RiskPolicy = POLICY) -> DataFrame:
     """Rows and money by the combination of alert rules they trip, no rule at all included."""
-    flags = [flag.alias(name) for name, flag in risk.alert_rules(policy).items()]
-    combinations = with_previous_amount(rows).groupBy(*flags)
+    judged = with_previous_amount(rows.withColumns(risk.row_rules(policy)))
+    by_spike = risk.is_spike(policy).alias("by_spike")
+    combinations = judged.groupBy("by_fraud", by_spike, "by_score", "by_kyc")
     return combinations.agg(F.count("*").alias("n_rows"), money.total().alias("total_amount"))
 
 
 def signal_cells(rows: DataFrame, policy: RiskPolicy = POLICY) -> DataFrame:
     """Labelled rows and frauds for each combination of the five label-free signals; 32 at most."""
-    signals = {**risk.factors(policy), "spike": risk.is_spike(policy)}
+    factors = risk.factors(policy)
     return (
-        with_previous_amount(rows)
+        with_previous_amount(rows.withColumns(factors))
         .where(is_labelled())
-        .groupBy(*(flag.alias(name) for name, flag in signals.items()))
+        .groupBy(*factors, risk.is_spike(policy).alias("spike"))
         .agg(F.count("*").alias("n_rows"), F.count_if(is_confirmed_fraud()).alias("fraud_rows"))
     )
 
@@ -102,7 +104,8 @@ def _judge(history: DataFrame, proposals: Sequence[Row]) -> DataFrame:
     counters, results = [], []
     for k, proposal in enumerate(proposals):
         settings = {name: v for name, v in proposal.asDict().items() if name in setting_names}
-        rules = risk.alert_rules(RiskPolicy(**settings))
+        policy = RiskPolicy(**settings)
+        rules = {**risk.row_rules(policy), "by_spike": risk.is_spike(policy)}
         counters += [
             F.count_if(rules["by_spike"]).alias(f"spikes_{k}"),
             F.count_if(rules["by_score"]).alias(f"highs_{k}"),

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.config import LARGE_QUANTILE
-from ledgersift.functions.parsing import named
-from ledgersift.functions.status import is_success, present
+from ledgersift.functions import money
+from ledgersift.functions.columns import named, present
+from ledgersift.functions.status import is_success
 from ledgersift.operators import quality, quantiles
 from ledgersift.schema import AMOUNT
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in 8 KB.
 _LOG_REGISTERS = 14
 
+# A KLL quantile sketch of this size has a rank error of about 0.15% in 48 KB.
+_KLL_SIZE = 2000
+
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _COUNTER_ERROR = 3.5
 
@@ -24,9 +28,8 @@ def large_amount_threshold(rows: DataFrame, quantile: float = LARGE_QUANTILE) ->
     The sketch works in doubles, so the threshold is the smallest true amount that reaches its
     estimate.
     """
-    as_double = F.col(AMOUNT).cast("double")
-    estimate = rows.agg(quantiles.estimate(quantile, as_double)).scalar()
-    marked = rows.select(AMOUNT, F.when(as_double >= estimate, F.col(AMOUNT)).alias("large"))
+    is_large = F.col(AMOUNT) >= quantiles.estimate(rows, quantile)
+    marked = rows.select(AMOUNT, F.when(is_large, F.col(AMOUNT)).alias("large"))
     return marked.agg(
         F.count(AMOUNT).alias("n_amounts"),
         F.min("large").alias("threshold"),
@@ -35,13 +38,21 @@ def large_amount_threshold(rows: DataFrame, quantile: float = LARGE_QUANTILE) ->
 
 
 def segment_quantiles(rows: DataFrame, percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
-    """Estimated percentiles of the amounts of each state and channel."""
-    estimates = quantiles.estimate([percentile / 100 for percentile in percentiles])
+    """Estimated percentiles of the amounts of each state and channel.
+
+    The sketch keeps whole cents, so every estimate is an amount that occurs, however wide.
+    """
+    sketch = F.kll_sketch_agg_bigint(money.in_cents(), _KLL_SIZE)
+
+    def amount_at(percentile: int) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(percentile / 100))
+        return money.from_cents(cents).alias(f"p{percentile}")
+
     segments = rows.where(present(AMOUNT)).groupBy("state", "channel")
     return segments.agg(
         F.count("*").alias("n_amounts"),
         F.max(AMOUNT).alias("max_amount"),
-        *(estimates[k].alias(f"p{percentile}") for k, percentile in enumerate(percentiles)),
+        *map(amount_at, percentiles),
     )
 
 
@@ -53,7 +64,10 @@ def active_customers(rows: DataFrame, trailing_days: int = 30) -> DataFrame:
     days = (
         rows.where(is_success() & present("customer_id", "transaction_date"))
         .groupBy("transaction_date")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("customer_id", _LOG_REGISTERS).alias("sketch"))
+        .agg(
+            F.count("*").alias("n"),
+            F.hll_sketch_agg("customer_id", _LOG_REGISTERS).alias("sketch"),
+        )
     )
     is_own_day = F.col("age") == 0
 

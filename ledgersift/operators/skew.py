@@ -1,39 +1,43 @@
 """Finding the keys that are too big for one task, and joining in spite of them.
 
-A small sample shows which keys are hot. It decides only how the work is spread: results are the
-same whichever keys it names.
+A small sample shows which keys are hot. It decides only how the work is spread: every row is
+processed, and results are the same whichever keys the sample names.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A slice is the most rows of one key that a task should take: half an average shuffle partition,
-# but no less than this session setting, below which splitting costs more than it saves.
-MIN_SLICE_ROWS_SETTING = "spark.ledgersift.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+from ledgersift.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, shuffle_width
+from ledgersift.sources.folders import stage_counted
 
+# A slice is the most rows of one key that a task should take: half an average shuffle partition.
 # No table has more slices than this, which bounds all that is collected or broadcast about them.
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows of each slice, or None if all rows fit into one slice."""
-    conf = rows.sparkSession.conf
-    n_rows = rows.count()
-    n_slices = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(n_rows / n_slices, int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+def slice_sample(rows: DataFrame, unit: str | None = None) -> DataFrame | None:
+    """About ``SAMPLES_PER_SLICE`` rows of each slice, or None if all rows fit into one slice.
+
+    Rows that agree in the column ``unit`` are drawn together or not at all.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_slices = min(2 * shuffle_width(spark), MAX_SLICES)
+    slice_rows = max(n_rows / n_slices, MIN_SLICE_ROWS.of(spark))
     if n_rows <= slice_rows:
         return None
-    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    if unit is None:
+        return rows.sample(fraction=fraction, seed=1)
+    return rows.where(F.abs(F.xxhash64(unit) / 2.0**63) < fraction)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that fill a slice or more, at most ``MAX_SLICES``; None if there are none.
+    """The keys that fill a slice or more; None if there are none.
 
     They are fetched once, so that every use of the result sees the very same keys.
     """
@@ -41,10 +45,24 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     if sample is None:
         return None
     hot = sample.groupBy(*key).count().where(F.col("count") >= SAMPLES_PER_SLICE).select(*key)
-    found = hot.limit(MAX_SLICES).toArrow()
+    found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def split(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``hot_keys`` and all other rows, without a shuffle."""
+    keys = F.broadcast(hot)
+    return (
+        join_null_safe(rows, keys, hot.columns, "semi"),
+        join_null_safe(rows, keys, hot.columns, "anti"),
+    )
+
+
+def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a table of this many short, fixed-width rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS.of(spark)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -57,44 +75,47 @@ def join_null_safe(
 class LookupJoin:
     """Joins of rows to tables that have at most one row per key; null matches null.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate by the same
-    key, which is what a lookup usually is. So the rows of hot keys are not shuffled at all: their
-    lookup rows, at most ``MAX_SLICES``, are broadcast to them.
+    A lookup that is known to be small is broadcast. Otherwise both sides are shuffled, except for
+    the rows of hot keys: they stay where they are, and their few lookup rows are broadcast.
+    Adaptive execution alone would not do, as it leaves a skewed join whole when the next step
+    groups by the same key.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._rows = rows
         self._key = key
-        self._hot = hot_keys(rows, key)
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the rows to one lookup; ``how`` is inner, left, semi or anti."""
+    def join(self, lookup: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
+        """Join the rows to one lookup of ``size`` rows; ``how`` is inner, left, semi or anti."""
+        if size is not None and can_broadcast(lookup.sparkSession, size):
+            return join_null_safe(self._rows, F.broadcast(lookup), self._key, how)
         if self._hot is None:
             return join_null_safe(self._rows, lookup, self._key, how)
-        (hot_rows, other_rows), (hot_lookup, _) = self._split(self._rows), self._split(lookup)
+        hot_rows, other_rows = split(self._rows, self._hot)
+        hot_lookup, _ = split(lookup, self._hot)
         in_place = join_null_safe(hot_rows, F.broadcast(hot_lookup), self._key, how)
         return in_place.unionByName(join_null_safe(other_rows, lookup, self._key, how))
 
-    def _split(self, table: DataFrame) -> list[DataFrame]:
-        hot = F.broadcast(self._hot)
-        return [join_null_safe(table, hot, self._key, how) for how in ("semi", "anti")]
+    @cached_property
+    def _hot(self) -> DataFrame | None:
+        return hot_keys(self._rows, self._key)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A single ``LookupJoin``."""
-    return LookupJoin(rows, key).join(lookup, how)
+    """Compute a lookup of fixed-width rows once, measure it, and do a ``LookupJoin`` with it."""
+    staged, size = stage_counted(lookup, "lookup")
+    return LookupJoin(rows, key).join(staged, how, size)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, with big counts shared among tasks."""
-    count, done = F.col(times), F.col("_done")
-    chunks = rows.where(count > 0).withColumn(
-        "_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(MIN_SLICE_ROWS)))
-    )
+    spark, count, done = rows.sparkSession, F.col(times), F.col("_done")
+    chunk = F.lit(MIN_SLICE_ROWS.of(spark))
+    starts = F.explode(F.sequence(F.lit(0), count - 1, chunk))
+    chunks = rows.where(count > 0).withColumn("_done", starts)
     # A fixed width keeps adaptive execution from merging the few chunk rows into one task.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.sequence(F.lit(1), F.least(count - done, F.lit(MIN_SLICE_ROWS)))
-    spread = chunks.repartition(width, count, done)
-    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")
+    spread = chunks.repartition(shuffle_width(spark), count, done)
+    copies = F.explode(F.sequence(F.lit(1), F.least(count - done, chunk)))
+    return spread.withColumn("_copy", copies).drop(times, "_done", "_copy")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import clock, money, risk
-from ledgersift.functions.status import is_confirmed_fraud, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_confirmed_fraud
 from ledgersift.operators.ranking import top
 from ledgersift.schema import AMOUNT
 

@@ -1,28 +1,33 @@
 """Ordered windows that keep working when one key holds a large share of the table.
 
 A plain window sorts all rows of a key in one task, and adaptive execution cannot split it. A
-``Timeline`` cuts the rows of each hot key into slices of similar size, at positions taken from a
-sample. The window runs per slice, and what a slice must know of its neighbours comes from a
-summary with one row per slice. The table is still shuffled only once, and without hot keys the
-plan is the plain window.
+``Timeline`` cuts the rows of each hot key into slices of similar size and runs the window per
+slice. The table is still shuffled only once, and without hot keys the plan is the plain window.
+
+The cuts are sampled rows, each of which ends a slice. So the row before a slice is known without
+a look at the other slices. Running aggregates start from a summary with one row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersift.functions.columns import computed_once
 from ledgersift.operators import skew
 
-# The number of a hot key (null for the others), the slice within it, and whether the row is in a
-# crowd: a tie so big that it is a slice by itself, such as one record replayed without end.
-_HOT, _SLICE, _CROWD = "_hot", "_slice", "_crowd"
+# The number of a row's slice, which is 0 for all keys that are not hot.
+_SLICE = "_slice"
+# Whether a row is in a crowd: a tie too big for one task, such as a record replayed without end.
+_CROWD = "_crowd"
 
 
 class Running(NamedTuple):
@@ -48,20 +53,27 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
+class _Cuts(NamedTuple):
+    """Per hot key: its sorted ``_cuts``, the ``_crowds`` among them and its ``_first_slice``."""
+
+    per_key: DataFrame
+    most_per_key: int
+    has_crowds: bool
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``key`` and sorted by ``order``, ascending with nulls first.
 
-    Steps can be chained and share the shuffle; ``rows`` gives the result::
+    Steps can be chained, and ``rows`` gives the result::
 
-        Timeline.of(payments, ["payer"], ["paid_at"]).previous(last_amount="amount").rows
+        Timeline.of(payments, ["payer"], ["paid_at", "amount"]).previous(last="amount").rows
     """
 
     frame: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool = False
-    has_crowds: bool = False
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(
@@ -69,29 +81,34 @@ class Timeline:
         rows: DataFrame,
         key: Sequence[str],
         order: Sequence[str],
-        like: DataFrame | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        unit: str | None = None,
     ) -> Timeline:
-        """Sample the rows, which runs two small jobs, and slice the hot keys.
+        """Count and sample the rows, which runs two small jobs, and slice the hot keys.
 
-        If ``rows`` are costly to compute, ``like`` names cheaper rows of a similar distribution
-        to sample instead.
+        The timeline holds ``prepare(rows)``. The sample is drawn before that step, to keep it
+        cheap, so ``prepare`` must treat each row on its own, or else each group of rows that
+        agree in the column ``unit``. The rows must be the same whenever they are computed.
         """
-        cuts = _find_cuts(rows if like is None else like, key, order)
-        if cuts is None:
-            return cls(rows, key, order)
-        return cls(_assign_slices(rows, key, order, cuts), key, order, True, cuts.has_crowds)
+        sample = skew.slice_sample(rows, unit)
+        cuts = None if sample is None else _find_cuts(prepare(sample), key, order)
+        frame = prepare(rows) if cuts is None else _assign_slices(prepare(rows), key, order, cuts)
+        return cls(frame, key, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
-        """The input rows with the columns that the steps added."""
-        return self.frame.drop(_HOT, _SLICE, _CROWD)
+        """The rows with the columns that the steps added."""
+        return self.frame.drop(_SLICE, _CROWD)
 
     def previous(self, **sources: str) -> Timeline:
         """Add the values that source columns have in the preceding row; null for a first row.
 
-        Rows that tie on the order are sorted by those values, so the result is repeatable.
+        The sources must be part of the order, if only as its last tie-breaks. That also makes
+        the result repeatable.
         """
-        if not self.has_crowds:
+        if strays := set(sources.values()) - set(self.order):
+            raise ValueError(f"These columns are not part of the order: {sorted(strays)}")
+        if not self._has_crowds:
             return replace(self, frame=self._lag(self.frame, sources))
         # One copy of each crowded row is sorted with the rest. Every other copy follows its twin.
         crowds = self.frame.where(_CROWD).select(F.struct("*").alias("row")).groupBy("row").count()
@@ -109,110 +126,95 @@ class Timeline:
         """Add aggregates over the key's rows from each row on, the row and its ties included."""
         return replace(self, frame=self._accumulate(measures, F.desc))
 
+    @property
+    def _has_crowds(self) -> bool:
+        return self.cuts is not None and self.cuts.has_crowds
+
+    def _per_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, *([] if self.cuts is None else [_SLICE]))
+
     def _lag(self, frame: DataFrame, sources: dict[str, str]) -> DataFrame:
-        order = list(dict.fromkeys([*self.order, *sources.values()]))
-        window = self._per_slice().orderBy(*order)
+        window = self._per_slice().orderBy(*self.order)
         lagged = {name: F.lag(source).over(window) for name, source in sources.items()}
-        if not self.is_sliced:
+        if self.cuts is None:
             return frame.withColumns(lagged)
-        last_rows = _per_hot_slice(frame, F.max(F.struct(*order)).alias("_last"))
-        carry = F.lag("_last").over(Window.partitionBy(_HOT).orderBy(_SLICE))
-        local = frame.withColumns({**lagged, "_opens": F.lag(F.lit(False), 1, True).over(window)})
-        mended = {
-            name: F.when(F.col("_opens"), F.col("_carry")[source]).otherwise(F.col(name))
-            for name, source in sources.items()
-        }
-        return _with_carry(local, last_rows, carry).withColumns(mended).drop("_opens", "_carry")
+        # The row that ends a slice is lent to the next slice, where it sorts first.
+        ends = self.cuts.per_key.select("*", F.posexplode("_cuts").alias("_place", "_cut"))
+        next_slice = (F.col("_first_slice") + F.col("_place") + 1).alias(_SLICE)
+        lent = ends.select(*self.key, "_cut.*", next_slice, F.lit(True).alias("_is_lent"))
+        padded = frame.unionByName(lent, allowMissingColumns=True)
+        return padded.withColumns(lagged).where(F.isnull("_is_lent")).drop("_is_lent")
 
     def _accumulate(
         self, measures: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
         window = self._per_slice().orderBy(*map(direction, self.order))
         local = {name: m.aggregate(m.value).over(window) for name, m in measures.items()}
-        if not self.is_sliced:
+        if self.cuts is None:
             return self.frame.withColumns(local)
 
-        def over_slices(last: int) -> Column:
-            slices = Window.partitionBy(_HOT).orderBy(direction(_SLICE))
-            span = slices.rowsBetween(Window.unboundedPreceding, last)
-            return F.struct(*(m.aggregate(n).over(span).alias(n) for n, m in measures.items()))
-
-        totals = _per_hot_slice(
-            self.frame, *(m.aggregate(m.value).alias(name) for name, m in measures.items())
+        # A crowd sits on the cut that ends its slice, and is summed up as a part of its own.
+        hot_rows = self.frame.where(F.col(_SLICE) > 0)
+        parts = hot_rows.groupBy(*self.key, _SLICE, _CROWD).agg(
+            *(m.aggregate(m.value).alias(name) for name, m in measures.items())
         )
+        in_order = Window.partitionBy(*self.key).orderBy(direction(_SLICE), direction(_CROWD))
+
+        def with_carry(rows: DataFrame, last_part: int) -> DataFrame:
+            span = in_order.rowsBetween(Window.unboundedPreceding, last_part)
+            totals = (m.aggregate(name).over(span).alias(name) for name, m in measures.items())
+            carries = parts.select(_SLICE, _CROWD, F.struct(*totals).alias("_carry"))
+            # There are at most two parts to a slice.
+            return rows.join(F.broadcast(carries), [_SLICE, _CROWD], "left")
+
         carried = {name: F.col("_carry")[name] for name in measures}
-        spread = self.frame.where(~F.col(_CROWD)) if self.has_crowds else self.frame
-        result = _with_carry(spread.withColumns(local), totals, over_slices(-1)).withColumns(
+        spread = self.frame.where(~F.col(_CROWD)) if self._has_crowds else self.frame
+        result = with_carry(spread.withColumns(local), -1).withColumns(
             {name: m.combine(carried[name], F.col(name)) for name, m in measures.items()}
         )
-        if self.has_crowds:
+        if self._has_crowds:
             # The rows of a crowd all tie, so the summary holds their answer and none is shuffled.
-            crowds = _with_carry(self.frame.where(_CROWD), totals, over_slices(Window.currentRow))
+            crowds = with_carry(self.frame.where(_CROWD), Window.currentRow)
             result = result.unionByName(crowds.withColumns(carried))
         return result.drop("_carry")
 
-    def _per_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, *([_HOT, _SLICE] if self.is_sliced else []))
 
-
-class _Cuts(NamedTuple):
-    """The positions at which slices end: ``n`` in all, gathered in one row per hot key."""
-
-    per_key: DataFrame
-    n: int
-    has_crowds: bool
-
-
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """At most ``MAX_SLICES`` cuts, fetched once so that every use sees the same; None if none."""
-    sample = skew.slice_sample(rows.select(*key, F.struct(*order).alias("_cut")))
-    if sample is None:
-        return None
-    window = Window.partitionBy(*key).orderBy("_cut")
-    half_a_slice_back = F.lag("_cut", skew.SAMPLES_PER_SLICE // 2).over(window)
-    ends = (
-        sample.withColumn(_CROWD, half_a_slice_back.eqNullSafe(F.col("_cut")))
-        .withColumn("_rank", F.row_number().over(window))
-        .where(F.col("_rank") % skew.SAMPLES_PER_SLICE == 0)
-        .drop("_rank")
+def _find_cuts(sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """One cut per slice of a hot key, fetched once so that every use sees the same ones."""
+    cut, window = F.col("_cut"), Window.partitionBy(*key).orderBy("_cut")
+    half_a_slice_back = F.lag(cut, skew.SAMPLES_PER_SLICE // 2).over(window)
+    ranked = sample.select(*key, F.struct(*order).alias("_cut")).withColumns(
+        {_CROWD: half_a_slice_back.eqNullSafe(cut), "_rank": F.row_number().over(window)}
+    )
+    ends = ranked.where(F.col("_rank") % skew.SAMPLES_PER_SLICE == 0)
+    per_key = ends.groupBy(*key).agg(
+        F.sort_array(F.collect_set(cut)).alias("_cuts"),
+        F.collect_set(F.when(F.col(_CROWD), cut)).alias("_crowds"),
     )
-    found = ends.limit(skew.MAX_SLICES).toArrow()
+    found = per_key.toArrow()
     if not found.num_rows:
         return None
-    numbered = rows.sparkSession.createDataFrame(
-        found.append_column(_HOT, pa.array(range(found.num_rows), pa.int32())),
-        StructType(list(ends.schema)).add(_HOT, "integer"),
+    n_cuts, n_crowds = (pc.list_value_length(found[c]).to_pylist() for c in ("_cuts", "_crowds"))
+    first_slices = accumulate((n + 1 for n in n_cuts[:-1]), initial=1)
+    numbered = sample.sparkSession.createDataFrame(
+        found.append_column("_first_slice", pa.array(first_slices, pa.int32())),
+        StructType(list(per_key.schema)).add("_first_slice", "integer"),
     )
-    per_key = numbered.groupBy(*key).agg(
-        F.min(_HOT).alias(_HOT),
-        F.sort_array(F.collect_list("_cut")).alias("_cuts"),
-        F.collect_set(F.when(F.col(_CROWD), F.col("_cut"))).alias("_crowds"),
-    )
-    return _Cuts(per_key, found.num_rows, any(found[_CROWD].to_pylist()))
+    return _Cuts(numbered, max(n_cuts), any(n_crowds))
 
 
 def _assign_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its key."""
-    position, passed = F.struct(*order), F.col(_SLICE)
+    position, passed = F.struct(*order), F.col("_passed")
     found = skew.join_null_safe(rows, F.broadcast(cuts.per_key), key, "left")
-    found = found.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(cuts.n.bit_length())):
+    found = found.withColumn("_passed", F.lit(0))
+    for power in reversed(range(cuts.most_per_key.bit_length())):
         further = passed + 2**power
         is_past = F.get("_cuts", further - 1) < position
-        found = found.withColumn(_SLICE, F.when(is_past, further).otherwise(passed))
-    # A crowd sits on a cut, and takes the odd number between the slices on either side of it.
+        found = found.withColumn("_passed", F.when(is_past, further).otherwise(passed))
+    number = F.coalesce(F.col("_first_slice") + passed, F.lit(0))
     in_crowd = F.coalesce(F.array_contains("_crowds", position), F.lit(False))
-    numbers = {_CROWD: in_crowd, _SLICE: 2 * passed + in_crowd.cast("int")}
-    return found.withColumns(numbers).drop("_cuts", "_crowds")
-
-
-def _per_hot_slice(frame: DataFrame, *aggregates: Column) -> DataFrame:
-    return frame.where(F.col(_HOT).isNotNull()).groupBy(_HOT, _SLICE, _CROWD).agg(*aggregates)
-
-
-def _with_carry(frame: DataFrame, summary: DataFrame, carry: Column) -> DataFrame:
-    """Give each row its slice's ``_carry``. The summary has at most three rows per cut."""
-    carries = summary.select(_HOT, _SLICE, carry.alias("_carry"))
-    return frame.join(F.broadcast(carries), [_HOT, _SLICE], "left")
+    placed = found.withColumn(_CROWD, in_crowd).withColumn(_SLICE, computed_once(number))
+    return placed.drop("_cuts", "_crowds", "_first_slice", "_passed")

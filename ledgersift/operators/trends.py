@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock, money
-from ledgersift.functions.status import is_confirmed_fraud, is_labelled, is_success, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_confirmed_fraud, is_labelled, is_success
 from ledgersift.schema import AMOUNT, MONEY_TOTAL
 
 # The dimensions of the fraud breakdown, each with the flag that marks its subtotals.
@@ -107,9 +108,11 @@ def fraud_patterns(
         .withColumn("overall", labelled.agg(F.struct(*_fraud_counts())).scalar())
     )
     n_items, n_rows, fraud_rows = F.col("n_items"), F.col("n_rows"), F.col("fraud_rows")
-    all_rows, all_fraud = (F.col(f"overall.{n}").cast("decimal(19,0)") for n in ("n_rows", "fraud_rows"))
+    all_rows = F.col("overall.n_rows").cast("decimal(19,0)")
+    all_fraud = F.col("overall.fraud_rows").cast("decimal(19,0)")
     has_no_null_item = sum(F.col(name).isNotNull().cast("int") for name in items) == n_items
-    is_frequent = (fraud_rows >= min_fraud_rows) & (fraud_rows * 100 >= all_fraud * min_fraud_percent)
+    has_share = fraud_rows * 100 >= all_fraud * min_fraud_percent
+    is_frequent = (fraud_rows >= min_fraud_rows) & has_share
     is_concentrated = fraud_rows * all_rows >= n_rows * all_fraud * min_lift
     return patterns.where((n_items > 0) & has_no_null_item & is_frequent & is_concentrated).select(
         F.concat_ws(";", *items).alias("pattern_text"),

@@ -192,7 +192,7 @@ AMOUNT_CHANGES_SQL = _keyed_sql(
 
 def spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spikes, each with the transaction that it jumped from."""
-    history = enrichment.customer_history(transactions(spark, data_dir))
+    history = enrichment.customer_history(transactions(spark, data_dir), AMOUNT)
     compared = history.previous(previous_transaction_id="transaction_id", previous_amount=AMOUNT)
     spikes = enrichment.with_spikes(compared.rows).where("spike_flag")
     evidence = ["previous_transaction_id", "previous_amount", "amount_delta"]

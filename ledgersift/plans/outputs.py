@@ -15,7 +15,9 @@ from ledgersift.operators import alerts, audits, enrichment, summaries
 from ledgersift.plans import sql_parts as sql
 from ledgersift.plans.alerts import FRAUD_ALERTS_SQL
 from ledgersift.plans.books import CURRENT_YEAR_START, SETTINGS
+from ledgersift.plans.csv_files import CSV_EXTRACT_SQL
 from ledgersift.plans.features import enriched_transactions
+from ledgersift.plans.quality import QUALITY_REPORT_SQL
 from ledgersift.plans.summaries import CUSTOMER_PROFILES_SQL, MONTHLY_SUMMARY_SQL
 from ledgersift.schema import AMOUNT
 from ledgersift.sources import csv_feed, sinks
@@ -35,6 +37,20 @@ def full_batch_run(
     return batch.run(spark, files, output_dir, settings, csv_feed.STANDARD_LAYOUT)
 
 
+# The run summary without its elapsed time.
+RUN_COUNTS_SQL = f"""
+WITH bank_txns AS MATERIALIZED ({CSV_EXTRACT_SQL})
+SELECT (SELECT count(*) FROM bank_txns) AS raw_rows, 20 AS raw_columns,
+    n AS issue_count, subject AS verdict,
+    (SELECT count(*) FROM bank_txns WHERE {sql.SUCCESS}) AS clean_rows,
+    (SELECT count(*) FROM ({FRAUD_ALERTS_SQL})) AS alert_rows,
+    (SELECT count(*) FROM bank_txns WHERE is_fraud = 1) AS confirmed_fraud,
+    (SELECT count(*) FROM ({MONTHLY_SUMMARY_SQL})) AS monthly_rows,
+    (SELECT count(*) FROM ({CUSTOMER_PROFILES_SQL})) AS customer_rows
+FROM ({QUALITY_REPORT_SQL}) WHERE check_name = 'verdict'
+"""
+
+
 def clean_transactions_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SETTINGS
 ) -> DataFrame:

@@ -25,6 +25,8 @@ def risk_signal_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_tuning.signal_precision(transactions(spark, data_dir))
 
 
+_SIGNALS = "poor_credit low_balance unverified high_amount unverified_high_amount spike".split()
+
 RISK_SIGNAL_PRECISION_SQL = "UNION ALL".join(
     f"""
     SELECT '{signal}' AS signal_name, count(*) FILTER ({signal}) AS flagged,
@@ -35,7 +37,7 @@ RISK_SIGNAL_PRECISION_SQL = "UNION ALL".join(
         FROM {sql.SCORED})
     WHERE is_fraud IN (0, 1)
     """
-    for signal in "poor_credit low_balance unverified high_amount unverified_high_amount spike".split()
+    for signal in _SIGNALS
 )
 
 

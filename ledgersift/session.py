@@ -1,11 +1,12 @@
-"""Creating a Spark session, and changing its settings for a moment."""
+"""Creating a Spark session, and the session settings that the library reads or changes."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,12 +15,36 @@ _SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A session setting that changes how work is spread, but never a result."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A key with fewer rows than this is never split among tasks: it would cost more than it saves.
+MIN_SLICE_ROWS = Limit("spark.ledgersift.minSliceRows", 50_000)
+
+# The most rows, of about a hundred bytes each, that a counted table may have to be broadcast.
+MAX_BROADCAST_ROWS = Limit("spark.ledgersift.maxBroadcastRows", 200_000)
+
+
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
-    settings = {**_SETTINGS, **(overrides or {})}
+    settings = {**_RECOMMENDED, **(overrides or {})}
     return SparkSession.builder.appName("ledgersift").config(map=settings).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

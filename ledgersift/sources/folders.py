@@ -8,6 +8,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
     return context.getCheckpointDir()
@@ -54,16 +55,10 @@ def stage_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[Dat
     return stage(rows.observe(observation, *named), label), observation.get
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Stage rows and count them in the same pass."""
+    staged, measured = stage_measured(rows, label, n_rows=F.count("*"))
+    return staged, measured["n_rows"]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,14 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.parsing import named
-from ledgersift.sources.folders import stage_measured
+from ledgersift.functions.columns import named
+from ledgersift.session import shuffle_width
+from ledgersift.sources.folders import stage_counted
 
 log = logging.getLogger(__name__)
 
 # An export stays a single file up to this many rows, about a gigabyte.
 ROWS_PER_CSV_FILE = 10_000_000
 
+# One task writes this many shuffle partitions, so that dividing them among folders still leaves
+# files of a useful size.
+PARTITIONS_PER_WRITER = 8
+
 # The spreadsheet dialect: quotes are doubled. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": True,
@@ -40,8 +45,8 @@ def write_partitioned(
 ) -> DataFrame:
     """Write Parquet with one folder per value of ``column``, each file sorted by ``order``.
 
-    Rebalancing gathers the rows of a small value into one file and shares those of a big value
-    among many tasks. Null and empty text share a folder and are read back as null.
+    The rows are not shuffled by ``column``, so a big value is shared among all tasks. Null and
+    empty text share a folder and are read back as null.
     """
     return _write_parquet(_arranged(rows, column, order), path, [column], "static")
 
@@ -67,8 +72,8 @@ def write_sorted_csv(
     rows_per_file: int = ROWS_PER_CSV_FILE,
 ) -> DataFrame:
     """Write sorted header CSV: one file, or for more rows several whose names follow the order."""
-    staged, measured = stage_measured(rows, "export", n_rows=F.count("*"))
-    n_files = math.ceil(measured["n_rows"] / rows_per_file)
+    staged, n_rows = stage_counted(rows, "export")
+    n_files = math.ceil(n_rows / rows_per_file)
     files = staged.repartitionByRange(n_files, *order) if n_files > 1 else staged.coalesce(1)
     return _write_csv(files.sortWithinPartitions(*order), path)
 
@@ -81,12 +86,15 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 
 def _arranged(rows: DataFrame, column: str, order: Sequence[Column]) -> DataFrame:
-    return rows.hint("rebalance", column).sortWithinPartitions(column, *order)
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    n_writers = max(shuffle_width(spark) // PARTITIONS_PER_WRITER, n_cores)
+    return rows.coalesce(n_writers).sortWithinPartitions(column, *order)
 
 
-def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
+def _write_parquet(rows: DataFrame, path: str, columns: Sequence[str], scope: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(columns) or None)
     log.info("Wrote %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(named, rows.columns))

@@ -43,5 +43,10 @@ def risk_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "risk_policies")
 
 
+def stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """The rows of a table as a stream, from the Parquet files that land in a folder."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import clock, money, risk
-from ledgersift.functions.status import is_confirmed_fraud, is_success, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import is_confirmed_fraud, is_success
 from ledgersift.operators import enrichment, summaries
 from ledgersift.schema import AMOUNT, MONEY, MONEY_TOTAL
 from ledgersift.sources.versioned import DELETE, UPSERT, VersionedTable

@@ -64,7 +64,7 @@ class ActivityBursts(StreamJob):
         )
 
     def _slots(self, batch: DataFrame) -> DataFrame:
-        """One span per customer and slot of ``max_gap`` seconds; no pause inside one is too long."""
+        """One span per customer and slot of ``max_gap`` seconds, which no pause can split."""
         slot = F.floor(F.col("event_second") / self._max_gap).alias("slot")
         slots = batch.groupBy("customer_id", slot).agg(
             F.min("event_second").alias("first_second"),

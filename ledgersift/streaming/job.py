@@ -27,7 +27,8 @@ class StreamJob(ABC):
     because neither is valid without the other.
     """
 
-    # The transaction columns that the job reads, and session settings for its query alone.
+    # The tables that the job streams, the columns it reads, and settings for its query alone.
+    feeds: tuple[str, ...] = ("bank_txns",)
     columns: tuple[str, ...]
     settings: dict[str, str] = {}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import ROW_RULES
-from ledgersift.functions.status import holds
+from ledgersift.functions.columns import holds
 from ledgersift.operators import quality
 from ledgersift.schema import REQUIRED_TYPES
 from ledgersift.sources.versioned import UPSERT, VersionedTable
@@ -32,7 +32,8 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = ", ".join(["received_date date", "null_bits int", *(f"{c} bigint" for c in _COUNTS)])
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        schema = f"received_date date, null_bits int, {counts}"
         self._table = VersionedTable(spark, f"{path}/table", schema, ["received_date"])
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -42,9 +43,11 @@ class QualityMonitor(StreamJob):
             holds(F.expr(rule.broken_when)).cast("int").alias(RULE_COLUMNS[rule.name])
             for rule in ROW_RULES
         ]
-        checked = records.select(day, null_bits.alias("null_bits"), F.lit(1).alias("n_rows"), *broken)
+        figures = [null_bits.alias("null_bits"), F.lit(1).alias("n_rows"), *broken]
+        checked = records.select(day, *figures)
         new_ids = first_sightings(records, [day, "transaction_id"])
-        return checked.unionByName(new_ids.select("received_date", F.lit(1).alias("n_ids")), True)
+        id_counts = new_ids.select("received_date", F.lit(1).alias("n_ids"))
+        return checked.unionByName(id_counts, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
         earlier = self._table.read(number - 1)

@@ -16,8 +16,8 @@ def replay(job: StreamJob, *feeds: DataFrame, n_deliveries: int = 3) -> DataFram
     The job is started anew for each delivery and resumes from its checkpoint, as it would when it
     is run on a schedule. Its folder must be new, since the landing folders are.
     """
-    spark = job.spark
-    feeds = [feed.select(*(c for c in feed.columns if c in {*job.columns, "received_at"})) for feed in feeds]
+    spark, needed = job.spark, {*job.columns, "received_at"}
+    feeds = [feed.select(*(name for name in feed.columns if name in needed)) for feed in feeds]
     landings = [scratch_folder(spark, "landing") for _ in feeds]
     streams = [spark.readStream.schema(f.schema).parquet(at) for f, at in zip(feeds, landings)]
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock
-from ledgersift.functions.status import has_status, present
+from ledgersift.functions.columns import present
+from ledgersift.functions.status import has_status
 from ledgersift.operators.timeline import Timeline, running_min
 from ledgersift.schema import AMOUNT, RECORD_KEY, ddl
 from ledgersift.sources.versioned import UPSERT, VersionedTable
@@ -22,6 +23,7 @@ class PendingSettlement(StreamJob):
     corrected later. A batch rereads only the stored events that lie near it in time.
     """
 
+    feeds = ("bank_txns", "txn_amendments")
     columns = (*RECORD_KEY, AMOUNT, "transaction_status", "amendment_id", "change_type")
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 72):
@@ -63,9 +65,10 @@ class PendingSettlement(StreamJob):
         """Put each record where its time span opens, and let it look for the next settlement."""
         received, is_settlement = F.col("received_at"), present("amendment_id")
         reach = F.make_dt_interval(hours=F.lit(self._hours))
-        placed = events.withColumn("place", F.when(is_settlement, received).otherwise(received - reach))
+        place = F.when(is_settlement, received).otherwise(received - reach)
+        placed = events.withColumn("place", place)
         settlement = F.when(is_settlement, F.struct(received, "amendment_id", "outcome"))
-        ahead = Timeline.of(placed.distinct(), ["transaction_id"], ["place"], like=placed)
+        ahead = Timeline.of(placed, ["transaction_id"], ["place"], lambda some: some.distinct())
         records = ahead.from_here(next=running_min(settlement)).rows.where(~is_settlement)
         match = F.when(F.col("next.received_at") <= received + reach, F.col("next"))
         return records.select(

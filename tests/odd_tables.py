@@ -9,7 +9,7 @@ from decimal import Decimal
 from random import Random
 
 from ledgersift.schema import TRANSACTION_COLUMNS
-from tests.support import amendment, txn
+from tests.support import amendment, csv_field, txn
 
 # Around these moments lie the cut-offs of the jobs, a leap day and a change to summer time.
 _MOMENTS = [
@@ -96,7 +96,8 @@ def _amendments(random: Random, records: list[dict]) -> list[dict]:
     changes = []
     for number in random.sample(range(-5, 1000), 400):
         target = random.choice(targets)
-        lag = timedelta(hours=random.choice([-72, -1, 0, 72, 3000]), microseconds=random.randint(-1, 1))
+        hours = random.choice([-72, -1, 0, 72, 3000])
+        lag = timedelta(hours=hours, microseconds=random.randint(-1, 1))
         row = _transaction(random) | {
             "transaction_id": target["transaction_id"],
             "received_at": target["received_at"] + lag,
@@ -133,14 +134,6 @@ def _csv_lines(random: Random) -> list[dict]:
     ][::-1]
 
 
-def csv_field(value: object) -> str:
-    """A value as the CSV feed writes it."""
-    if isinstance(value, datetime):
-        return value.isoformat(" ", "microseconds")
-    text = "" if value is None else str(value).replace("\n", " ").replace("\\", "/")
-    return '"{}"'.format(text.replace('"', '\\"')) if {",", '"'} & set(text) else text
-
-
 def _rates(random: Random) -> list[dict]:
     rates = [
         {

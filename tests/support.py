@@ -1,7 +1,7 @@
 """Building small tables for tests, and comparing results."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,10 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgersift.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from ledgersift.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 1, 10, 12)
 
+# Limits so low that small tables take the paths meant for hot keys and big lookups.
+AS_IF_HUGE = {MIN_SLICE_ROWS.name: "40", MAX_BROADCAST_ROWS.name: "0"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -62,11 +66,6 @@ def after(**delta: float) -> datetime:
     return NOON + timedelta(**delta)
 
 
-def day(offset: int) -> date:
-    """A date relative to that of ``NOON``."""
-    return after(days=offset).date()
-
-
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows with the schema of one of the input tables."""
     fields = [column.split(" ") for column in SCHEMAS[name].split(", ")]
@@ -81,6 +80,21 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+def csv_field(value: object) -> str:
+    """A value as the CSV feed writes it."""
+    if isinstance(value, datetime):
+        return value.isoformat(" ", "microseconds")
+    text = "" if value is None else str(value).replace("\n", " ").replace("\\", "/")
+    return '"{}"'.format(text.replace('"', '\\"')) if {",", '"'} & set(text) else text
+
+
+def write_csv(file: Path, rows: list[dict]) -> str:
+    """Make a header CSV file of the feed."""
+    lines = [rows[0].keys(), *(map(csv_field, row.values()) for row in rows)]
+    file.write_text("".join(",".join(fields) + "\n" for fields in lines), "utf-8")
+    return str(file)
+
+
 def query(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -112,4 +126,4 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 9) if type(value) is float else value) for value in row]
+    return [(v is not None, round(v, 9) if type(v) is float else v) for v in row]
