@@ -4,18 +4,21 @@ Every output replaces its folder whole. After a run that stopped half way, just
 """
 
 import time
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.config import Settings
-from ledgersift.functions.status import is_confirmed_fraud
+from ledgersift.config import POLICY, ROW_RULES, RiskPolicy, RowRule, Settings
+from ledgersift.functions.status import is_success
 from ledgersift.operators import alerts, enrichment, quality, quality_text, summaries
 from ledgersift.session import configured
 from ledgersift.sources import csv_feed, sinks
 
-# The folders that a run writes, in the order in which it does so.
+# The folders that a run writes.
 REPORT = "quality_report"
 CLEAN = "clean_transactions"
 ALERTS = "fraud_alerts"
@@ -37,7 +40,7 @@ def run(
     """Run the job on a CSV file or a folder of them, and return the one-row run summary."""
     started = time.monotonic()
     raw = csv_feed.extract(spark, input_path, layout).rows
-    summary = run_summary(raw, publish(raw, output_dir, settings))
+    summary = run_summary(publish(raw, output_dir, settings), len(raw.columns))
     elapsed = int(time.monotonic() - started)
     return summary.withColumn("runtime_seconds", F.lit(elapsed).cast("bigint"))
 
@@ -50,77 +53,97 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Write the chosen outputs of typed raw rows, and return each as read back.
 
-    Customers' histories are sorted once for all outputs. For the report, its findings are returned.
+    For the report, its findings are returned. Customers' histories are sorted only once: writing
+    the clean rows fills a cache, from which the smaller outputs are then written.
     """
-    writers = {
-        CLEAN: write_clean,
-        ALERTS: write_alerts,
-        MONTHLY: write_monthly_summary,
-        CUSTOMERS: write_customer_profiles,
-    }
-    written = {}
-    if REPORT in outputs:
-        written[REPORT] = write_report(raw, f"{output_dir}/{REPORT}", settings)
-    with configured(raw.sparkSession, _COALESCED_CACHE):
+    spark = raw.sparkSession
+    with configured(spark, _COALESCED_CACHE):
         history = enrichment.with_previous_amount(raw).persist()
     try:
         large_from = enrichment.large_threshold(raw, settings)
         enriched = enrichment.with_derived(history, large_from, settings)
-        for name, write in writers.items():
-            if name in outputs:
-                written[name] = write(enriched, f"{output_dir}/{name}", settings)
+        writers = {
+            REPORT: partial(write_report, raw, rules=settings.rules),
+            CLEAN: partial(write_clean, enriched),
+            ALERTS: partial(write_alerts, enriched, policy=settings.policy),
+            MONTHLY: partial(write_monthly_summary, raw),
+            CUSTOMERS: partial(write_customer_profiles, enriched, policy=settings.policy),
+        }
+        written = {}
+        for wave in ((REPORT, MONTHLY, CLEAN), (ALERTS, CUSTOMERS)):
+            chosen = [name for name in wave if name in outputs]
+            tasks = [partial(writers[name], f"{output_dir}/{name}") for name in chosen]
+            written.update(zip(chosen, _side_by_side(spark, tasks)))
+        return written
     finally:
         history.unpersist()
-    return written
 
 
-def write_report(raw: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
+def write_report(raw: DataFrame, path: str, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:
     """Check the raw rows, write the text report and return the findings."""
-    findings = quality.findings(raw, settings.rules)
-    sinks.write_text(quality_text.report_lines(findings, settings.rules), path)
+    findings = quality.findings(raw, rules)
+    sinks.write_text(quality_text.report_lines(findings, rules), path)
     return findings
 
 
-def write_clean(enriched: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
+def write_clean(enriched: DataFrame, path: str) -> DataFrame:
     """Write the successful rows as Parquet partitioned by state."""
     return sinks.write_partitioned(enrichment.successful(enriched), path, "state")
 
 
-def write_alerts(enriched: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
+def backfill_clean(
+    raw: DataFrame, path: str, states: Sequence[str], settings: Settings = Settings()
+) -> DataFrame:
+    """Rebuild some states of the clean table from all raw rows, and touch no other state."""
+    chosen = enrichment.enrich_where(raw, F.col("state").isin(*states) & is_success(), settings)
+    return sinks.replace_partitions(chosen, path, "state")
+
+
+def write_alerts(enriched: DataFrame, path: str, policy: RiskPolicy = POLICY) -> DataFrame:
     """Write the alerts as Parquet partitioned by risk label, each file highest score first."""
-    found = alerts.published(enriched, settings.policy)
+    found = alerts.published(enriched, policy)
     return sinks.write_partitioned(found, path, "risk_label", alerts.highest_score_first())
 
 
-def write_monthly_summary(rows: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
+def write_monthly_summary(rows: DataFrame, path: str) -> DataFrame:
     """Write the monthly totals of the successful rows as one sorted CSV file."""
     summary = summaries.monthly_summary(enrichment.successful(rows))
     return sinks.write_small_csv(summary, path, summaries.MONTHLY_KEY)
 
 
 def write_customer_profiles(
-    enriched: DataFrame, path: str, settings: Settings = Settings()
+    enriched: DataFrame, path: str, policy: RiskPolicy = POLICY
 ) -> DataFrame:
     """Write the risk profiles of the successful rows as CSV, riskiest customer first."""
-    profiles = summaries.customer_profiles(enrichment.successful(enriched), settings.policy)
+    profiles = summaries.customer_profiles(enrichment.successful(enriched), policy)
     return sinks.write_sorted_csv(profiles, path, summaries.riskiest_first())
 
 
-def run_summary(raw: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+def run_summary(written: dict[str, DataFrame], n_columns: int) -> DataFrame:
     """The audit row of a run. Outputs are counted from their files, not from what was sent."""
-
-    def size(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
-    verdict = written[REPORT].where(F.col("check_name") == quality.VERDICT)
-    return verdict.select(
-        size(raw).alias("raw_rows"),
-        F.lit(len(raw.columns)).alias("raw_columns"),
-        F.col("n").alias("issue_count"),
-        F.col("subject").alias("verdict"),
-        size(written[CLEAN]).alias("clean_rows"),
-        size(written[ALERTS]).alias("alert_rows"),
-        size(raw.where(is_confirmed_fraud())).alias("confirmed_fraud"),
-        size(written[MONTHLY]).alias("monthly_rows"),
-        size(written[CUSTOMERS]).alias("customer_rows"),
+    check, subject = F.col("check_name"), F.col("subject")
+
+    def found(condition: Column) -> Column:
+        return F.zeroifnull(F.max(F.when(condition, F.col("n"))))
+
+    def size(name: str) -> Column:
+        return written[name].agg(F.count("*")).scalar()
+
+    return written[REPORT].agg(
+        found(check == quality.TOTAL_ROWS).alias("raw_rows"),
+        F.lit(n_columns).alias("raw_columns"),
+        found(check == quality.VERDICT).alias("issue_count"),
+        F.max(F.when(check == quality.VERDICT, subject)).alias("verdict"),
+        size(CLEAN).alias("clean_rows"),
+        size(ALERTS).alias("alert_rows"),
+        found((check == quality.FRAUD_VALUE) & (subject == "1")).alias("confirmed_fraud"),
+        size(MONTHLY).alias("monthly_rows"),
+        size(CUSTOMERS).alias("customer_rows"),
     )
+
+
+def _side_by_side(spark: SparkSession, tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent writes at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]

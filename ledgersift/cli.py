@@ -8,12 +8,15 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 import ledgersift
 from ledgersift import batch, catalog
 from ledgersift.config import USD_RATE, Settings
 from ledgersift.session import build_session
 from ledgersift.sources import csv_feed, tables
+from ledgersift.streaming.ingest import CsvIngest
+from ledgersift.streaming.job import StreamJob
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,7 +48,9 @@ def _list_jobs(options: Namespace) -> None:
 
 def _run_job(options: Namespace) -> None:
     job = catalog.jobs()[options.name]
-    folders = {"output_dir": options.output} if catalog.takes(job, "output_dir") else {}
+    if options.output and not catalog.takes(job, "output_dir"):
+        raise SystemExit(f"{options.name} keeps no files. Use --save to store its result.")
+    folders = {"output_dir": options.output} if options.output else {}
     result = job(build_session(), options.data, **folders)
     if options.save:
         result.write.parquet(options.save)
@@ -59,9 +64,16 @@ def _run_stream(options: Namespace) -> None:
         raise SystemExit(f"{options.name} needs one landing folder for each of {kind.feeds}.")
     spark = build_session()
     streams = [tables.stream(spark, *feed) for feed in zip(kind.feeds, options.landing)]
-    job = kind(spark, options.output)
-    if options.every:
-        job.start(*streams, processingTime=options.every).awaitTermination()
+    _keep_current(kind(spark, options.output), streams, options.every)
+
+
+def _run_ingest(options: Namespace) -> None:
+    _keep_current(CsvIngest(build_session(), options.landing, options.output), [], options.every)
+
+
+def _keep_current(job: StreamJob | CsvIngest, streams: list[DataFrame], every: str | None) -> None:
+    if every:
+        job.start(*streams, processingTime=every).awaitTermination()
     else:
         job.catch_up(*streams)
         job.read().show()
@@ -103,5 +115,12 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=catalog.STREAMS)
     stream.add_argument("output", help="the folder for the table and its checkpoint")
     stream.add_argument("landing", nargs="+", help="where transactions, then amendments, land")
-    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+
+    ingest = commands.add_parser("ingest", help="load landing CSV files into a table, each once")
+    ingest.set_defaults(action=_run_ingest)
+    ingest.add_argument("output", help="the folder for the table and its checkpoint")
+    ingest.add_argument("landing", help="where the CSV files land")
+
+    for command in (stream, ingest):
+        command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     return parser

@@ -36,21 +36,23 @@ _MEASURES = ("log_amount", "log_pause")
 
 def anomaly_scores(records: DataFrame) -> DataFrame:
     """One row per distinct record, with the three surprises and their sum, ``anomaly_score``."""
-    moments = {f"{name}_mean": F.avg(name) for name in _MEASURES}
-    moments |= {f"{name}_variance": F.var_pop(name) for name in _MEASURES}
+    moments = {f"{name}_mean": F.zeroifnull(F.avg(name)) for name in _MEASURES}
+    moments |= {f"{name}_variance": F.zeroifnull(F.var_pop(name)) for name in _MEASURES}
     traits, overall = stage_measured(_traits(records), "traits", n_rows=F.count("*"), **moments)
 
-    def deviation(name: str) -> Column:
-        return _deviation(name, overall[f"{name}_mean"] or 0.0, overall[f"{name}_variance"] or 0.0)
-
-    pace = deviation("log_pause")
+    deviations = {
+        f"{name}_deviation": _deviation(name, overall[f"{name}_mean"], overall[f"{name}_variance"])
+        for name in _MEASURES
+    }
+    pace = F.col("log_pause_deviation")
     surprises = {
-        "amount_surprise": _tail_surprise(deviation("log_amount")),
+        "amount_surprise": _tail_surprise(F.col("log_amount_deviation")),
         "habit_surprise": _habit_surprise(_slot_shares(traits, overall["n_rows"])),
         "pace_surprise": _tail_surprise(F.when(pace < 0, pace)),
     }
     profiles = stage(_profiles(traits), "profiles")
-    compared = LookupJoin(traits, ["customer_id"]).join(profiles, "left").withColumns(surprises)
+    compared = LookupJoin(traits, ["customer_id"]).join(profiles, "left")
+    compared = compared.withColumns(deviations).withColumns(surprises)
     total = sum(map(F.col, surprises)).alias("anomaly_score")
     return compared.select(*RECORD_KEY, "customer_id", AMOUNT, *surprises, total)
 

@@ -1,4 +1,4 @@
-"""Closer looks at the raw feed: duplicates, spellings, delays, drift and reconciliation."""
+"""Audits of the raw feed: duplicates, spellings, outages, delays, drift and reconciliation."""
 
 from functools import reduce
 from operator import add
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock, money
-from ledgersift.functions.columns import holds, present
+from ledgersift.functions.columns import holds, named, present
 from ledgersift.functions.status import is_success
 from ledgersift.operators import quality, quantiles
 from ledgersift.operators.skew import join_lookup
@@ -49,6 +49,25 @@ def spellings(rows: DataFrame) -> DataFrame:
     return usual.withColumn("is_variant", F.col("raw_value") != F.col("usual_value"))
 
 
+def column_outages(rows: DataFrame, min_expected: int = 20) -> DataFrame:
+    """The days of arrival on which a column had under half the values that it usually has.
+
+    ``expected_values`` is the day's rows times the column's filled share over all days. Days that
+    expect fewer than ``min_expected`` are too small to judge.
+    """
+    counts = [F.struct(F.lit(name), F.count(named(name))) for name in rows.columns]
+    days = (
+        rows.groupBy(F.col("received_at").cast("date").alias("received_date"))
+        .agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
+        .select("received_date", "n_rows", F.inline("counts").alias("column_name", "n_values"))
+    )
+    all_days = Window.partitionBy("column_name")
+    filled_share = F.sum("n_values").over(all_days) / F.sum("n_rows").over(all_days)
+    judged = days.withColumn("expected_values", F.col("n_rows") * filled_share)
+    expected = F.col("expected_values")
+    return judged.where((expected >= min_expected) & (F.col("n_values") < expected / 2))
+
+
 def late_arrivals(rows: DataFrame) -> DataFrame:
     """Per channel, how long records take to arrive and how many were overtaken on the way.
 

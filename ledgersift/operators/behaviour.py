@@ -17,6 +17,7 @@ from ledgersift.operators import skew
 from ledgersift.operators.records import EVENT_ORDER, event_timeline, latest_versions, timed
 from ledgersift.operators.timeline import running_max, running_min
 from ledgersift.schema import AMOUNT, MONEY_TOTAL, RECORD_KEY
+from ledgersift.sources.folders import stage
 
 _CUSTOMER_DAY = ("customer_id", "transaction_date")
 
@@ -201,6 +202,26 @@ def reactivations(rows: DataFrame, min_idle_days: int = 90) -> DataFrame:
     ).where(F.col("idle_days") >= min_idle_days)
 
 
+def new_devices(rows: DataFrame, min_known_days: int = 30) -> DataFrame:
+    """The first day on a device of customers who have long been using others."""
+    use = ["customer_id", "device_id"]
+    days = (
+        rows.where(present(*use, "transaction_date"))
+        .groupBy(*use, F.col("transaction_date").alias("first_date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            money.total_or_zero().alias("total_amount"),
+            F.count_if(status.is_confirmed_fraud()).alias("fraud_rows"),
+        )
+    )
+    first_day = F.min(F.struct("first_date", "n_rows", "total_amount", "fraud_rows"))
+    debuts = days.groupBy(*use).agg(first_day.alias("day")).select(*use, "day.*")
+    debuts = stage(debuts, "device_debuts")
+    customers = debuts.groupBy("customer_id").agg(F.min("first_date").alias("known_since"))
+    compared = skew.join_lookup(debuts, customers, ["customer_id"])
+    return compared.where(F.date_diff("first_date", "known_since") >= min_known_days)
+
+
 def double_charges(records: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Debits that quickly follow one alike in customer, amount, channel and category."""
     alike = [AMOUNT, "channel", "merchant_category"]
@@ -216,7 +237,7 @@ def double_charges(records: DataFrame, within_seconds: int = 120) -> DataFrame:
     )
 
 
-def match_reversals(records: DataFrame, within_seconds: int = 7 * clock.DAY) -> DataFrame:
+def match_reversals(records: DataFrame, within_seconds: int = clock.WEEK) -> DataFrame:
     """Each reversal with the customer's latest successful debit of that amount, if it is recent."""
     reversed_status, is_reversal = status.has_status("REVERSED"), F.col("is_reversal")
     matched = event_timeline(

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges, n_edges = _simplified(edges)
     while n_edges or not steps:
-        groups = stage(_groups(edges, seed=len(steps)), "groups")
+        groups = stage(_groups(edges, step=len(steps)), "groups")
         steps.append(groups)
         edges, n_edges = _simplified(_renamed(_renamed(edges, "a", groups), "b", groups))
     # Going backwards joins each table of groups only to the smaller one after it.
@@ -36,14 +36,16 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     return stage_counted(unique, "edges")
 
 
-def _groups(edges: DataFrame, seed: int) -> DataFrame:
+def _groups(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        # The first step goes by the nodes themselves, which folds a star around its lowest node.
+        rank = F.xxhash64(F.lit(step), end) if step else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
     )
-    return ends.groupBy("node").agg(F.min_by("best.node", "best.hash").alias("component"))
+    return ends.groupBy("node").agg(F.min_by("best.node", "best.rank").alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def with_daily_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     calendar, measured = stage_measured(
         rate_calendar(rates), "rate_calendar", n_days=F.count("*"), last_day=F.max("day")
     )
-    if can_broadcast(rows.sparkSession, measured["n_days"]):
+    if can_broadcast(calendar, measured["n_days"]):
         calendar = F.broadcast(calendar)
     day, last_day = F.unix_date("transaction_date"), F.lit(measured["last_day"])
     looked_up = F.when(day > last_day, last_day).otherwise(day)

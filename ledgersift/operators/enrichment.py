@@ -50,6 +50,19 @@ def enrich(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return with_derived(with_previous_amount(rows), large_threshold(rows, settings), settings)
 
 
+def enrich_where(rows: DataFrame, wanted: Column, settings: Settings = Settings()) -> DataFrame:
+    """The ``wanted`` rows, enriched as part of the whole table.
+
+    Any other row may still precede one of them, but is shuffled with only its place and amount.
+    """
+    needed = {"customer_id", *HISTORY_ORDER, AMOUNT}
+    others = [name for name in rows.columns if name not in needed]
+    stripped = rows.withColumn("_wanted", wanted).withColumns(
+        {name: F.when(F.col("_wanted"), named(name)) for name in others}
+    )
+    return enrich(stripped, settings).where("_wanted").drop("_wanted")
+
+
 def with_derived(rows: DataFrame, large_from: Column, settings: Settings = Settings()) -> DataFrame:
     """All steps that work row by row, for rows that have their ``previous_amount``."""
     enriched = (

@@ -46,15 +46,15 @@ class SequencedTable:
 
     def read(self) -> DataFrame:
         """The kept rows as one full load of all deliveries would give them."""
-        return self._kept.read().drop("is_repeat")
+        return self._kept.read(final=F.col("is_repeat")).drop("is_repeat")
 
 
 def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
-    if can_broadcast(new.sparkSession, new.count()):
+    customers = new.select("customer_id")
+    if can_broadcast(customers, customers.count()):
         # A small delivery picks out its customers' histories, and no others are shuffled.
-        customers = F.broadcast(new.select("customer_id"))
-        stored = join_null_safe(stored, customers, ["customer_id"], "semi")
+        stored = join_null_safe(stored, F.broadcast(customers), ["customer_id"], "semi")
     marked = stored.withColumn("is_new", F.lit(False))
     both = marked.unionByName(new.withColumn("is_new", F.lit(True)))
     histories = Timeline.of(both, ["customer_id"], [*HISTORY_ORDER, "is_new", AMOUNT]).previous(

@@ -35,21 +35,26 @@ class Ledger:
         deletion is stored like any other entry, so that an older amendment cannot undo it.
         A ``version`` that is given and exists already is left as it is.
         """
-        if version is None:
-            version = self._table.last_version + 1
-        stored = self._table.read().select("transaction_id", _precedence().alias("_stored"))
-        offered = best_per_key(entries, "transaction_id", _precedence())
-        is_new = F.col("_stored").isNull()
-        winners = offered.join(stored, "transaction_id", "left").where(
-            is_new | (_precedence() > F.col("_stored"))
-        )
-        self._table.commit(version, winners, F.when(is_new, INSERT).otherwise(UPSERT))
-        return version
+        action = F.when(present("_rival"), UPSERT).otherwise(INSERT)
+        return self._commit(_winners(entries, self._table.read()), action, version)
+
+    def amend(self, amendments: DataFrame, version: int | None = None) -> int:
+        """Merge a delivery of amendments, at a cost that does not grow with the plain records.
+
+        Only an earlier amendment can hold its own against one, so no other stored row is read.
+        """
+        amended = self._table.read().where(present("amendment_id"))
+        return self._commit(_winners(amendment_entries(amendments), amended), UPSERT, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The transactions of a version, with the ``amendment_id`` that last changed each."""
         return self._table.read(version).where(~F.col("is_deleted")).drop("is_deleted")
 
+    def _commit(self, winners: DataFrame, action: Column | str, version: int | None) -> int:
+        number = self._table.last_version + 1 if version is None else version
+        self._table.commit(number, winners, action)
+        return number
+
 
 def record_entries(records: DataFrame) -> DataFrame:
     """Received records as ledger entries. Those without an id cannot be entered."""
@@ -138,25 +143,68 @@ def alert_changes(
     return sides.where(F.col("n_sides") == 1).select("transaction_id", change.alias("alert_change"))
 
 
+def label_corrections(
+    records: DataFrame, amendments: DataFrame, policy: RiskPolicy = POLICY
+) -> DataFrame:
+    """The transactions whose fraud the amendments CONFIRMED or CLEARED, and how long that took.
+
+    ``was_alert`` judges the ledger before amending. For confirmed fraud it tells whether the rules
+    had caught it without the help of the label.
+    """
+    entries = all_entries(records, amendments).withColumn("trips_rule", risk.trips_row_rule(policy))
+    order = [*HISTORY_ORDER, AMOUNT]
+
+    def unamended(some: DataFrame) -> DataFrame:
+        both = _side_by_side(some, ["customer_id", *order, "trips_rule", "is_fraud"])
+        is_relabelled = F.col("before.is_fraud") != F.col("after.is_fraud")
+        outcome = F.when(is_relabelled, F.struct("after.is_fraud", "after.received_at"))
+        known = both.where(present("before"))
+        return known.select("transaction_id", "before.*", outcome.alias("outcome"))
+
+    histories = Timeline.of(entries, ["customer_id"], order, unamended, unit="transaction_id")
+    old, new = F.col("is_fraud"), F.col("outcome.is_fraud")
+    confirmed, cleared = (old == 0) & (new == 1), (old == 1) & (new == 0)
+    correction = F.when(confirmed, "CONFIRMED").when(cleared, "CLEARED")
+    judged = histories.previous(previous_amount=AMOUNT).rows
+    return judged.where(correction.isNotNull()).select(
+        "transaction_id",
+        "customer_id",
+        AMOUNT,
+        correction.alias("correction"),
+        F.date_diff("outcome.received_at", "received_at").alias("days_to_correct"),
+        (F.col("trips_rule") | risk.is_spike(policy)).alias("was_alert"),
+    )
+
+
 def _precedence() -> Column:
     """Null sorts lowest, so every amendment beats every plain record."""
     return F.struct("amendment_id", "received_at")
 
 
-def _before_and_after(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of the ledger before and after amending, marked by ``is_after``; one shuffle."""
+def _winners(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's best entry, unless its stored ``_rival`` has at least the same precedence."""
+    rivals = stored.select("transaction_id", _precedence().alias("_rival"))
+    offered = best_per_key(entries, "transaction_id", _precedence())
+    wins = F.isnull("_rival") | (_precedence() > F.col("_rival"))
+    return offered.join(rivals, "transaction_id", "left").where(wins)
+
+
+def _side_by_side(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each id's columns ``before`` and ``after`` amending; null where a ledger lacks the id."""
     content = F.struct(*(name for name in columns if name != "transaction_id"))
     received_as_record = F.when(F.col("amendment_id").isNull(), F.col("received_at"))
-    sides = F.create_map(
-        F.lit(False),
-        F.max_by(content, received_as_record),
-        F.lit(True),
-        F.max_by(F.when(~F.col("is_deleted"), content), _precedence()),
+    return entries.groupBy("transaction_id").agg(
+        F.max_by(content, received_as_record).alias("before"),
+        F.max_by(F.when(~F.col("is_deleted"), content), _precedence()).alias("after"),
     )
+
+
+def _before_and_after(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of both ledgers in one table, marked by ``is_after``."""
+    sides = F.create_map(F.lit(False), "before", F.lit(True), "after")
     return (
-        entries.groupBy("transaction_id")
-        .agg(sides.alias("sides"))
-        .select("transaction_id", F.explode("sides").alias("is_after", "content"))
+        _side_by_side(entries, columns)
+        .select("transaction_id", F.explode(sides).alias("is_after", "content"))
         .where(present("content"))
         .select("transaction_id", "is_after", "content.*")
     )

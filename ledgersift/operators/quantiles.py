@@ -14,7 +14,7 @@ from ledgersift.functions import money
 from ledgersift.schema import AMOUNT
 
 # The rank error of an estimate is at most the inverse of this.
-SKETCH_ACCURACY = 1000
+SKETCH_ACCURACY = 400
 
 # The first histogram of the exact search has this many bins per doubling of the amount, so under
 # 62,000 for all 18-digit amounts. Each later one splits a bin into ``_SPLIT`` parts.

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.sources.folders import stage
-
-# A stratum is drawn from in 2**16 lots, so only about 1/65,536 of it is ever ranked in one task.
-_LOT_BITS = 16
+from ledgersift.sources.folders import stage_counted
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -25,10 +22,13 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
 
     Each row draws a ticket, the seeded hash of its values, and the lowest tickets win, so the
     sample does not depend on row order. Tickets are counted in lots by their leading bits, and
-    only the lots that hold winners are ranked, each on its own. ``stratum`` must not be null.
+    only the lots that hold winners are ranked, each on its own. Both the number of lots and their
+    size are about the square root of the number of rows. ``stratum`` must not be null.
     """
     tickets = rows.distinct().withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns))
-    tickets = stage(tickets, "tickets").withColumn("_lot", F.shiftright("_ticket", 64 - _LOT_BITS))
+    tickets, n_tickets = stage_counted(tickets, "tickets")
+    lot_bits = n_tickets.bit_length() // 2 + 1
+    tickets = tickets.withColumn("_lot", F.shiftright("_ticket", 64 - lot_bits))
     whole = Window.partitionBy(stratum)
     size = F.sum("count").over(whole)
     drawn_before = F.sum("count").over(whole.orderBy("_lot")) - F.col("count")

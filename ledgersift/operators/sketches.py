@@ -1,4 +1,8 @@
-"""Estimates from sketches of bounded size, where an exact answer would shuffle the whole table."""
+"""Estimates from sketches of bounded size, where an exact answer would shuffle the whole table.
+
+Each input split makes its own sketches, and a big table has too many for one task to merge. So they
+are first merged in lanes, unless the days of the calendar already spread them.
+"""
 
 import math
 
@@ -21,6 +25,8 @@ _KLL_SIZE = 2000
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _COUNTER_ERROR = 3.5
 
+_LANES = 256
+
 
 def large_amount_threshold(rows: DataFrame, quantile: float = LARGE_QUANTILE) -> DataFrame:
     """The estimated quantile of the amounts, and exactly how many amounts reach it.
@@ -42,16 +48,24 @@ def segment_quantiles(rows: DataFrame, percentiles: tuple[int, ...] = (50, 95, 9
 
     The sketch keeps whole cents, so every estimate is an amount that occurs, however wide.
     """
-    sketch = F.kll_sketch_agg_bigint(money.in_cents(), _KLL_SIZE)
+    lanes = (
+        _in_lanes(rows.where(present(AMOUNT)), "state", "channel", money.in_cents().alias("cents"))
+        .groupBy("state", "channel", "lane")
+        .agg(
+            F.count("*").alias("n"),
+            F.max("cents").alias("most"),
+            F.kll_sketch_agg_bigint("cents", _KLL_SIZE).alias("sketch"),
+        )
+    )
+    sketch = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
 
     def amount_at(percentile: int) -> Column:
         cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(percentile / 100))
         return money.from_cents(cents).alias(f"p{percentile}")
 
-    segments = rows.where(present(AMOUNT)).groupBy("state", "channel")
-    return segments.agg(
-        F.count("*").alias("n_amounts"),
-        F.max(AMOUNT).alias("max_amount"),
+    return lanes.groupBy("state", "channel").agg(
+        F.sum("n").alias("n_amounts"),
+        money.from_cents(F.max("most")).alias("max_amount"),
         *map(amount_at, percentiles),
     )
 
@@ -93,10 +107,15 @@ def heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     cut-off at three quarters of it is safe on both sides.
     """
     counters, most = math.ceil(4 * _COUNTER_ERROR / share), math.ceil(2 / share)
-    frequent = F.call_function("approx_top_k", F.col("customer_id"), F.lit(most), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
-        rows.where(present("customer_id"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        _in_lanes(rows.where(present("customer_id")), "customer_id")
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # A constant key gives no row for an empty table, which has no sketch to estimate from.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("n").alias("total_rows"))
         .select(F.inline("frequent").alias("customer_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )
@@ -104,27 +123,27 @@ def heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Every column's exact number of nulls and estimated number of distinct values; one scan."""
-
-    def profile(name: str) -> Column:
-        value = named(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("null_count"),
-            sketch.alias("sketch"),
-        )
-
-    # Merging in two steps keeps the sketches of all input splits from meeting in one task.
-    merged_early = rows.withColumn("_lane", F.spark_partition_id() % 256).groupBy("_lane")
-    lanes = merged_early.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
-    n_rows, null_count = F.sum("n_rows"), F.sum("null_count")
+    hashes, profiles = [], []
+    for place, name in enumerate(rows.columns):
+        value, hashed = named(name), f"hash_{place}"
+        hashes.append(F.when(F.isnotnull(value), F.xxhash64(value)).alias(hashed))
+        sketch = F.hll_sketch_agg(hashed, _LOG_REGISTERS)
+        profiles.append(F.struct(F.lit(name), F.count("*"), F.count(hashed), sketch))
+    laned = _in_lanes(rows, *hashes)
+    all_columns = F.array(*profiles).alias("profiles")
     # The profile of no rows makes every column appear even for an empty table.
-    blank = rows.limit(0).agg(F.array(*map(profile, rows.columns)))
-    columns = lanes.select("profiles").union(blank).select(F.inline("profiles"))
+    blank = laned.limit(0).agg(all_columns)
+    lanes = laned.groupBy("lane").agg(all_columns).drop("lane").union(blank)
+    columns = lanes.select(F.inline("profiles")).toDF("column_name", "n", "n_values", "sketch")
+    n_rows, null_count = F.sum("n"), F.sum("n") - F.sum("n_values")
     return columns.groupBy("column_name").agg(
         n_rows.alias("n_rows"),
         null_count.alias("null_count"),
         quality.percent(null_count, F.greatest(n_rows, F.lit(1))).alias("null_percent"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
+
+
+def _in_lanes(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns, and a ``lane`` that all rows of an input split share."""
+    return rows.select(*columns, (F.spark_partition_id() % _LANES).alias("lane"))

@@ -4,47 +4,53 @@ A small sample shows which keys are hot. It decides only how the work is spread:
 processed, and results are the same whichever keys the sample names.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, types
 from pyspark.sql import functions as F
 
-from ledgersift.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, shuffle_width
+from ledgersift.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS, shuffle_width
 from ledgersift.sources.folders import stage_counted
 
-# A slice is the most rows of one key that a task should take: half an average shuffle partition.
-# No table has more slices than this, which bounds all that is collected or broadcast about them.
-MAX_SLICES = 100_000
-SAMPLES_PER_SLICE = 32
+# A key is hot if it would fill half an average shuffle partition, and holds at least one in
+# ``MAX_HOT_KEYS`` rows. That bounds all that is collected or broadcast about hot keys.
+MAX_HOT_KEYS = 50_000
+SAMPLES_PER_HOT_KEY = 32
 
+# What a row of a broadcast table takes beyond its values, and the most that one value takes.
+_ROW_BYTES, _VALUE_BYTES = 48, 24
+_FIXED_WIDTH = (types.NumericType, types.BooleanType, types.DateType, types.TimestampNTZType)
 
-def slice_sample(rows: DataFrame, unit: str | None = None) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows of each slice, or None if all rows fit into one slice.
 
-    Rows that agree in the column ``unit`` are drawn together or not at all.
+def key_sample(rows: DataFrame, unit: str | None = None) -> DataFrame | None:
+    """A sample with about ``SAMPLES_PER_HOT_KEY`` rows of a key that is only just hot.
+
+    Rows that agree in the column ``unit`` are drawn together or not at all. The result is None
+    for a table that is too small to have a hot key.
     """
     spark, n_rows = rows.sparkSession, rows.count()
-    n_slices = min(2 * shuffle_width(spark), MAX_SLICES)
-    slice_rows = max(n_rows / n_slices, MIN_SLICE_ROWS.of(spark))
-    if n_rows <= slice_rows:
+    most_hot_keys = min(2 * shuffle_width(spark), MAX_HOT_KEYS)
+    hot_from = max(n_rows / most_hot_keys, MIN_HOT_KEY_ROWS.of(spark))
+    if n_rows <= hot_from:
         return None
-    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_from)
     if unit is None:
         return rows.sample(fraction=fraction, seed=1)
     return rows.where(F.abs(F.xxhash64(unit) / 2.0**63) < fraction)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that fill a slice or more; None if there are none.
+    """The hot keys of a table; None if there are none.
 
     They are fetched once, so that every use of the result sees the very same keys.
     """
-    sample = slice_sample(rows.select(*key))
+    sample = key_sample(rows.select(*key))
     if sample is None:
         return None
-    hot = sample.groupBy(*key).count().where(F.col("count") >= SAMPLES_PER_SLICE).select(*key)
+    hot = sample.groupBy(*key).count().where(F.col("count") >= SAMPLES_PER_HOT_KEY).select(*key)
     found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
@@ -58,9 +64,16 @@ def split(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def can_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a table of this many short, fixed-width rows may be sent to every executor."""
-    return n_rows <= MAX_BROADCAST_ROWS.of(spark)
+def can_broadcast(table: DataFrame, n_rows: int) -> bool:
+    """Whether a table of this many rows is sure to be small; never, if it has text or lists."""
+    size = n_rows * (_ROW_BYTES + _most_bytes(table.schema))
+    return size <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+
+
+def _most_bytes(data_type: types.DataType) -> float:
+    if isinstance(data_type, types.StructType):
+        return sum(_most_bytes(field.dataType) for field in data_type)
+    return _VALUE_BYTES if isinstance(data_type, _FIXED_WIDTH) else math.inf
 
 
 def join_null_safe(
@@ -87,7 +100,7 @@ class LookupJoin:
 
     def join(self, lookup: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
         """Join the rows to one lookup of ``size`` rows; ``how`` is inner, left, semi or anti."""
-        if size is not None and can_broadcast(lookup.sparkSession, size):
+        if size is not None and can_broadcast(lookup, size):
             return join_null_safe(self._rows, F.broadcast(lookup), self._key, how)
         if self._hot is None:
             return join_null_safe(self._rows, lookup, self._key, how)
@@ -104,7 +117,7 @@ class LookupJoin:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Compute a lookup of fixed-width rows once, measure it, and do a ``LookupJoin`` with it."""
+    """Compute a lookup once, count its rows, and do a ``LookupJoin`` with it."""
     staged, size = stage_counted(lookup, "lookup")
     return LookupJoin(rows, key).join(staged, how, size)
 
@@ -112,7 +125,7 @@ def join_lookup(
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, with big counts shared among tasks."""
     spark, count, done = rows.sparkSession, F.col(times), F.col("_done")
-    chunk = F.lit(MIN_SLICE_ROWS.of(spark))
+    chunk = F.lit(MIN_HOT_KEY_ROWS.of(spark))
     starts = F.explode(F.sequence(F.lit(0), count - 1, chunk))
     chunks = rows.where(count > 0).withColumn("_done", starts)
     # A fixed width keeps adaptive execution from merging the few chunk rows into one task.

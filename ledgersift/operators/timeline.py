@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.functions.columns import computed_once
+from ledgersift.functions.columns import computed_once, present
 from ledgersift.operators import skew
 
 # The number of a row's slice, which is 0 for all keys that are not hot.
@@ -29,6 +29,10 @@ _SLICE = "_slice"
 # Whether a row is in a crowd: a tie too big for one task, such as a record replayed without end.
 _CROWD = "_crowd"
 
+# Slices are far smaller than a shuffle partition, since hashing may send several to the same one.
+_SAMPLES_PER_SLICE = skew.SAMPLES_PER_HOT_KEY // 4
+_SAMPLES_PER_CROWD = skew.SAMPLES_PER_HOT_KEY // 2
+
 
 class Running(NamedTuple):
     """A running aggregate, and how to combine its results over two stretches of rows."""
@@ -90,7 +94,7 @@ class Timeline:
         cheap, so ``prepare`` must treat each row on its own, or else each group of rows that
         agree in the column ``unit``. The rows must be the same whenever they are computed.
         """
-        sample = skew.slice_sample(rows, unit)
+        sample = skew.key_sample(rows, unit)
         cuts = None if sample is None else _find_cuts(prepare(sample), key, order)
         frame = prepare(rows) if cuts is None else _assign_slices(prepare(rows), key, order, cuts)
         return cls(frame, key, order, cuts)
@@ -182,14 +186,19 @@ class Timeline:
 def _find_cuts(sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """One cut per slice of a hot key, fetched once so that every use sees the same ones."""
     cut, window = F.col("_cut"), Window.partitionBy(*key).orderBy("_cut")
-    half_a_slice_back = F.lag(cut, skew.SAMPLES_PER_SLICE // 2).over(window)
-    ranked = sample.select(*key, F.struct(*order).alias("_cut")).withColumns(
-        {_CROWD: half_a_slice_back.eqNullSafe(cut), "_rank": F.row_number().over(window)}
-    )
-    ends = ranked.where(F.col("_rank") % skew.SAMPLES_PER_SLICE == 0)
-    per_key = ends.groupBy(*key).agg(
-        F.sort_array(F.collect_set(cut)).alias("_cuts"),
-        F.collect_set(F.when(F.col(_CROWD), cut)).alias("_crowds"),
+    in_crowd = F.lag(cut, _SAMPLES_PER_CROWD).over(window).eqNullSafe(cut)
+    per_key = (
+        sample.select(*key, F.struct(*order).alias("_cut"))
+        .withColumns({_CROWD: in_crowd, "_rank": F.row_number().over(window)})
+        .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
+        .groupBy(*key)
+        .agg(
+            F.max("_rank").alias("_n_samples"),
+            F.sort_array(F.collect_set(cut)).alias("_cuts"),
+            F.collect_set(F.when(F.col(_CROWD), cut)).alias("_crowds"),
+        )
+        .where(F.col("_n_samples") >= skew.SAMPLES_PER_HOT_KEY)
+        .drop("_n_samples")
     )
     found = per_key.toArrow()
     if not found.num_rows:
@@ -207,9 +216,10 @@ def _assign_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its key."""
-    position, passed = F.struct(*order), F.col("_passed")
-    found = skew.join_null_safe(rows, F.broadcast(cuts.per_key), key, "left")
-    found = found.withColumn("_passed", F.lit(0))
+    position, passed = F.col("_position"), F.col("_passed")
+    found = skew.join_null_safe(rows, F.broadcast(cuts.per_key), key, "left").withColumns(
+        {"_position": F.when(present("_first_slice"), F.struct(*order)), "_passed": F.lit(0)}
+    )
     for power in reversed(range(cuts.most_per_key.bit_length())):
         further = passed + 2**power
         is_past = F.get("_cuts", further - 1) < position
@@ -217,4 +227,4 @@ def _assign_slices(
     number = F.coalesce(F.col("_first_slice") + passed, F.lit(0))
     in_crowd = F.coalesce(F.array_contains("_crowds", position), F.lit(False))
     placed = found.withColumn(_CROWD, in_crowd).withColumn(_SLICE, computed_once(number))
-    return placed.drop("_cuts", "_crowds", "_first_slice", "_passed")
+    return placed.drop("_cuts", "_crowds", "_first_slice", "_position", "_passed")

@@ -118,6 +118,24 @@ GROUP BY 1, 2, 5, 6 HAVING idle_days >= 90
 """
 
 
+def new_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what settled customers did on their first day with a new device, a sign of takeover."""
+    return behaviour.new_devices(transactions(spark, data_dir))
+
+
+NEW_DEVICE_ACTIVITY_SQL = f"""
+SELECT customer_id, device_id, first_date, count(*) AS n_rows,
+    {sql.total_where("true")} AS total_amount, count(*) FILTER (is_fraud = 1) AS fraud_rows,
+    known_since
+FROM (
+    SELECT *, min(transaction_date) OVER (PARTITION BY customer_id, device_id) AS first_date,
+        min(transaction_date) OVER (PARTITION BY customer_id) AS known_since
+    FROM bank_txns WHERE customer_id IS NOT NULL AND device_id IS NOT NULL
+)
+WHERE transaction_date = first_date AND first_date - known_since >= 30 GROUP BY ALL
+"""
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find debits charged twice under different ids, which the duplicate-id check cannot see."""
     return behaviour.double_charges(transactions(spark, data_dir))

@@ -61,9 +61,9 @@ def amendment_upsert(
     """Store the ledger, then merge the amendments into it in deliveries split at ``cutoffs``."""
     books = ledger.Ledger(spark, output_folder(spark, output_dir, "ledger"))
     books.merge(ledger.record_entries(transactions(spark, data_dir)))
-    changes = ledger.amendment_entries(amendments(spark, data_dir))
+    changes = amendments(spark, data_dir)
     for start, end in pairwise([None, *cutoffs, None]):
-        books.merge(changes.where(received_between(start, end)))
+        books.amend(changes.where(received_between(start, end)))
     return books.read()
 
 
@@ -137,6 +137,21 @@ SELECT transaction_id, 'WITHDRAWN' FROM (FROM old_alerts EXCEPT FROM new_alerts)
 """
 
 
+def fraud_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fraud confirmed or cleared later, with the delay and whether it was an alert."""
+    return ledger.label_corrections(transactions(spark, data_dir), amendments(spark, data_dir))
+
+
+FRAUD_LABEL_CORRECTIONS_SQL = f"""
+SELECT transaction_id, was.customer_id, was.transaction_amount,
+    if(was.is_fraud = 0, 'CONFIRMED', 'CLEARED') AS correction,
+    (amended.received_at::DATE - was.received_at::DATE)::INT AS days_to_correct,
+    is_alert AS was_alert
+FROM {sql.scored(sql.LATEST)} AS was JOIN {_amended_sql()} AS amended USING (transaction_id)
+WHERE was.is_fraud IN (0, 1) AND amended.is_fraud = 1 - was.is_fraud
+"""
+
+
 def incremental_clean_load(
     spark: SparkSession,
     data_dir: str,

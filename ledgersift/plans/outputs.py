@@ -20,7 +20,7 @@ from ledgersift.plans.features import enriched_transactions
 from ledgersift.plans.quality import QUALITY_REPORT_SQL
 from ledgersift.plans.summaries import CUSTOMER_PROFILES_SQL, MONTHLY_SUMMARY_SQL
 from ledgersift.schema import AMOUNT
-from ledgersift.sources import csv_feed, sinks
+from ledgersift.sources import csv_feed
 from ledgersift.sources.folders import output_folder, scratch_folder
 from ledgersift.sources.tables import csv_lines, transactions
 
@@ -146,8 +146,7 @@ def state_folder_backfill(
     raw, path = transactions(spark, data_dir), output_folder(spark, output_dir, batch.CLEAN)
     first_load = raw.where(received_between(None, loaded_until))
     batch.write_clean(enrichment.enrich(first_load, SETTINGS), path)
-    clean = enrichment.successful(enrichment.enrich(raw, SETTINGS))
-    stored = sinks.replace_partitions(clean, path, "state", states)
+    stored = batch.backfill_clean(raw, path, states, SETTINGS)
     return stored.groupBy("state").agg(
         F.count("*").alias("n_rows"),
         money.total().alias("total_amount"),

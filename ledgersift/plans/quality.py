@@ -204,6 +204,24 @@ WINDOW alike AS (PARTITION BY column_name, folded_value ORDER BY n_rows DESC, ra
 """
 
 
+def column_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a source stopped filling a column, which overall null counts hide."""
+    return audits.column_outages(transactions(spark, data_dir))
+
+
+COLUMN_OUTAGES_SQL = """
+SELECT *, n_rows * (sum(n_values) OVER all_days / sum(n_rows) OVER all_days) AS expected_values
+FROM (
+    UNPIVOT (
+        SELECT received_at::DATE AS received_date, count(*) AS n_rows, count(COLUMNS(*))
+        FROM bank_txns GROUP BY 1
+    ) ON COLUMNS(* EXCLUDE (received_date, n_rows)) INTO NAME column_name VALUE n_values
+)
+WINDOW all_days AS (PARTITION BY column_name)
+QUALIFY expected_values >= 20 AND 2 * n_values < expected_values
+"""
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure delay and disorder per channel, which decide how far back a reload must reach."""
     return audits.late_arrivals(transactions(spark, data_dir))

@@ -27,10 +27,10 @@ class Limit(NamedTuple):
 
 
 # A key with fewer rows than this is never split among tasks: it would cost more than it saves.
-MIN_SLICE_ROWS = Limit("spark.ledgersift.minSliceRows", 50_000)
+MIN_HOT_KEY_ROWS = Limit("spark.ledgersift.minHotKeyRows", 40_000)
 
-# The most rows, of about a hundred bytes each, that a counted table may have to be broadcast.
-MAX_BROADCAST_ROWS = Limit("spark.ledgersift.maxBroadcastRows", 200_000)
+# The most memory that a counted table may take to be broadcast.
+MAX_BROADCAST_BYTES = Limit("spark.ledgersift.maxBroadcastBytes", 32 * 2**20)
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:

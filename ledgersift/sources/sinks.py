@@ -8,7 +8,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named
 from ledgersift.session import shuffle_width
@@ -51,13 +50,12 @@ def write_partitioned(
     return _write_parquet(_arranged(rows, column, order), path, [column], "static")
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> DataFrame:
-    """Replace the folders of some values with their part of ``rows``, and touch no other file.
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace the folders of the values that ``column`` has in the rows, and no other file.
 
     A value that has no rows keeps its folder, so that an empty extract cannot wipe out data.
     """
-    chosen = rows.where(F.col(column).isin(*values))
-    return _write_parquet(_arranged(chosen, column, ()), path, [column], "dynamic")
+    return _write_parquet(_arranged(rows, column, ()), path, [column], "dynamic")
 
 
 def write_small_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgersift.functions.status import is_confirmed_fraud, is_success
 from ledgersift.operators import enrichment, summaries
 from ledgersift.schema import AMOUNT, MONEY, MONEY_TOTAL
 from ledgersift.sources.versioned import DELETE, UPSERT, VersionedTable
-from ledgersift.streaming.job import LARGE_STATE, StreamJob, commit_stateful
+from ledgersift.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob, commit_stateful
 
 
 class MonthlySummary(StreamJob):
@@ -24,6 +24,7 @@ class MonthlySummary(StreamJob):
         AMOUNT,
         "is_fraud",
     )
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -91,7 +92,7 @@ class FraudAlarms(StreamJob):
 
     columns = ("received_at", "channel", AMOUNT, "is_fraud")
     # Forgetting old periods emits nothing, so it can wait for the next batch that has data.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {**SMALL_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(
         self,

@@ -8,7 +8,6 @@ from ledgersift.functions.status import is_confirmed_fraud
 from ledgersift.operators.episodes import group_episodes
 from ledgersift.operators.records import timed
 from ledgersift.schema import AMOUNT, MONEY_TOTAL
-from ledgersift.sources.folders import stage
 from ledgersift.sources.versioned import DELETE, INSERT, VersionedTable
 from ledgersift.streaming.job import StreamJob
 
@@ -36,10 +35,10 @@ class ActivityBursts(StreamJob):
         return timed(records).select("customer_id", "event_second", AMOUNT, "is_fraud")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = stage(self._slots(batch), "slots")
-        stored = self._runs.read(number - 1).join(new, "customer_id", "semi")
-        spans = new.unionByName(stored.withColumn("stored_as", F.col("first_second")), True)
+        new = self._slots(batch)
+        stored = self._near(self._runs.read(number - 1), new)
         start, end = F.col("first_second"), F.col("last_second")
+        spans = new.unionByName(stored.withColumn("stored_as", start), allowMissingColumns=True)
         runs = group_episodes(spans, "customer_id", start, end, self._max_gap).agg(
             F.min(start).alias("start"),
             F.max(end).alias("last_second"),
@@ -48,6 +47,7 @@ class ActivityBursts(StreamJob):
             # Stored runs lie more than a gap apart, so the calendar bounds this list.
             F.collect_list("stored_as").alias("absorbed"),
         )
+        # A changed run is inserted under its own start, and deletes the runs it has absorbed.
         starts = F.posexplode(F.array_prepend("absorbed", F.col("start")))
         changes = runs.where("has_changed").select("*", starts.alias("place", "first_second"))
         self._runs.commit(number, changes, F.when(F.col("place") == 0, INSERT).otherwise(DELETE))
@@ -63,6 +63,15 @@ class ActivityBursts(StreamJob):
             "total_amount",
         )
 
+    def _near(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The stored runs that lie within reach of their customer's new rows."""
+        reach = new.groupBy(F.col("customer_id").alias("owner")).agg(
+            (F.min("first_second") - self._max_gap).alias("since"),
+            (F.max("last_second") + self._max_gap).alias("until"),
+        )
+        is_near = F.expr("customer_id = owner AND last_second >= since AND first_second <= until")
+        return stored.join(reach, is_near, "semi")
+
     def _slots(self, batch: DataFrame) -> DataFrame:
         """One span per customer and slot of ``max_gap`` seconds, which no pause can split."""
         slot = F.floor(F.col("event_second") / self._max_gap).alias("slot")

@@ -18,6 +18,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# State with a row per period and channel stays tiny, and each partition costs files in each batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class StreamJob(ABC):
     """A stream that keeps a table under ``path`` current.

@@ -11,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgersift.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from ledgersift.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from ledgersift.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 1, 10, 12)
 
 # Limits so low that small tables take the paths meant for hot keys and big lookups.
-AS_IF_HUGE = {MIN_SLICE_ROWS.name: "40", MAX_BROADCAST_ROWS.name: "0"}
+AS_IF_HUGE = {MIN_HOT_KEY_ROWS.name: "40", MAX_BROADCAST_BYTES.name: "0"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift import RiskPolicy, RowRule, Settings, config
-from ledgersift.operators import alerts, enrichment, quality, summaries
+from ledgersift.operators import alerts, audits, enrichment, quality, summaries
 from ledgersift.plans import features
 from ledgersift.plans.books import SETTINGS
 from ledgersift.schema import TRANSACTION_COLUMNS
@@ -142,6 +142,15 @@ def test_only_rules_marked_as_issues_fail_the_report(table_of):
     assert verdict_of(rows, [strict, RowRule("free", "transaction_amount = 0")]) == ("FAIL", 2)
 
 
+def test_an_outage_needs_a_big_enough_day_and_a_usually_filled_column(table_of):
+    def day_of(offset, n_rows, **changes):
+        return [txn(k, at=after(days=offset), narration=None, **changes) for k in range(n_rows)]
+
+    rows = day_of(0, 200) + day_of(1, 30, credit_score=None) + day_of(2, 5, credit_score=None)
+    outages = values(audits.column_outages(table_of(rows)), "received_date", "column_name")
+    assert outages == [(after(days=1).date(), "credit_score")]
+
+
 def test_null_ids_count_as_one_id(table_of):
     rows = table_of([txn(None), txn(None), txn(None), txn(1)])
     assert values(quality.surplus_ids(rows)) == [(2, True)]

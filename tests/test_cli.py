@@ -45,3 +45,10 @@ def test_stream_catches_up_with_a_landing_folder(tmp_path, capsys):
     pq.write_table(arrow_table("bank_txns", [txn(1, "123.45")]), tmp_path / "in" / "0.parquet")
     main(["stream", "monthly_summary", str(tmp_path / "out"), str(tmp_path / "in")])
     assert "123.45" in capsys.readouterr().out
+
+
+def test_ingest_loads_the_landed_files(tmp_path):
+    (tmp_path / "in").mkdir()
+    write_csv(tmp_path / "in" / "feed.csv", [txn(7)])
+    main(["ingest", str(tmp_path / "out"), str(tmp_path / "in")])
+    assert values(pq.read_table(tmp_path / "out" / "table"), "transaction_id") == [7]

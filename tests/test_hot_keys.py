@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import behaviour, skew
 from ledgersift.operators.timeline import Timeline, running_max, running_sum
-from ledgersift.session import configured
+from ledgersift.session import MAX_BROADCAST_BYTES, configured
 from tests.support import after, plan_of, txn, values
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -116,6 +116,14 @@ def test_lookup_join_equals_the_plain_join(spark, how):
     assert values(skew.join_lookup(rows, lookup, ["key"], how)) == values(plain)
 
 
+def test_only_tables_of_a_proven_size_may_be_broadcast(spark):
+    numbers = spark.range(1)
+    with configured(spark, {MAX_BROADCAST_BYTES.name: "1000"}):
+        assert skew.can_broadcast(numbers, n_rows=10)
+        assert not skew.can_broadcast(numbers, n_rows=100)
+        assert not skew.can_broadcast(numbers.selectExpr("struct(string(id))"), n_rows=1)
+
+
 def test_velocity_of_a_hot_customer_is_whole_across_weeks(table_of):
     rows = table_of([txn(k, 1, after(hours=k)) for k in range(400)])
     figures = values(behaviour.velocity(rows), "transaction_id", "count_1h", "amount_24h")

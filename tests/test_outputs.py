@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import batch
-from ledgersift.operators import summaries
+from ledgersift.operators import enrichment, summaries
 from ledgersift.plans import alerts, features, ledger, outputs, quality
 from ledgersift.plans import summaries as summary_jobs
 from ledgersift.plans.books import SETTINGS
@@ -110,17 +110,18 @@ def test_a_load_replaces_all_earlier_content(spark, folder_of, tmp_path):
 
 
 def test_a_backfill_leaves_other_states_files_alone(table_of, tmp_path):
-    rows = table_of([txn(k, state=state) for k, state in enumerate(["A", "a", "B"] * 2)])
-    sinks.write_partitioned(rows.where("transaction_id < 3"), str(tmp_path), "state")
+    rows = table_of([txn(k, k, state=state) for k, state in enumerate(["A", "a", "B"] * 2)])
+    batch.write_clean(enrichment.enrich(rows.where("transaction_id < 3")), str(tmp_path))
 
     def other_files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.glob("state=[aB]/*")}
 
     before = other_files()
     for _ in range(2):
-        stored = sinks.replace_partitions(rows, str(tmp_path), "state", ["A"])
+        stored = batch.backfill_clean(rows, str(tmp_path), ["A"], SETTINGS)
         assert values(stored, "transaction_id") == [0, 1, 2, 3]
     assert other_files() == before
+    assert_same(stored.where("state = 'A'"), enrichment.enrich(rows, SETTINGS).where("state = 'A'"))
 
 
 def test_a_big_export_is_split_into_files_that_keep_the_order(spark, sample_dir, tmp_path):

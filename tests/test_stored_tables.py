@@ -23,11 +23,7 @@ def books(spark, table_of, tmp_path):
 
 @pytest.fixture
 def delivery(spark, folder_of):
-    def make(*changes):
-        folder = folder_of([], txn_amendments=changes)
-        return ledger.amendment_entries(tables.amendments(spark, folder))
-
-    return make
+    return lambda *changes: tables.amendments(spark, folder_of([], txn_amendments=changes))
 
 
 def amounts(rows):
@@ -35,26 +31,32 @@ def amounts(rows):
 
 
 def test_an_older_amendment_never_undoes_a_newer_one(books, delivery):
-    books.merge(delivery(amendment(9, "DELETE", txn(1)), amendment(8, "UPSERT", txn(2, 22))))
-    books.merge(delivery(amendment(3, "UPSERT", txn(1, 11)), amendment(4, "DELETE", txn(2))))
+    books.amend(delivery(amendment(9, "DELETE", txn(1)), amendment(8, "UPSERT", txn(2, 22))))
+    books.amend(delivery(amendment(3, "UPSERT", txn(1, 11)), amendment(4, "DELETE", txn(2))))
     assert amounts(books.read()) == {2: 22}
     assert amounts(books.read(version=0)) == {1: 10, 2: 20}
 
 
 def test_merging_a_delivery_again_changes_nothing(books, delivery):
     changes = delivery(amendment(1, "UPSERT", txn(3, 30)), amendment(2, "DELETE", txn(99)))
-    books.merge(changes)
+    books.amend(changes)
     once = values(books.read())
-    books.merge(changes)
+    books.amend(changes)
     assert values(books.read()) == once and len(once) == 3
 
 
+def test_a_resent_record_replaces_its_first_version_but_not_an_amendment(books, delivery, table_of):
+    books.amend(delivery(amendment(1, "UPSERT", txn(1, 11))))
+    books.merge(ledger.record_entries(table_of([txn(k, 99, after(days=1)) for k in (1, 2)])))
+    assert values(books.read(), "transaction_id", "transaction_amount") == [(1, 11), (2, 99)]
+
+
 def test_a_merge_that_stops_leaves_the_ledger_readable(books, delivery):
     changes = delivery(amendment(1, "UPSERT", txn(1, 11)))
     with pytest.raises(PySparkException, match="power cut"):
-        books.merge(changes.withColumn("state", F.raise_error("power cut").cast("string")))
+        books.amend(changes.withColumn("state", F.raise_error("power cut").cast("string")))
     assert amounts(books.read()) == {1: 10, 2: 20}
-    books.merge(changes)
+    books.amend(changes)
     assert amounts(books.read()) == {1: 11, 2: 20}
 
 
