@@ -36,7 +36,7 @@ def _run_batch(options: Namespace) -> None:
     settings = Settings(
         usd_rate=options.usd_rate, exact_quantile=options.exact_quantile, as_of=options.as_of
     )
-    types = csv_feed.infer_types(spark, options.input) if options.infer_types else {}
+    types = {} if options.standard_types else None
     layout = csv_feed.CsvLayout(types=types, date_format=options.date_format)
     batch.run(spark, options.input, options.output, settings, layout).show(vertical=True)
 
@@ -98,7 +98,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that ages count up to")
     run.add_argument("--usd-rate", type=rate, default=USD_RATE, help="dollars per local unit")
     run.add_argument("--exact-quantile", action="store_true", help="find large amounts exactly")
-    run.add_argument("--infer-types", action="store_true", help="for text ids or extra columns")
+    run.add_argument("--standard-types", action="store_true", help="numeric ids, no inference")
     run.add_argument("--date-format", help="a Spark pattern, such as dd/MM/yyyy")
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(action=_list_jobs)

@@ -64,6 +64,11 @@ def year_and_month() -> list[Column]:
     return [F.year(day).alias("txn_year"), F.month(day).alias("txn_month")]
 
 
+def month_number(day: Column | str) -> Column:
+    """The month of a date as a number that rises by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def is_weekend(day_of_week: Column) -> Column:
     """Whether a day of the week, counted from Sunday as 1, is part of the weekend."""
     return day_of_week.isin(SUNDAY, SATURDAY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
+from ledgersift.functions import clock
 from ledgersift.functions.columns import present
 from ledgersift.functions.status import has_direction, is_success
 from ledgersift.operators.records import EVENT_ORDER, event_timeline
@@ -50,7 +51,7 @@ def average_daily_balance(
     next_closing = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
     spans = closings.withColumn("until", F.coalesce(F.date_sub(next_closing, 1), F.lit(last_day)))
 
-    first_month, last_month = (F.year(edge) * 12 + F.month(edge) for edge in ("since", "until"))
+    first_month, last_month = clock.month_number("since"), clock.month_number("until")
     month_start = F.add_months(F.trunc("since", "month"), F.col("months_on"))
     first_covered = F.greatest("since", "month_start")
     last_covered = F.least("until", F.last_day("month_start"))

@@ -52,12 +52,18 @@ class SequencedTable:
 def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
     customers = new.select("customer_id")
-    if can_broadcast(customers, customers.count()):
-        # A small delivery picks out its customers' histories, and no others are shuffled.
-        stored = join_null_safe(stored, F.broadcast(customers), ["customer_id"], "semi")
+    can_pick = bool(stored.inputFiles()) and can_broadcast(customers, customers.count())
+
+    def touched(rows: DataFrame) -> DataFrame:
+        """A small delivery picks out its customers' histories, and no others are shuffled."""
+        if not can_pick:
+            return rows
+        return join_null_safe(rows, F.broadcast(customers), ["customer_id"], "semi")
+
     marked = stored.withColumn("is_new", F.lit(False))
     both = marked.unionByName(new.withColumn("is_new", F.lit(True)))
-    histories = Timeline.of(both, ["customer_id"], [*HISTORY_ORDER, "is_new", AMOUNT]).previous(
+    order = [*HISTORY_ORDER, "is_new", AMOUNT]
+    histories = Timeline.of(both, ["customer_id"], order, touched).previous(
         previous_amount=AMOUNT,
         follows_new="is_new",
         previous_id="transaction_id",

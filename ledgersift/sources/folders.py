@@ -69,6 +69,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if it exists."""
     file_system, path = _locate(spark, location)

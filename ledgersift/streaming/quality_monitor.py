@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import ROW_RULES
-from ledgersift.functions.columns import holds
 from ledgersift.operators import quality
 from ledgersift.schema import REQUIRED_TYPES
 from ledgersift.sources.versioned import UPSERT, VersionedTable
@@ -38,13 +37,10 @@ class QualityMonitor(StreamJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date").alias("received_date")
-        null_bits = sum(F.isnull(name).cast("int") * 2**k for k, name in enumerate(REQUIRED_TYPES))
-        broken = [
-            holds(F.expr(rule.broken_when)).cast("int").alias(RULE_COLUMNS[rule.name])
-            for rule in ROW_RULES
-        ]
-        figures = [null_bits.alias("null_bits"), F.lit(1).alias("n_rows"), *broken]
-        checked = records.select(day, *figures)
+        null_bits = (f"if({name} IS NULL, {2**k}, 0)" for k, name in enumerate(REQUIRED_TYPES))
+        broken = (f"if({rule.broken_when}, 1, 0) {RULE_COLUMNS[rule.name]}" for rule in ROW_RULES)
+        figures = [f"{' + '.join(null_bits)} AS null_bits", "1 AS n_rows", *broken]
+        checked = records.select(day, *map(F.expr, figures))
         new_ids = first_sightings(records, [day, "transaction_id"])
         id_counts = new_ids.select("received_date", F.lit(1).alias("n_ids"))
         return checked.unionByName(id_counts, allowMissingColumns=True)

@@ -2,13 +2,16 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock
-from ledgersift.sources.folders import scratch_folder
+from ledgersift.session import configured, shuffle_width
+from ledgersift.sources.folders import child_names, scratch_folder
 from ledgersift.streaming.job import StreamJob
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def replay(job: StreamJob, *feeds: DataFrame, n_deliveries: int = 3) -> DataFrame:
     """Land the feeds as files in order of ``received_at``, and return the job's final result.
@@ -17,15 +20,26 @@ def replay(job: StreamJob, *feeds: DataFrame, n_deliveries: int = 3) -> DataFram
     is run on a schedule. Its folder must be new, since the landing folders are.
     """
     spark, needed = job.spark, {*job.columns, "received_at"}
+    if child_names(spark, job.path):
+        raise ValueError(f"{job.path} is in use: a replay would count its history twice.")
     feeds = [feed.select(*(name for name in feed.columns if name in needed)) for feed in feeds]
     landings = [scratch_folder(spark, "landing") for _ in feeds]
     streams = [spark.readStream.schema(f.schema).parquet(at) for f, at in zip(feeds, landings)]
 
     arrival = clock.seconds_of(F.col("received_at"))
-    shares = [k / n_deliveries for k in range(1, n_deliveries)]
-    cuts = feeds[0].select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        for feed, landing in zip(feeds, landings):
-            feed.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(landing)
-        job.catch_up(*streams)
+    ends = (F.percentile_approx(arrival, k / n_deliveries, 100) for k in range(1, n_deliveries))
+    n_rows, *cuts = feeds[0].agg(F.count("*"), *ends).first()
+    bounds = [float("-inf"), *sorted(set(cuts) - {None}), float("inf")]
+    with configured(spark, {"spark.sql.shuffle.partitions": str(_state_width(spark, n_rows))}):
+        for start, end in pairwise(bounds):
+            for feed, landing in zip(feeds, landings):
+                delivery = feed.where((arrival > start) & (arrival <= end))
+                delivery.write.mode("append").parquet(landing)
+            job.catch_up(*streams)
     return job.read()
+
+
+def _state_width(spark: SparkSession, n_rows: int) -> int:
+    """Adaptive execution cannot merge partitions of state, so a short history asks for few."""
+    wanted = max(n_rows // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_width(spark))

@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_run_writes_the_five_outputs(tmp_path, capsys):
     feed = write_csv(tmp_path / "feed.csv", [txn("T1", 10), txn("T2", 99)])
-    options = ["--infer-types", "--usd-rate", "0.5", "--as-of", "2024-01-12"]
+    options = ["--usd-rate", "0.5", "--as-of", "2024-01-12"]
     main(["run", feed, str(tmp_path / "out"), *options])
     assert {folder.name for folder in (tmp_path / "out").iterdir()} == set(batch.OUTPUTS)
     clean = pq.read_table(tmp_path / "out" / batch.CLEAN)

@@ -85,6 +85,15 @@ def test_every_version_equals_a_dictionary_across_snapshots(spark, tmp_path):
         assert dict(rows) == state and len(rows) == len(state)
 
 
+def test_small_changes_do_not_rewrite_a_big_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
+    table.commit(0, spark.range(100_000))
+    table.commit(1, spark.range(1), DELETE)
+    assert not list(tmp_path.glob("snapshot-*"))
+    table.commit(2, spark.range(50_000), DELETE)
+    assert list(tmp_path.glob("snapshot-*")) and table.read().count() == 50_000
+
+
 def test_a_late_row_repairs_only_the_first_copy_of_its_successor(spark, table_of, tmp_path):
     table = SequencedTable(spark, str(tmp_path), ["transaction_status"], keep=is_success())
     successor = txn(3, 30, after(hours=2))

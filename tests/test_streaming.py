@@ -12,6 +12,7 @@ from ledgersift.streaming.aggregates import FraudAlarms
 from ledgersift.streaming.alerts import LiveAlerts
 from ledgersift.streaming.bursts import ActivityBursts
 from ledgersift.streaming.ingest import CsvIngest
+from ledgersift.streaming.replay import replay
 from ledgersift.streaming.settlement import PendingSettlement
 from tests.support import after, amendment, arrow_table, assert_same, query, txn, values, write_csv
 
@@ -103,6 +104,13 @@ def test_a_waiting_record_shows_at_once_and_is_settled_later(feeder_of):
     assert outcomes == [(1, "SUCCESS"), (2, "UNSETTLED")]
 
 
+def test_history_is_not_replayed_into_a_job_that_has_run(feeder_of, table_of):
+    feeder = feeder_of(FraudAlarms)
+    feeder.deliver([txn(1)])
+    with pytest.raises(ValueError, match="in use"):
+        replay(feeder.job, table_of([txn(1)]))
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing"
     for file_id in (1, 2):
