@@ -6,34 +6,43 @@ the nodes of a smaller graph. That takes a logarithmic number of steps, even on
 each step is cheaper than the last. The hashes decide only the speed, not the result.
 """
 
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.sources.folders import stage, stage_counted
+from ledgersift.operators.skew import LookupJoin
+from ledgersift.sources.folders import stage_counted
+
+
+class _Counted(NamedTuple):
+    rows: DataFrame
+    size: int
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of ``node`` and ``component`` for edges ``a``-``b`` between different nodes.
 
-    A component is named after one of its nodes. Both sides of every join are staged tables, which
-    keeps the plans short and lets adaptive execution split the edges of a hub among tasks.
+    A component is named after one of its nodes. The edges of a hub never meet in one task: they
+    are aggregated where they lie, and every join is a ``LookupJoin``.
     """
     steps = []
-    edges, n_edges = _simplified(edges)
-    while n_edges or not steps:
-        groups = stage(_groups(edges, step=len(steps)), "groups")
+    graph = _simplified(edges)
+    while graph.size or not steps:
+        groups = _Counted(*stage_counted(_groups(graph.rows, step=len(steps)), "groups"))
         steps.append(groups)
-        edges, n_edges = _simplified(_renamed(_renamed(edges, "a", groups), "b", groups))
+        graph = _simplified(_renamed(graph, ["a", "b"], groups))
     # Going backwards joins each table of groups only to the smaller one after it.
-    return reduce(lambda later, groups: _renamed(groups, "component", later), reversed(steps))
+    later = steps.pop()
+    for groups in reversed(steps):
+        later = _Counted(_renamed(groups, ["component"], later), groups.size)
+    return later.rows
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(edges: DataFrame) -> _Counted:
     proper = edges.where(F.col("a") != F.col("b"))
     unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return stage_counted(unique, "edges")
+    return _Counted(*stage_counted(unique, "edges"))
 
 
 def _groups(edges: DataFrame, step: int) -> DataFrame:
@@ -48,7 +57,11 @@ def _groups(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("best.node", "best.rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their groups, where they have one."""
-    joined = rows.join(groups.toDF(column, "_group"), column, "left")
-    return joined.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
+def _renamed(table: _Counted, columns: list[str], groups: _Counted) -> DataFrame:
+    """Replace the nodes in some columns by their groups, where they have one."""
+    rows = table.rows
+    for column in columns:
+        nodes = LookupJoin(rows, [column], table.size, same_keys=table.rows)
+        joined = nodes.join(groups.rows.toDF(column, "_group"), "left", groups.size)
+        rows = joined.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
+    return rows

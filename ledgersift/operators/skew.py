@@ -25,13 +25,15 @@ _ROW_BYTES, _VALUE_BYTES = 48, 24
 _FIXED_WIDTH = (types.NumericType, types.BooleanType, types.DateType, types.TimestampNTZType)
 
 
-def key_sample(rows: DataFrame, unit: str | None = None) -> DataFrame | None:
+def key_sample(
+    rows: DataFrame, unit: str | None = None, n_rows: int | None = None
+) -> DataFrame | None:
     """A sample with about ``SAMPLES_PER_HOT_KEY`` rows of a key that is only just hot.
 
     Rows that agree in the column ``unit`` are drawn together or not at all. The result is None
-    for a table that is too small to have a hot key.
+    for a table that is too small to have a hot key. Giving ``n_rows`` saves counting them.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     most_hot_keys = min(2 * shuffle_width(spark), MAX_HOT_KEYS)
     hot_from = max(n_rows / most_hot_keys, MIN_HOT_KEY_ROWS.of(spark))
     if n_rows <= hot_from:
@@ -42,12 +44,12 @@ def key_sample(rows: DataFrame, unit: str | None = None) -> DataFrame | None:
     return rows.where(F.abs(F.xxhash64(unit) / 2.0**63) < fraction)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame | None:
     """The hot keys of a table; None if there are none.
 
     They are fetched once, so that every use of the result sees the very same keys.
     """
-    sample = key_sample(rows.select(*key))
+    sample = key_sample(rows.select(*key), n_rows=n_rows)
     if sample is None:
         return None
     hot = sample.groupBy(*key).count().where(F.col("count") >= SAMPLES_PER_HOT_KEY).select(*key)
@@ -92,11 +94,22 @@ class LookupJoin:
     the rows of hot keys: they stay where they are, and their few lookup rows are broadcast.
     Adaptive execution alone would not do, as it leaves a skewed join whole when the next step
     groups by the same key.
+
+    Hot keys are found sooner if the caller knows ``n_rows``, or a table ``same_keys`` that has the
+    keys of the rows and is cheaper to read.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        n_rows: int | None = None,
+        same_keys: DataFrame | None = None,
+    ):
         self._rows = rows
         self._key = key
+        self._n_rows = n_rows
+        self._same_keys = rows if same_keys is None else same_keys
 
     def join(self, lookup: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
         """Join the rows to one lookup of ``size`` rows; ``how`` is inner, left, semi or anti."""
@@ -111,15 +124,19 @@ class LookupJoin:
 
     @cached_property
     def _hot(self) -> DataFrame | None:
-        return hot_keys(self._rows, self._key)
+        return hot_keys(self._same_keys, self._key, self._n_rows)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Compute a lookup once, count its rows, and do a ``LookupJoin`` with it."""
     staged, size = stage_counted(lookup, "lookup")
-    return LookupJoin(rows, key).join(staged, how, size)
+    return LookupJoin(rows, key, n_rows).join(staged, how, size)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
