@@ -102,6 +102,9 @@ def _failed_rules(thresholds: Sequence[Threshold], measures: Mapping[str, Column
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
+    # Listing the usual cases is far cheaper than lower-casing every word.
+    spellings = {spelt for word in stop_words for spelt in (word, word.capitalize(), word.upper())}
+
     def breaks_off(line: Column) -> Column:
         end = F.rtrim(line, F.lit(" \t\r"))
         return end.endswith(ELLIPSES[0]) | end.endswith(ELLIPSES[1])
@@ -111,7 +114,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(stop_words)))),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(sorted(spellings)))),
             "n_repeat_words": _count_repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -127,18 +130,28 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 def _count_repeat_words(words: Column) -> Column:
     """The number of words that lie in a window which the text holds more than once."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-
     def count(windows: Column) -> Column:
         # Most texts repeat no window, which a hash set shows faster than sorting does.
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(_repeated_starts(windows), _count_covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    windows = _window_hashes(words, REPEAT_WINDOW)
     return F.zeroifnull(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)))
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of ``width`` words, made from those of runs half as long."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half, n_windows = (width + 1) // 2, F.size(words) - width + 1
+
+    def joined(hashes: Column) -> Column:
+        starts, ends = (F.slice(hashes, first, n_windows) for first in (1, 1 + width - half))
+        return F.zip_with(starts, ends, lambda start, end: F.xxhash64(start, end))
+
+    return let(_window_hashes(words, half), joined)
+
+
 def _repeated_starts(windows: Column) -> Column:
     """The rising positions of the windows that equal another: sorting makes them neighbours."""
 
