@@ -4,7 +4,9 @@ Scratch space lies under ``spark.checkpoint.dir``, where every executor can reac
 outlives any of them.
 """
 
+import json
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,9 +19,11 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
+    file_system, path = _locate(spark, tempfile.mkdtemp(prefix="ledgersift-"))
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(path.toString())
     return context.getCheckpointDir()
 
 
@@ -61,6 +65,15 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return staged, measured["n_rows"]
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A copy of the rows in the shared folder that, unlike a staged one, keeps their order."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, path = _locate(spark, folder)
@@ -69,10 +82,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The number of bytes in all files below a folder."""
-    file_system, path = _locate(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def size_of(spark: SparkSession, location: str) -> int:
+    """The number of bytes in all files at or below a location, which may hold wildcards."""
+    file_system, pattern = _locate(spark, location)
+    matches = file_system.globStatus(pattern) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -81,6 +95,22 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_note(spark: SparkSession, location: str, note: dict) -> None:
+    """Store a few values as a JSON file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """The values that ``write_note`` stored; none if there is no such file."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return {}
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
