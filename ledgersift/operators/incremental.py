@@ -1,28 +1,46 @@
 """Tables that depend on ``previous_amount``, kept right as deliveries arrive out of order."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import can_broadcast, join_null_safe
+from ledgersift.functions import clock
+from ledgersift.functions.columns import present
+from ledgersift.operators.skew import LookupJoin, can_broadcast, join_null_safe
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY, RECORD_KEY, ddl
+from ledgersift.sources import receipts
+from ledgersift.sources.folders import stage_measured
 from ledgersift.sources.versioned import DELETE, INSERT, UPSERT, VersionedTable
 
+# Rows without a date sort first, so their month comes before all others.
+_UNDATED = -(2**31)
+
 
 class SequencedTable:
     """The delivered rows that satisfy ``keep``, with ``columns`` and their ``previous_amount``.
 
-    A narrow history of all rows is stored beside them, since any row can precede one that is
-    kept. A late row changes only its direct successor, so a load writes just the new rows and
+    Any row can precede one that is kept, so two more tables lie beside them. One holds each
+    customer's last row, which is all that rows arriving in order need. The other is a narrow
+    history by month, of which a late row reads only its own month and its customer's neighbouring
+    ones. A late row changes only its direct successor, so a load writes just the new rows and
     those successors. ``keep`` may depend on ``previous_amount``.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], keep: Column):
-        schema = ddl(dict.fromkeys(["customer_id", *HISTORY_ORDER, AMOUNT, *columns]))
+        self._columns = list(dict.fromkeys(["customer_id", *HISTORY_ORDER, AMOUNT, *columns]))
         self._keep = keep
-        self._history = VersionedTable(spark, f"{path}/history", schema)
+        schema = ddl(self._columns)
+        self._history = VersionedTable(spark, f"{path}/history", schema, part=_month())
+        self._customers = VersionedTable(
+            spark,
+            f"{path}/customers",
+            f"customer_id bigint, last struct<{ddl([*HISTORY_ORDER, AMOUNT])}>, months array<int>",
+            key=["customer_id"],
+        )
         # A repeat always follows its twin, so only the first copy of a record is ever corrected.
         self._kept = VersionedTable(
             spark,
@@ -32,38 +50,113 @@ class SequencedTable:
         )
 
     def load(self, number: int, delivery: DataFrame) -> None:
-        """Add a delivery. Numbers must rise; loading one again only finishes what is left of it."""
-        self._history.commit(number, delivery)
+        """Add a delivery. Numbers must rise.
+
+        Loading one again only finishes what is left of it. Other rows under a number that is in
+        use raise a ``StoredDataMismatch``.
+        """
+        rows = delivery.select(*self._columns)
+        if number <= self._history.last_version:
+            receipts.verify(rows, [self._history.note(number)], self._history.path)
+        else:
+            self._finish()
+            self._history.commit(number, rows, note=receipts.of(rows))
+        self._finish()
+
+    def catch_up(self, records: DataFrame, cutoffs: Sequence[date] = ()) -> None:
+        """Load the records received after all stored ones, in deliveries split at ``cutoffs``.
+
+        The other records must be the stored ones, or a ``StoredDataMismatch`` is raised.
+        """
+        stored = [self._history.note(number) for number in self._history.versions]
+        if until := receipts.last_received(stored):
+            is_stored = F.col("received_at") <= F.lit(until).cast("timestamp_ntz")
+            receipts.verify(records.select(self._columns).where(is_stored), stored, self._kept.path)
+            records = records.where(~is_stored)
+            cutoffs = [day for day in cutoffs if day.isoformat() > until]
+        for start, end in pairwise([None, *sorted(cutoffs), None]):
+            delivery = records.where(clock.received_between(start, end))
+            self.load(self._history.last_version + 1, delivery)
+
+    def read(self) -> DataFrame:
+        """The kept rows as one full load of all deliveries would give them."""
+        return self._kept.read(final=F.col("is_repeat")).drop("is_repeat")
+
+    def _finish(self) -> None:
+        """Bring the other two tables up to the last delivery in the history."""
+        number = self._history.last_version
         if number <= self._kept.last_version:
             return
-        affected = _affected_rows(self._history.read(number - 1), self._history.added_by(number))
+        new, n_new = self._history.added_by(number), self._history.note(number)["n_rows"]
+        customers, reach = stage_measured(
+            _customers_of(new, n_new, self._customers.read(number - 1)),
+            "customers",
+            n_months=F.sum(F.size("needed")),
+        )
+        self._customers.commit(number, customers, F.when(present("was"), UPSERT).otherwise(INSERT))
+        stored = self._neighbours(customers, reach["n_months"], number - 1)
         action = (
             F.when(F.col("is_new"), F.when(self._keep, INSERT))
             .when(self._keep, UPSERT)
             .otherwise(DELETE)
         )
-        self._kept.commit(number, affected.where(action.isNotNull()), action)
+        self._kept.commit(number, _affected_rows(stored, new).where(action.isNotNull()), action)
 
-    def read(self) -> DataFrame:
-        """The kept rows as one full load of all deliveries would give them."""
-        return self._kept.read(final=F.col("is_repeat")).drop("is_repeat")
+    def _neighbours(self, customers: DataFrame, n_months: int | None, version: int) -> DataFrame:
+        """Stored rows among which are all that directly precede or follow a new one."""
+        is_covered = F.array_contains("needed", _month("was.transaction_date"))
+        last_rows = customers.where(present("was") & ~is_covered).select("customer_id", "was.*")
+        if not n_months:
+            return last_rows
+        needed = customers.select("customer_id", F.explode("needed").alias("month"))
+        # The calendar bounds this list.
+        [months] = needed.agg(F.collect_set("month")).first()
+        history = self._history.read(version, parts=months).withColumn("month", _month())
+        near = LookupJoin(history, needed.columns).join(needed, "semi", n_months)
+        return near.drop("month").unionByName(last_rows, allowMissingColumns=True)
 
 
-def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
-    customers = new.select("customer_id")
-    can_pick = bool(stored.inputFiles()) and can_broadcast(customers, customers.count())
+def _month(day: str = "transaction_date") -> Column:
+    return F.coalesce(clock.month_number(day), F.lit(_UNDATED))
+
 
-    def touched(rows: DataFrame) -> DataFrame:
-        """A small delivery picks out its customers' histories, and no others are shuffled."""
-        if not can_pick:
-            return rows
-        return join_null_safe(rows, F.broadcast(customers), ["customer_id"], "semi")
+def _customers_of(new: DataFrame, n_new: int, stored: DataFrame) -> DataFrame:
+    """The delivery's customers: ``last`` and ``months`` after it, ``was`` as ``last`` before it.
+
+    ``needed`` lists the stored months that may hold a neighbour of one of their late rows.
+    """
+    ids, place = new.select("customer_id"), F.struct(*HISTORY_ORDER, AMOUNT)
+    if can_broadcast(ids, n_new):
+        stored = join_null_safe(stored, F.broadcast(ids), ["customer_id"], "semi")
+    by_month = F.collect_list(F.struct("month", "first"))
+    arrivals = (
+        new.groupBy("customer_id", _month().alias("month"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("newest"))
+        .groupBy("customer_id")
+        .agg(F.max("newest").alias("newest"), by_month.alias("at"))
+    )
+    months = F.coalesce("months", F.array())
 
+    def around(month: Column) -> Column:
+        before = F.array_max(F.filter(months, lambda other: other < month))
+        after = F.array_min(F.filter(months, lambda other: other > month))
+        return F.array(before, month, after)
+
+    late_months = F.filter("at", lambda arrival: arrival["first"] < F.col("last"))["month"]
+    return join_null_safe(arrivals, stored, ["customer_id"], "left").select(
+        "customer_id",
+        F.greatest("last", "newest").alias("last"),
+        F.array_union(months, "at.month").alias("months"),
+        F.col("last").alias("was"),
+        F.array_intersect(months, F.flatten(F.transform(late_months, around))).alias("needed"),
+    )
+
+
+def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
     marked = stored.withColumn("is_new", F.lit(False))
-    both = marked.unionByName(new.withColumn("is_new", F.lit(True)))
-    order = [*HISTORY_ORDER, "is_new", AMOUNT]
-    histories = Timeline.of(both, ["customer_id"], order, touched).previous(
+    both = new.withColumn("is_new", F.lit(True)).unionByName(marked, allowMissingColumns=True)
+    histories = Timeline.of(both, ["customer_id"], [*HISTORY_ORDER, "is_new", AMOUNT]).previous(
         previous_amount=AMOUNT,
         follows_new="is_new",
         previous_id="transaction_id",

@@ -5,21 +5,32 @@ and without one the last received record. That rule does not depend on the order
 deliveries may be split anywhere, come late or come twice.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, RiskPolicy
 from ledgersift.functions import money, risk
-from ledgersift.functions.columns import present
-from ledgersift.functions.status import has_status, is_confirmed_fraud, is_success
+from ledgersift.functions.clock import received_between
+from ledgersift.functions.columns import holds, present
+from ledgersift.functions.status import has_status, is_confirmed_fraud, is_labelled, is_success
 from ledgersift.operators import summaries
 from ledgersift.operators.records import best_per_key
+from ledgersift.operators.skew import join_lookup
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY_TOTAL, TRANSACTION_COLUMNS, ddl
+from ledgersift.sources import receipts
+from ledgersift.sources.receipts import StoredDataMismatch
 from ledgersift.sources.versioned import INSERT, UPSERT, VersionedTable
 
+# The age bands of pending transactions, each with its last day, and the band without a date.
+AGE_BANDS = {"FUTURE": -1, "0-7": 7, "8-30": 30, "31-90": 90, "OVER_90": math.inf}
+UNDATED = "UNDATED"
+
 
 class Ledger:
     """A stored ledger. Every merge makes a new version and leaves the earlier ones readable."""
@@ -28,31 +39,50 @@ class Ledger:
         schema = f"{ddl(TRANSACTION_COLUMNS)}, amendment_id bigint, is_deleted boolean"
         self._table = VersionedTable(spark, path, schema, key=["transaction_id"])
 
-    def merge(self, entries: DataFrame, version: int | None = None) -> int:
+    def merge(self, entries: DataFrame, note: dict | None = None) -> int:
         """Store the entries that beat what the ledger holds, and return the new version.
 
         Only the id and precedence of stored rows are read, and only winners are written. A
         deletion is stored like any other entry, so that an older amendment cannot undo it.
-        A ``version`` that is given and exists already is left as it is.
         """
         action = F.when(present("_rival"), UPSERT).otherwise(INSERT)
-        return self._commit(_winners(entries, self._table.read()), action, version)
+        return self._commit(_winners(entries, self._table.read()), action, note)
 
-    def amend(self, amendments: DataFrame, version: int | None = None) -> int:
+    def amend(self, amendments: DataFrame) -> int:
         """Merge a delivery of amendments, at a cost that does not grow with the plain records.
 
         Only an earlier amendment can hold its own against one, so no other stored row is read.
         """
         amended = self._table.read().where(present("amendment_id"))
-        return self._commit(_winners(amendment_entries(amendments), amended), UPSERT, version)
+        return self._commit(_winners(amendment_entries(amendments), amended), UPSERT, None)
+
+    def close_days(self, entries: DataFrame, days: Iterable[date]) -> dict[date, int]:
+        """For each day, the version that holds the entries received before it starts.
+
+        Versions that are missing are added. It is a ``StoredDataMismatch`` if one would have to
+        come before a stored one, or if the entries that made those have since changed.
+        """
+        path, notes = self._table.path, {n: self._table.note(n) for n in self._table.versions}
+        if not all("as_of" in note for note in notes.values()):
+            raise StoredDataMismatch(f"{path} holds versions that belong to no day.")
+        versions = {date.fromisoformat(note["as_of"]): n for n, note in notes.items()}
+        closed, missing = max(versions, default=None), sorted(set(days) - set(versions))
+        if closed:
+            receipts.verify(entries.where(received_between(None, closed)), [*notes.values()], path)
+            if missing and missing[0] < closed:
+                raise StoredDataMismatch(f"{path} has gone past {missing[0]} without a version.")
+        for start, day in pairwise([closed, *missing]):
+            arrived = entries.where(received_between(start, day))
+            versions[day] = self.merge(arrived, receipts.of(arrived, as_of=day.isoformat()))
+        return versions
 
     def read(self, version: int | None = None) -> DataFrame:
         """The transactions of a version, with the ``amendment_id`` that last changed each."""
         return self._table.read(version).where(~F.col("is_deleted")).drop("is_deleted")
 
-    def _commit(self, winners: DataFrame, action: Column | str, version: int | None) -> int:
-        number = self._table.last_version + 1 if version is None else version
-        self._table.commit(number, winners, action)
+    def _commit(self, winners: DataFrame, action: Column | str, note: dict | None) -> int:
+        number = self._table.last_version + 1
+        self._table.commit(number, winners, action, note)
         return number
 
 
@@ -148,34 +178,81 @@ def label_corrections(
 ) -> DataFrame:
     """The transactions whose fraud the amendments CONFIRMED or CLEARED, and how long that took.
 
-    ``was_alert`` judges the ledger before amending. For confirmed fraud it tells whether the rules
-    had caught it without the help of the label.
+    Fraud is confirmed if the label becomes 1 from anything else, null included, and cleared if it
+    goes from 1 to 0. The days run from the first receipt of the transaction to the amendment since
+    which the label has stood. ``was_alert`` judges the ledger before amending: for confirmed fraud
+    it tells whether the rules had caught it without the help of the label.
     """
-    entries = all_entries(records, amendments).withColumn("trips_rule", risk.trips_row_rule(policy))
     order = [*HISTORY_ORDER, AMOUNT]
+    trips_rule = risk.trips_row_rule(policy).alias("trips_rule")
 
     def unamended(some: DataFrame) -> DataFrame:
-        both = _side_by_side(some, ["customer_id", *order, "trips_rule", "is_fraud"])
-        is_relabelled = F.col("before.is_fraud") != F.col("after.is_fraud")
-        outcome = F.when(is_relabelled, F.struct("after.is_fraud", "after.received_at"))
-        known = both.where(present("before"))
-        return known.select("transaction_id", "before.*", outcome.alias("outcome"))
-
-    histories = Timeline.of(entries, ["customer_id"], order, unamended, unit="transaction_id")
-    old, new = F.col("is_fraud"), F.col("outcome.is_fraud")
-    confirmed, cleared = (old == 0) & (new == 1), (old == 1) & (new == 0)
-    correction = F.when(confirmed, "CONFIRMED").when(cleared, "CLEARED")
+        with_id = some.where(present("transaction_id"))
+        narrow = with_id.select("customer_id", *order, "is_fraud", trips_rule)
+        first_receipt = F.min("received_at").alias("first_received")
+        return best_per_key(narrow, "transaction_id", "received_at", first_receipt)
+
+    histories = Timeline.of(records, ["customer_id"], order, unamended, unit="transaction_id")
     judged = histories.previous(previous_amount=AMOUNT).rows
-    return judged.where(correction.isNotNull()).select(
+    relabelled = judged.join(_final_labels(amendments), "transaction_id")
+    return relabelled.where(holds(is_confirmed_fraud()) != F.col("is_confirmed")).select(
         "transaction_id",
         "customer_id",
         AMOUNT,
-        correction.alias("correction"),
-        F.date_diff("outcome.received_at", "received_at").alias("days_to_correct"),
+        F.when(F.col("is_confirmed"), "CONFIRMED").otherwise("CLEARED").alias("correction"),
+        F.date_diff("labelled_at", "first_received").alias("days_to_correct"),
         (F.col("trips_rule") | risk.is_spike(policy)).alias("was_alert"),
     )
 
 
+def pending_ageing(records: DataFrame, amendments: DataFrame, day: date | None = None) -> DataFrame:
+    """Per channel and age band, the transactions known to be pending when a day starts.
+
+    Without a day it is today. The age is counted from the transaction's own date.
+    """
+    day = day or date.today()
+    item = F.struct("channel", "customer_id", AMOUNT, "transaction_date")
+    is_open = ~F.col("is_deleted") & has_status("PENDING")
+    items = (
+        all_entries(records, amendments)
+        .where(received_between(None, day))
+        .groupBy("transaction_id")
+        .agg(F.max_by(F.when(is_open, item), _precedence()).alias("item"))
+        .where(present("item"))
+        .select("item.*")
+    )
+    age = F.date_diff(F.lit(day), "transaction_date")
+    bands = [F.when(age <= last_day, name) for name, last_day in AGE_BANDS.items()]
+    band = F.coalesce(*bands, F.lit(UNDATED)).alias("age_band")
+    return items.groupBy(F.lit(day).alias("reporting_day"), "channel", band).agg(
+        F.count("*").alias("n_items"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        money.total_or_zero().alias("total_amount"),
+        F.max(age).alias("oldest_days"),
+    )
+
+
+def _final_labels(amendments: DataFrame) -> DataFrame:
+    """The ids that end up labelled 0 or 1: ``is_confirmed``, and ``labelled_at`` since when."""
+    label, number = F.col("label"), F.col("amendment_id")
+    changes = amendment_entries(amendments).select(
+        *("transaction_id", "amendment_id", "received_at"),
+        F.when(~F.col("is_deleted") & is_labelled(), is_confirmed_fraud()).alias("label"),
+    )
+    final = F.max_by(label, number)
+    last_not = {value: F.max(F.when(~label.eqNullSafe(value), number)) for value in (True, False)}
+    outcomes = changes.groupBy("transaction_id").agg(
+        final.alias("is_confirmed"),
+        F.when(final, last_not[True]).otherwise(last_not[False]).alias("last_other"),
+    )
+    return (
+        join_lookup(changes, outcomes.where(present("is_confirmed")), ["transaction_id"])
+        .where(~holds(number <= F.col("last_other")))
+        .groupBy("transaction_id", "is_confirmed")
+        .agg(F.min_by("received_at", number).alias("labelled_at"))
+    )
+
+
 def _precedence() -> Column:
     """Null sorts lowest, so every amendment beats every plain record."""
     return F.struct("amendment_id", "received_at")

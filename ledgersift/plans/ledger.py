@@ -79,11 +79,10 @@ def ledger_as_of_versions(
     """Store the ledger as it was known at the start of each day, then total every version."""
     books = ledger.Ledger(spark, output_folder(spark, output_dir, "ledger_versions"))
     entries = ledger.all_entries(transactions(spark, data_dir), amendments(spark, data_dir))
-    for version, (start, end) in enumerate(pairwise([None, *days])):
-        books.merge(entries.where(received_between(start, end)), version)
+    versions = books.close_days(entries, days)
     totals = [
-        ledger.totals(books.read(version)).select(F.lit(day).alias("as_of"), "*")
-        for version, day in enumerate(days)
+        ledger.totals(books.read(versions[day])).select(F.lit(day).alias("as_of"), "*")
+        for day in days
     ]
     return reduce(DataFrame.union, totals)
 
@@ -143,12 +142,45 @@ def fraud_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAUD_LABEL_CORRECTIONS_SQL = f"""
-SELECT transaction_id, was.customer_id, was.transaction_amount,
-    if(was.is_fraud = 0, 'CONFIRMED', 'CLEARED') AS correction,
-    (amended.received_at::DATE - was.received_at::DATE)::INT AS days_to_correct,
+WITH labels AS (
+    SELECT DISTINCT transaction_id, amendment_id, received_at,
+        if(change_type = 'UPSERT', is_fraud, NULL) AS label
+    FROM txn_amendments WHERE change_type IN ('UPSERT', 'DELETE')
+), turns AS (
+    FROM labels
+    QUALIFY label IS DISTINCT FROM
+        lag(label) OVER (PARTITION BY transaction_id ORDER BY amendment_id)
+), last_turns AS (
+    FROM turns QUALIFY amendment_id = max(amendment_id) OVER (PARTITION BY transaction_id)
+), receipts AS (SELECT transaction_id, min(received_at) AS first_received FROM bank_txns GROUP BY 1)
+SELECT transaction_id, customer_id, transaction_amount,
+    if(label = 1, 'CONFIRMED', 'CLEARED') AS correction,
+    (last_turns.received_at::DATE - first_received::DATE)::INT AS days_to_correct,
     is_alert AS was_alert
-FROM {sql.scored(sql.LATEST)} AS was JOIN {_amended_sql()} AS amended USING (transaction_id)
-WHERE was.is_fraud IN (0, 1) AND amended.is_fraud = 1 - was.is_fraud
+FROM {sql.scored(sql.LATEST)} JOIN last_turns USING (transaction_id)
+JOIN receipts USING (transaction_id)
+WHERE (label = 1 AND is_fraud IS DISTINCT FROM 1) OR (label = 0 AND is_fraud = 1)
+"""
+
+
+def pending_ageing_report(
+    spark: SparkSession, data_dir: str, as_of: date | None = LAST_MONTH_START
+) -> DataFrame:
+    """Total the transactions still pending on a day by channel and age; None means today."""
+    return ledger.pending_ageing(transactions(spark, data_dir), amendments(spark, data_dir), as_of)
+
+
+PENDING_AGEING_REPORT_SQL = f"""
+SELECT DATE '{LAST_MONTH_START}' AS reporting_day, channel,
+    CASE WHEN age < 0 THEN 'FUTURE' WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30'
+        WHEN age <= 90 THEN '31-90' WHEN age > 90 THEN 'OVER_90' ELSE 'UNDATED' END AS age_band,
+    count(*) AS n_items, count(DISTINCT customer_id) AS n_customers,
+    {sql.total_where("true")} AS total_amount, max(age)::INT AS oldest_days
+FROM (
+    SELECT *, DATE '{LAST_MONTH_START}' - transaction_date AS age
+    FROM {_amended_sql(f"received_at < DATE '{LAST_MONTH_START}'")}
+)
+WHERE upper(transaction_status) = 'PENDING' GROUP BY channel, age_band
 """
 
 
@@ -158,12 +190,13 @@ def incremental_clean_load(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (CURRENT_YEAR_START, LAST_MONTH_START),
 ) -> DataFrame:
-    """Load the clean rows delivery by delivery, repairing the spikes that late rows change."""
-    records = transactions(spark, data_dir)
+    """Load the clean rows delivery by delivery, repairing the spikes that late rows change.
+
+    A kept ``output_dir`` is extended by what has been received since it was last loaded.
+    """
     path = output_folder(spark, output_dir, "incremental_clean")
     table = SequencedTable(spark, path, ["transaction_status"], keep=is_success())
-    for number, (start, end) in enumerate(pairwise([None, *cutoffs, None])):
-        table.load(number, records.where(received_between(start, end)))
+    table.catch_up(transactions(spark, data_dir), cutoffs)
     spike_columns = ["previous_amount", "amount_delta", "spike_flag"]
     return enrichment.with_spikes(table.read()).select(
         *RECORD_KEY, "customer_id", "transaction_date", AMOUNT, *spike_columns

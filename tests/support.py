@@ -19,6 +19,9 @@ NOON = datetime(2024, 1, 10, 12)
 # Limits so low that small tables take the paths meant for hot keys and big lookups.
 AS_IF_HUGE = {MIN_HOT_KEY_ROWS.name: "40", MAX_BROADCAST_BYTES.name: "0"}
 
+# Made-up damage for files that a job must not open.
+UNREADABLE = b"not Parquet"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -84,14 +87,14 @@ def csv_field(value: object) -> str:
     """A value as the CSV feed writes it."""
     if isinstance(value, datetime):
         return value.isoformat(" ", "microseconds")
-    text = "" if value is None else str(value).replace("\n", " ").replace("\\", "/")
+    text = "" if value is None else str(value).replace("\n", " ")
     return '"{}"'.format(text.replace('"', '\\"')) if {",", '"'} & set(text) else text
 
 
-def write_csv(file: Path, rows: list[dict]) -> str:
+def write_csv(file: Path, rows: list[dict], line_end: str = "\n") -> str:
     """Make a header CSV file of the feed."""
     lines = [rows[0].keys(), *(map(csv_field, row.values()) for row in rows)]
-    file.write_text("".join(",".join(fields) + "\n" for fields in lines), "utf-8")
+    file.write_text("".join(",".join(fields) + line_end for fields in lines), "utf-8")
     return str(file)
 
 

@@ -1,5 +1,6 @@
 """Tables that change over time stay right when loads are repeated, late or broken off."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgersift.functions.status import is_success
 from ledgersift.operators import enrichment, ledger
 from ledgersift.operators.incremental import SequencedTable
+from ledgersift.plans import ledger as ledger_jobs
 from ledgersift.sources import tables
+from ledgersift.sources.receipts import StoredDataMismatch
 from ledgersift.sources.versioned import DELETE, UPSERT, VersionedTable
-from tests.support import after, amendment, txn, values
+from tests.support import UNREADABLE, after, amendment, txn, values
 
 
 @pytest.fixture
@@ -105,10 +108,11 @@ def test_a_late_row_repairs_only_the_first_copy_of_its_successor(spark, table_of
         assert stored == [(1, None), (3, 5), (3, 30)]
 
 
-def test_any_split_into_deliveries_equals_one_load(spark, table_of, tmp_path):
+@pytest.mark.parametrize("span", [9, 30_000])
+def test_any_split_into_deliveries_equals_one_load(spark, table_of, tmp_path, span):
     random = Random(1)
     records = [
-        txn(k, random.randrange(99), after(hours=random.randrange(9)), customer_id=k % 3 or None)
+        txn(k, random.randrange(99), after(hours=random.randrange(span)), customer_id=k % 3 or None)
         for k in range(40)
     ]
     rows = random.choices(records, k=90)
@@ -118,3 +122,64 @@ def test_any_split_into_deliveries_equals_one_load(spark, table_of, tmp_path):
     whole = enrichment.with_previous_amount(table_of(rows)).where("previous_amount > 50")
     columns = ["transaction_id", "previous_amount"]
     assert values(table.read(), *columns) == values(whole, *columns)
+
+
+def test_a_load_opens_only_the_months_around_its_late_rows(spark, table_of, tmp_path):
+    table = SequencedTable(spark, str(tmp_path), [], keep=F.lit(True))
+    table.load(0, table_of([txn(k, k, after(days=70 * k)) for k in range(1, 6)]))
+    months = sorted(tmp_path.glob("history/changes-*/part=*/*.parquet"))
+    for file in months[:1] + months[3:]:
+        file.write_bytes(UNREADABLE)
+    table.load(1, table_of([txn(25, 25, after(days=175))]))
+    for file in months:
+        file.write_bytes(UNREADABLE)
+    table.load(2, table_of([txn(6, 6, after(days=351))]))
+    previous = dict(values(table.read(), "transaction_id", "previous_amount"))
+    assert previous == {1: None, 2: 1, 25: 2, 3: 25, 4: 3, 5: 4, 6: 5}
+
+
+def test_a_table_without_a_key_is_compacted_part_by_part(spark, tmp_path):
+    table = VersionedTable(
+        spark, str(tmp_path), "id bigint", snapshot_every=3, part=F.col("id") % 2
+    )
+    for version in range(4):
+        table.commit(version, spark.range(2 * version, 2 * version + 2))
+    odd = table.read(parts=[1])
+    assert values(odd, "id") == [1, 3, 5, 7] and len(odd.inputFiles()) == 1
+
+
+def test_other_rows_under_a_used_number_are_refused(spark, table_of, tmp_path):
+    table = SequencedTable(spark, str(tmp_path), [], keep=F.lit(True))
+    table.load(0, table_of([txn(1, 10)]))
+    with pytest.raises(StoredDataMismatch):
+        table.load(0, table_of([txn(1, 11)]))
+
+
+def test_a_kept_clean_table_takes_new_arrivals_and_refuses_a_changed_past(
+    spark, folder_of, tmp_path
+):
+    def load(*rows):
+        stored = ledger_jobs.incremental_clean_load(spark, folder_of(rows), str(tmp_path))
+        return values(stored, "transaction_id", "previous_amount")
+
+    first, late = txn(1, 10), txn(2, 20, after(days=-40), received_at=after(days=1))
+    assert load(first) == [(1, None)]
+    assert load(first, late) == load(first, late) == [(1, 20), (2, None)]
+    with pytest.raises(StoredDataMismatch):
+        load(first, late, txn(3))
+
+
+def test_kept_ledger_versions_are_found_by_their_day(spark, folder_of, tmp_path):
+    rows = [txn(1, at=after(days=-300)), txn(2, at=after(days=-100)), txn(3)]
+
+    def sizes(rows, *days):
+        totals = ledger_jobs.ledger_as_of_versions(spark, folder_of(rows), str(tmp_path), days)
+        return values(totals, "n_rows")
+
+    july, _, april = ledger_jobs.AUDIT_DAYS
+    assert sizes(rows, april, july) == [1, 3] and sizes(rows, april) == [3]
+    assert sizes([*rows, txn(4, at=after(days=100))], april, date(2024, 5, 1)) == [3, 4]
+    with pytest.raises(StoredDataMismatch, match="not the same"):
+        sizes(rows, april)
+    with pytest.raises(StoredDataMismatch, match="without a version"):
+        sizes([*rows, txn(4, at=after(days=100))], date(2024, 1, 1))
