@@ -8,8 +8,9 @@ from ledgersift.functions import clock, money, risk
 from ledgersift.functions.columns import present
 from ledgersift.functions.status import is_confirmed_fraud, is_success
 from ledgersift.operators import enrichment, summaries
+from ledgersift.operators.skew import join_null_safe
 from ledgersift.schema import AMOUNT, MONEY, MONEY_TOTAL
-from ledgersift.sources.versioned import DELETE, UPSERT, VersionedTable
+from ledgersift.sources.versioned import UPSERT, VersionedTable
 from ledgersift.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob, commit_stateful
 
 
@@ -85,55 +86,61 @@ class Watchlist(StreamJob):
 class FraudAlarms(StreamJob):
     """The 24-hour periods, starting every six hours, in which a channel received too much fraud.
 
-    An alarm shows as soon as its period qualifies and is withdrawn if later rows dilute it, so it
-    is final once the period is over. Periods are forgotten ``disorder`` after their end; the feed
-    must not be further out of the order of ``received_at`` than that.
+    The stream counts the rows of each six-hour slot. Those counts are few and are kept for good,
+    so no row is too late. When a row arrives from beyond a period's end, the period is closed, and
+    its alarm is appended to the ``raised`` ones, once.
     """
 
     columns = ("received_at", "channel", AMOUNT, "is_fraud")
-    # Forgetting old periods emits nothing, so it can wait for the next batch that has data.
-    settings = {**SMALL_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = SMALL_STATE
+
+    _SLOT = 6 * clock.HOUR
+    _SLOTS_PER_PERIOD = 4
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        min_fraud_rows: int = 3,
-        min_fraud_percent: int = 5,
-        disorder: str = "7 days",
+        self, spark: SparkSession, path: str, min_fraud_rows: int = 3, min_fraud_percent: int = 5
     ):
         super().__init__(spark, path)
-        schema = (
-            "period_start timestamp_ntz, period_end timestamp_ntz, channel string, "
-            f"n_rows bigint, fraud_rows bigint, fraud_amount {MONEY_TOTAL}"
-        )
-        self._table = VersionedTable(spark, f"{path}/table", schema, ["period_start", "channel"])
+        counts = f"channel string, n_rows bigint, fraud_rows bigint, fraud_amount {MONEY_TOTAL}"
+        period = "period_start timestamp_ntz, period_end timestamp_ntz"
+        key = ["slot", "channel"]
+        self._slots = VersionedTable(spark, f"{path}/slots", f"slot bigint, {counts}", key)
+        self._raised = VersionedTable(spark, f"{path}/alarms", f"{period}, {counts}")
         self._min_fraud_rows = min_fraud_rows
         self._min_fraud_percent = min_fraud_percent
-        self._disorder = disorder
 
     def transform(self, records: DataFrame) -> DataFrame:
-        # A watermark needs a zoned timestamp. One made of clock seconds ignores daylight saving.
-        tick = F.timestamp_seconds(clock.seconds_of(F.col("received_at")))
-        is_fraud = is_confirmed_fraud()
-        periods = (
-            records.withColumn("tick", tick)
-            .withWatermark("tick", self._disorder)
-            .groupBy(F.window("tick", "24 hours", "6 hours"), "channel")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(is_fraud).alias("fraud_rows"),
-                money.total_or_zero(F.when(is_fraud, F.col(AMOUNT))).alias("fraud_amount"),
-            )
+        slot = F.floor(clock.seconds_of(F.col("received_at")) / self._SLOT).alias("slot")
+        return records.groupBy(slot, "channel").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_confirmed_fraud()).alias("fraud_rows"),
+            money.total_or_zero(F.when(is_confirmed_fraud(), F.col(AMOUNT))).alias("fraud_amount"),
         )
-        edges = {edge: F.unix_seconds(f"window.{edge}") for edge in ("start", "end")}
-        return periods.withColumns({f"period_{e}": clock.moment_of(at) for e, at in edges.items()})
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # Counts only rise, so a period under the minimum count has no alarm to withdraw.
-        candidates = batch.where(F.col("fraud_rows") >= self._min_fraud_rows)
-        is_alarm = F.col("fraud_rows") * 100 >= F.col("n_rows") * self._min_fraud_percent
-        commit_stateful(self._table, number, candidates, F.when(is_alarm, UPSERT).otherwise(DELETE))
+        commit_stateful(self._slots, number, batch, UPSERT)
+        newest_slot = self._slots.read().agg(F.max("slot")).scalar()
+        closed = self.read().where(F.col("period_end") <= clock.moment_of(newest_slot * self._SLOT))
+        new = join_null_safe(closed, self.raised(), ["period_start", "channel"], "anti")
+        self._raised.commit(number, new)
+
+    def raised(self) -> DataFrame:
+        """The alarms of closed periods, each with the counts at the time when it was raised."""
+        return self._raised.read()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The periods, open or closed, that qualify by all rows so far."""
+        first, n_slots = F.col("first"), self._SLOTS_PER_PERIOD
+        firsts = F.sequence(F.col("slot") - n_slots + 1, "slot")
+        periods = self._slots.read().withColumn("first", F.explode(firsts))
+        totals = periods.groupBy(
+            clock.moment_of(first * self._SLOT).alias("period_start"),
+            clock.moment_of((first + n_slots) * self._SLOT).alias("period_end"),
+            "channel",
+        ).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("fraud_rows").alias("fraud_rows"),
+            money.total("fraud_amount").alias("fraud_amount"),
+        )
+        is_frequent = F.col("fraud_rows") * 100 >= F.col("n_rows") * self._min_fraud_percent
+        return totals.where((F.col("fraud_rows") >= self._min_fraud_rows) & is_frequent)

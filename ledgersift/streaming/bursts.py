@@ -1,6 +1,6 @@
 """Bursts of rapid transactions by one customer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions import clock, money
@@ -8,6 +8,7 @@ from ledgersift.functions.status import is_confirmed_fraud
 from ledgersift.operators.episodes import group_episodes
 from ledgersift.operators.records import timed
 from ledgersift.schema import AMOUNT, MONEY_TOTAL
+from ledgersift.sources.folders import stage_measured
 from ledgersift.sources.versioned import DELETE, INSERT, VersionedTable
 from ledgersift.streaming.job import StreamJob
 
@@ -17,6 +18,8 @@ class ActivityBursts(StreamJob):
 
     Spark's session windows drop rows behind a watermark and hold back open sessions. Here every
     run, however short, is stored as one row, so that a row of any age can extend or join runs.
+    Runs are stored by week and end with their week, so a batch reads only the weeks of its own
+    rows. Reading the result joins the runs that go on in the next week.
     """
 
     columns = ("customer_id", "transaction_date", "transaction_time", AMOUNT, "is_fraud")
@@ -27,7 +30,8 @@ class ActivityBursts(StreamJob):
             "customer_id bigint, first_second bigint, last_second bigint, "
             f"n_rows bigint, fraud_rows bigint, total_amount {MONEY_TOTAL}"
         )
-        self._runs = VersionedTable(spark, f"{path}/table", schema, ["customer_id", "first_second"])
+        key = ["customer_id", "first_second"]
+        self._runs = VersionedTable(spark, f"{path}/table", schema, key, part=_week("first_second"))
         self._max_gap = max_gap
         self._min_rows = min_rows
 
@@ -35,14 +39,16 @@ class ActivityBursts(StreamJob):
         return timed(records).select("customer_id", "event_second", AMOUNT, "is_fraud")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = self._slots(batch)
-        stored = self._near(self._runs.read(number - 1), new)
-        start, end = F.col("first_second"), F.col("last_second")
+        start, end, week = F.col("first_second"), F.col("last_second"), _week("first_second")
+        new, found = stage_measured(self._slots(batch), "slots", weeks=F.collect_set(week))
+        stored = self._near(self._runs.read(number - 1, parts=found["weeks"]), new)
         spans = new.unionByName(stored.withColumn("stored_as", start), allowMissingColumns=True)
-        runs = group_episodes(spans, "customer_id", start, end, self._max_gap).agg(
+        spans = spans.withColumn("owner", F.struct("customer_id", week))
+        runs = group_episodes(spans, "owner", start, end, self._max_gap).agg(
+            F.min("customer_id").alias("customer_id"),
             F.min(start).alias("start"),
             F.max(end).alias("last_second"),
-            *(F.sum(name).alias(name) for name in ("n_rows", "fraud_rows", "total_amount")),
+            *_totals(),
             F.bool_or(F.isnull("stored_as")).alias("has_changed"),
             # Stored runs lie more than a gap apart, so the calendar bounds this list.
             F.collect_list("stored_as").alias("absorbed"),
@@ -53,15 +59,16 @@ class ActivityBursts(StreamJob):
         self._runs.commit(number, changes, F.when(F.col("place") == 0, INSERT).otherwise(DELETE))
 
     def read(self) -> DataFrame:
-        bursts = self._runs.read().where(F.col("n_rows") >= self._min_rows)
-        return bursts.select(
-            "customer_id",
-            clock.moment_of("first_second").alias("first_time"),
-            clock.moment_of("last_second").alias("last_time"),
-            "n_rows",
-            "fraud_rows",
-            "total_amount",
+        start, end = F.col("first_second"), F.col("last_second")
+        is_burst = F.col("n_rows") >= self._min_rows
+        may_go_on = _week(start - self._max_gap) != _week(end + self._max_gap)
+        runs = self._runs.read().where(is_burst | may_go_on)
+        joined = group_episodes(runs, "customer_id", start, end, self._max_gap).agg(
+            clock.moment_of(F.min(start)).alias("first_time"),
+            clock.moment_of(F.max(end)).alias("last_time"),
+            *_totals(),
         )
+        return joined.where(is_burst).drop("episode")
 
     def _near(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """The stored runs that lie within reach of their customer's new rows."""
@@ -75,11 +82,20 @@ class ActivityBursts(StreamJob):
     def _slots(self, batch: DataFrame) -> DataFrame:
         """One span per customer and slot of ``max_gap`` seconds, which no pause can split."""
         slot = F.floor(F.col("event_second") / self._max_gap).alias("slot")
-        slots = batch.groupBy("customer_id", slot).agg(
+        slots = batch.groupBy("customer_id", slot, _week("event_second").alias("week")).agg(
             F.min("event_second").alias("first_second"),
             F.max("event_second").alias("last_second"),
             F.count("*").alias("n_rows"),
             F.count_if(is_confirmed_fraud()).alias("fraud_rows"),
             money.total_or_zero().alias("total_amount"),
         )
-        return slots.drop("slot")
+        return slots.drop("slot", "week")
+
+
+def _week(second: Column | str) -> Column:
+    return F.floor(F.try_divide(second, F.lit(clock.WEEK)))
+
+
+def _totals() -> list[Column]:
+    counts = (F.sum(name).alias(name) for name in ("n_rows", "fraud_rows"))
+    return [*counts, money.total("total_amount").alias("total_amount")]

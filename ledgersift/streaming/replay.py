@@ -26,15 +26,16 @@ def replay(job: StreamJob, *feeds: DataFrame, n_deliveries: int = 3) -> DataFram
     landings = [scratch_folder(spark, "landing") for _ in feeds]
     streams = [spark.readStream.schema(f.schema).parquet(at) for f, at in zip(feeds, landings)]
 
-    arrival = clock.seconds_of(F.col("received_at"))
-    ends = (F.percentile_approx(arrival, k / n_deliveries, 100) for k in range(1, n_deliveries))
+    second = clock.seconds_of(F.col("received_at"))
+    ends = (F.percentile_approx(second, k / n_deliveries, 100) for k in range(1, n_deliveries))
     n_rows, *cuts = feeds[0].agg(F.count("*"), *ends).first()
-    bounds = [float("-inf"), *sorted(set(cuts) - {None}), float("inf")]
+    starts = [clock.moment_of(F.lit(cut + 1)) for cut in sorted(set(cuts) - {None})]
+    # The column itself is compared with constants, so that scans skip the other deliveries.
+    is_past = [F.col("received_at") >= start for start in starts]
     with configured(spark, {"spark.sql.shuffle.partitions": str(_state_width(spark, n_rows))}):
-        for start, end in pairwise(bounds):
+        for has_begun, has_ended in pairwise([F.lit(True), *is_past, F.lit(False)]):
             for feed, landing in zip(feeds, landings):
-                delivery = feed.where((arrival > start) & (arrival <= end))
-                delivery.write.mode("append").parquet(landing)
+                feed.where(has_begun & ~has_ended).write.mode("append").parquet(landing)
             job.catch_up(*streams)
     return job.read()
 

@@ -14,7 +14,17 @@ from ledgersift.streaming.bursts import ActivityBursts
 from ledgersift.streaming.ingest import CsvIngest
 from ledgersift.streaming.replay import replay
 from ledgersift.streaming.settlement import PendingSettlement
-from tests.support import after, amendment, arrow_table, assert_same, query, txn, values, write_csv
+from tests.support import (
+    UNREADABLE,
+    after,
+    amendment,
+    arrow_table,
+    assert_same,
+    query,
+    txn,
+    values,
+    write_csv,
+)
 
 
 class Feeder:
@@ -94,6 +104,33 @@ def test_an_alarm_is_withdrawn_when_later_rows_dilute_it(feeder_of):
     assert values(alarms, "period_start", "n_rows") == [(after(hours=-18), 60)]
 
 
+def test_an_alarm_is_stored_once_when_its_period_closes(feeder_of):
+    feeder = feeder_of(FraudAlarms)
+    for hours, n_raised in [(0, 0), (1, 0), (12, 2), (13, 2)]:
+        feeder.deliver([txn(k, at=after(hours=hours), is_fraud=1) for k in range(3)])
+        assert feeder.job.raised().count() == n_raised
+    assert values(feeder.job.raised(), "period_end") == [after(hours=6), after(hours=12)]
+
+
+def test_no_row_is_too_late_for_an_alarm(feeder_of):
+    feeder = feeder_of(FraudAlarms)
+    feeder.deliver([txn(1, is_fraud=1), txn(2, is_fraud=1), txn(3, at=after(days=90))])
+    feeder.deliver([txn(4, at=after(days=91))])
+    assert values(feeder.deliver([txn(5, is_fraud=1)]), "fraud_rows") == [3] * 4
+    assert_same(feeder.job.raised(), feeder.job.read())
+
+
+def test_a_burst_spans_weeks_though_a_batch_opens_only_its_own(feeder_of, tmp_path):
+    feeder, midnight = feeder_of(ActivityBursts), 4 * 24 + 12
+    feeder.deliver([txn(k, at=after(hours=midnight, minutes=-k)) for k in (15, 45)])
+    [sunday] = tmp_path.glob("job/table/*/part=*/*.parquet")
+    content = sunday.read_bytes()
+    sunday.write_bytes(UNREADABLE)
+    feeder.deliver([txn(k, at=after(hours=midnight, minutes=k)) for k in (15, 45)])
+    sunday.write_bytes(content)
+    assert values(feeder.job.read(), "n_rows", "total_amount") == [(4, 400)]
+
+
 def test_a_waiting_record_shows_at_once_and_is_settled_later(feeder_of):
     feeder = feeder_of(PendingSettlement)
     pending = [txn(k, transaction_status="Pending") for k in (1, 2)]
