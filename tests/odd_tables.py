@@ -40,7 +40,10 @@ _CHOICES = {
     "kyc_status": ["Verified"] * 3 + ["verified", "Verified ", "Vérifié", "Pending", None],
     "is_fraud": [0] * 14 + [1, 2, -1, None],
     "counterparty_id": [1, 1, 1, None, *range(2, 18)],
-    "narration": ["SHOP REF1", 'gift, "big"', "счёт оплачен", "", None],
+    "narration": [
+        *["SHOP REF1", "A REFUND REF2 REF3", " REF4", 'gift, "big"', "счёт оплачен"],
+        *["a\\\\b, c", "cut\roff", "", None],
+    ],
 }
 _AMOUNTS = ["100"] * 9 + ["300", "300.01", "0", "-19.50", "40000", "50000", "50000.01", None]
 _BALANCES = ["499.99", "500", "600", "400", "-0.01", None]
@@ -51,7 +54,10 @@ _BAD_FIELDS = [
     *["9223372036854775808", "99999999999999999.00", "2023-02-30", "2023-2-3", "31/01/2024"],
     *["9:05", "19:05", "9:05:07", "2023-03-12 02:30:00.000000", "2023-01-01 24:00:00.000000"],
 ]
-_BAD_LINES = ["", "   ", "*** junk ***", "# remark", ",,,", '5,6,2023-01-01,"never closed, 7']
+_BAD_LINES = [
+    *["", "   ", "\t", "\r", "*** junk ***", "# remark", ",,,", "7,8\r"],
+    *['5,6,2023-01-01,"never closed, 7', '5,6,2023-01-01,"closed" ,7'],
+]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
