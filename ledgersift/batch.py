@@ -5,7 +5,7 @@ Every output replaces its folder whole. After a run that stopped half way, just
 
 import time
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, ROW_RULES, RiskPolicy, RowRule, Settings
+from ledgersift.functions.columns import holds, present
 from ledgersift.functions.status import is_success
 from ledgersift.operators import alerts, enrichment, quality, quality_text, summaries
-from ledgersift.session import configured
+from ledgersift.schema import AMOUNT
 from ledgersift.sources import csv_feed, sinks
+from ledgersift.sources.folders import stage
 
 # The folders that a run writes.
 REPORT = "quality_report"
@@ -26,9 +28,6 @@ MONTHLY = "monthly_summary"
 CUSTOMERS = "customer_risk_profile"
 OUTPUTS = (REPORT, CLEAN, ALERTS, MONTHLY, CUSTOMERS)
 
-# Without this a cached table keeps all its shuffle partitions, and a small run writes tiny files.
-_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 
 def run(
     spark: SparkSession,
@@ -53,30 +52,43 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Write the chosen outputs of typed raw rows, and return each as read back.
 
-    For the report, its findings are returned. Customers' histories are sorted only once: writing
-    the clean rows fills a cache, from which the smaller outputs are then written.
+    For the report, its findings are returned. Nothing is cached, and whole rows are shuffled only
+    once, for the clean table. Alerts and profiles then read the few columns they need from it.
     """
-    spark = raw.sparkSession
-    with configured(spark, _COALESCED_CACHE):
-        history = enrichment.with_previous_amount(raw).persist()
-    try:
-        large_from = enrichment.large_threshold(raw, settings)
-        enriched = enrichment.with_derived(history, large_from, settings)
-        writers = {
-            REPORT: partial(write_report, raw, rules=settings.rules),
-            CLEAN: partial(write_clean, enriched),
-            ALERTS: partial(write_alerts, enriched, policy=settings.policy),
-            MONTHLY: partial(write_monthly_summary, raw),
-            CUSTOMERS: partial(write_customer_profiles, enriched, policy=settings.policy),
+    spark, policy = raw.sparkSession, settings.policy
+    history = enrichment.customer_history(raw, AMOUNT)
+
+    def write(writers: dict[str, Callable[[str], DataFrame]]) -> dict[str, Future]:
+        return {
+            name: pool.submit(inheritable_thread_target(spark)(writer), f"{output_dir}/{name}")
+            for name, writer in writers.items()
+            if name in outputs
         }
-        written = {}
-        for wave in ((REPORT, MONTHLY, CLEAN), (ALERTS, CUSTOMERS)):
-            chosen = [name for name in wave if name in outputs]
-            tasks = [partial(writers[name], f"{output_dir}/{name}") for name in chosen]
-            written.update(zip(chosen, _side_by_side(spark, tasks)))
-        return written
-    finally:
-        history.unpersist()
+
+    # Independent writes run at once, so that one's last tasks do not leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        running = write(
+            {
+                CLEAN: partial(write_clean, enrichment.enrich(raw, settings, history)),
+                REPORT: partial(write_report, raw, rules=settings.rules),
+                MONTHLY: partial(write_monthly_summary, raw),
+            }
+        )
+        # Folders cannot tell a null state from an empty one, so such rows are not read back.
+        is_stored = holds(is_success() & (F.col("state") != "") & F.lit(CLEAN in outputs))
+        others = enrichment.enrich_where(raw, ~is_stored, settings, history)
+        judged = stage(others.select(*alerts.ALERT_COLUMNS), "unpublished")
+        if CLEAN in outputs:
+            stored = running[CLEAN].result().where(present("state"))
+            judged = judged.union(stored.select(*alerts.ALERT_COLUMNS))
+        export = partial(write_customer_profiles, policy=policy, n_files=settings.customer_files)
+        running |= write(
+            {
+                ALERTS: partial(write_alerts, judged, policy=policy),
+                CUSTOMERS: partial(export, judged),
+            }
+        )
+    return {name: task.result() for name, task in running.items()}
 
 
 def write_report(raw: DataFrame, path: str, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:
@@ -94,9 +106,14 @@ def write_clean(enriched: DataFrame, path: str) -> DataFrame:
 def backfill_clean(
     raw: DataFrame, path: str, states: Sequence[str], settings: Settings = Settings()
 ) -> DataFrame:
-    """Rebuild some states of the clean table from all raw rows, and touch no other state."""
-    chosen = enrichment.enrich_where(raw, F.col("state").isin(*states) & is_success(), settings)
-    return sinks.replace_partitions(chosen, path, "state")
+    """Rebuild some states of the clean table from all raw rows, and touch no other state.
+
+    A chosen state that no longer has any rows loses those that were stored for it.
+    """
+    is_chosen = F.col("state").isin(*states) & is_success()
+    [filled] = raw.where(is_chosen).agg(F.collect_set("state")).first()
+    chosen = enrichment.enrich_where(raw, is_chosen, settings)
+    return sinks.replace_partitions(chosen, path, "state", emptied=set(states) - set(filled))
 
 
 def write_alerts(enriched: DataFrame, path: str, policy: RiskPolicy = POLICY) -> DataFrame:
@@ -112,11 +129,11 @@ def write_monthly_summary(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_customer_profiles(
-    enriched: DataFrame, path: str, policy: RiskPolicy = POLICY
+    enriched: DataFrame, path: str, policy: RiskPolicy = POLICY, n_files: int = 1
 ) -> DataFrame:
     """Write the risk profiles of the successful rows as CSV, riskiest customer first."""
     profiles = summaries.customer_profiles(enrichment.successful(enriched), policy)
-    return sinks.write_sorted_csv(profiles, path, summaries.riskiest_first())
+    return sinks.write_sorted_csv(profiles, path, summaries.riskiest_first(), n_files)
 
 
 def run_summary(written: dict[str, DataFrame], n_columns: int) -> DataFrame:
@@ -140,10 +157,3 @@ def run_summary(written: dict[str, DataFrame], n_columns: int) -> DataFrame:
         size(MONTHLY).alias("monthly_rows"),
         size(CUSTOMERS).alias("customer_rows"),
     )
-
-
-def _side_by_side(spark: SparkSession, tasks: list[Callable[[], DataFrame]]) -> list[DataFrame]:
-    """Run independent writes at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-    return [task.result() for task in running]

@@ -67,3 +67,5 @@ class Settings:
     exact_quantile: bool = False
     # The day from which the age of a transaction is counted; None means today.
     as_of: date | None = None
+    # The files of the customer export. More than one lets as many tasks write it.
+    customer_files: int = 1

@@ -3,19 +3,22 @@
 Every step keeps all rows and passes unknown columns through.
 """
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, USD_RATE, RiskPolicy, Settings
 from ledgersift.functions import clock, money, risk
 from ledgersift.functions.columns import named
 from ledgersift.functions.status import is_success
-from ledgersift.operators import quantiles
+from ledgersift.operators import quantiles, ranking
+from ledgersift.operators.skew import join_null_safe
 from ledgersift.operators.timeline import Timeline
-from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY
+from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY, RECORD_KEY
+from ledgersift.sources.folders import stage
 
 UPPER_CASED = ("transaction_direction", "transaction_status", "account_type", "kyc_status")
 
@@ -45,22 +48,53 @@ CALENDAR_PARTS = {
 }
 
 
-def enrich(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """All steps together. The shuffle comes first, so that no derived column travels in it."""
-    return with_derived(with_previous_amount(rows), large_threshold(rows, settings), settings)
+def enrich(
+    rows: DataFrame, settings: Settings = Settings(), history: Timeline | None = None
+) -> DataFrame:
+    """All steps together. The shuffle comes first, so that no derived column travels in it.
+
+    Passing ``customer_history(rows, AMOUNT)`` saves looking for hot customers once more.
+    """
+    sequenced = (history or customer_history(rows, AMOUNT)).previous(previous_amount=AMOUNT).rows
+    return with_derived(sequenced, large_threshold(rows, settings), settings)
 
 
-def enrich_where(rows: DataFrame, wanted: Column, settings: Settings = Settings()) -> DataFrame:
+def enrich_where(
+    rows: DataFrame,
+    wanted: Column,
+    settings: Settings = Settings(),
+    history: Timeline | None = None,
+) -> DataFrame:
     """The ``wanted`` rows, enriched as part of the whole table.
 
     Any other row may still precede one of them, but is shuffled with only its place and amount.
     """
     needed = {"customer_id", *HISTORY_ORDER, AMOUNT}
     others = [name for name in rows.columns if name not in needed]
-    stripped = rows.withColumn("_wanted", wanted).withColumns(
+    history = history or customer_history(rows, AMOUNT)
+    stripped = history.frame.withColumn("_wanted", wanted).withColumns(
         {name: F.when(F.col("_wanted"), named(name)) for name in others}
     )
-    return enrich(stripped, settings).where("_wanted").drop("_wanted")
+    return enrich(rows, settings, replace(history, frame=stripped)).where("_wanted").drop("_wanted")
+
+
+def enrich_newest(rows: DataFrame, n: int, settings: Settings = Settings()) -> DataFrame:
+    """The ``n`` last received rows, enriched as part of the whole table and numbered by ``place``.
+
+    They are picked first. Their predecessors are then the maximum of a scan of narrow columns, so
+    nothing of the table is shuffled or sorted.
+    """
+    place, copies = F.struct(*HISTORY_ORDER, AMOUNT), Window.partitionBy(*RECORD_KEY)
+    newest = stage(ranking.top(rows, [F.desc("received_at"), "transaction_id"], n), "newest")
+    picked = F.broadcast(newest.select("place", "customer_id", place.alias("picked")))
+    earlier = join_null_safe(rows, picked, ["customer_id"]).where(place < F.col("picked"))
+    predecessors = earlier.groupBy("place").agg(F.max(place)[AMOUNT].alias("previous_amount"))
+    # Every copy of a record but the first follows its twin.
+    is_first_copy = F.col("place") == F.min("place").over(copies)
+    sequenced = newest.join(F.broadcast(predecessors), "place", "left").withColumn(
+        "previous_amount", F.when(is_first_copy, F.col("previous_amount")).otherwise(F.col(AMOUNT))
+    )
+    return with_derived(sequenced, large_threshold(rows, settings), settings).orderBy("place")
 
 
 def with_derived(rows: DataFrame, large_from: Column, settings: Settings = Settings()) -> DataFrame:

@@ -7,15 +7,19 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import money
+from ledgersift.functions.columns import present
 from ledgersift.schema import AMOUNT
 
-# The rank error of an estimate is at most the inverse of this.
+# The rank error of a sketch is at most the inverse of this.
 SKETCH_ACCURACY = 400
 
+# A big table has too many input splits for one task to merge their sketches, so this many share it.
+LANES = 256
+
 # The first histogram of the exact search has this many bins per doubling of the amount, so under
 # 62,000 for all 18-digit amounts. Each later one splits a bin into ``_SPLIT`` parts.
 _BINS_PER_DOUBLING = 512
@@ -30,13 +34,28 @@ class _Bracket(NamedTuple):
     rank: int
 
 
+def in_lanes(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns, and a ``lane`` that all rows of an input split share."""
+    return rows.select(*columns, (F.spark_partition_id() % LANES).alias("lane"))
+
+
 def estimate(rows: DataFrame, quantile: float) -> Column:
     """An estimated quantile, from one pass that runs only if the column is used.
 
-    It is a double: the sketch works in doubles, and the widest amounts overflow on the way back.
+    Each lane merges the sketches of its splits into ``SKETCH_ACCURACY`` evenly spaced amounts, each
+    standing for as many rows. So the last task sees a bounded number of rows, and the rank error is
+    under twice that of a sketch. The result is a double: the sketch works in doubles, and the
+    widest amounts overflow on the way back.
     """
-    as_double = F.col(AMOUNT).cast("double")
-    return rows.agg(F.percentile_approx(as_double, quantile, SKETCH_ACCURACY)).scalar()
+    middles = (f"{(step + 0.5) / SKETCH_ACCURACY}D" for step in range(SKETCH_ACCURACY))
+    shares = F.expr(f"array({', '.join(middles)})")
+    amounts = in_lanes(rows.where(present(AMOUNT)), F.col(AMOUNT).cast("double"))
+    sketch = F.percentile_approx(AMOUNT, shares, SKETCH_ACCURACY)
+    lanes = amounts.groupBy("lane").agg(F.count("*").alias("n"), sketch.alias("marks"))
+    marks = lanes.select("n", F.explode("marks").alias("mark"))
+    so_far, total = (F.sum("n").over(w) for w in (Window.orderBy("mark"), Window.partitionBy()))
+    reached = marks.withColumn("is_reached", so_far >= total * F.lit(Decimal(str(quantile))))
+    return reached.where("is_reached").agg(F.min("mark")).scalar()
 
 
 def exact(rows: DataFrame, quantiles: Sequence[float]) -> list[Decimal | None]:

@@ -14,6 +14,7 @@ from ledgersift.functions import money
 from ledgersift.functions.columns import named, present
 from ledgersift.functions.status import is_success
 from ledgersift.operators import quality, quantiles
+from ledgersift.operators.quantiles import in_lanes
 from ledgersift.schema import AMOUNT
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in 8 KB.
@@ -25,8 +26,6 @@ _KLL_SIZE = 2000
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _COUNTER_ERROR = 3.5
 
-_LANES = 256
-
 
 def large_amount_threshold(rows: DataFrame, quantile: float = LARGE_QUANTILE) -> DataFrame:
     """The estimated quantile of the amounts, and exactly how many amounts reach it.
@@ -49,7 +48,7 @@ def segment_quantiles(rows: DataFrame, percentiles: tuple[int, ...] = (50, 95, 9
     The sketch keeps whole cents, so every estimate is an amount that occurs, however wide.
     """
     lanes = (
-        _in_lanes(rows.where(present(AMOUNT)), "state", "channel", money.in_cents().alias("cents"))
+        in_lanes(rows.where(present(AMOUNT)), "state", "channel", money.in_cents().alias("cents"))
         .groupBy("state", "channel", "lane")
         .agg(
             F.count("*").alias("n"),
@@ -110,7 +109,7 @@ def heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     sketch = F.expr(f"approx_top_k_accumulate(customer_id, {counters})")
     frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
-        _in_lanes(rows.where(present("customer_id")), "customer_id")
+        in_lanes(rows.where(present("customer_id")), "customer_id")
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         # A constant key gives no row for an empty table, which has no sketch to estimate from.
@@ -129,7 +128,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         hashes.append(F.when(F.isnotnull(value), F.xxhash64(value)).alias(hashed))
         sketch = F.hll_sketch_agg(hashed, _LOG_REGISTERS)
         profiles.append(F.struct(F.lit(name), F.count("*"), F.count(hashed), sketch))
-    laned = _in_lanes(rows, *hashes)
+    laned = in_lanes(rows, *hashes)
     all_columns = F.array(*profiles).alias("profiles")
     # The profile of no rows makes every column appear even for an empty table.
     blank = laned.limit(0).agg(all_columns)
@@ -142,8 +141,3 @@ def column_profile(rows: DataFrame) -> DataFrame:
         quality.percent(null_count, F.greatest(n_rows, F.lit(1))).alias("null_percent"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
-
-
-def _in_lanes(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Some columns, and a ``lane`` that all rows of an input split share."""
-    return rows.select(*columns, (F.spark_partition_id() % _LANES).alias("lane"))

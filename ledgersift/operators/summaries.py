@@ -1,5 +1,7 @@
 """Monthly totals and customer risk profiles of clean transactions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,9 +99,10 @@ def tier_migration(clean: DataFrame, policy: RiskPolicy = POLICY) -> DataFrame:
     return moves.groupBy(*moves.columns).agg(F.count("*").alias("n_customers"))
 
 
-def riskiest_first() -> list[Column]:
+def riskiest_first(value: Callable[[str], Column] = F.col) -> list[Column]:
     """The order of customer profiles. The id breaks ties, so that the order is total."""
-    return [*map(F.desc, ["fraud_incidents", "max_risk_score"]), F.asc_nulls_last("customer_id")]
+    risks = (value(name).desc() for name in ("fraud_incidents", "max_risk_score"))
+    return [*risks, value("customer_id").asc_nulls_last()]
 
 
 def riskiest_customers(clean: DataFrame, n: int) -> DataFrame:

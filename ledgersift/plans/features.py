@@ -1,11 +1,13 @@
 """The enriched table, and each of its column groups on its own beside the record key."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import Settings
 from ledgersift.functions import risk
-from ledgersift.operators import currency, enrichment, ranking
+from ledgersift.operators import currency, enrichment
 from ledgersift.plans import sql_parts as sql
 from ledgersift.plans.books import REPORTING_DAY, SETTINGS
 from ledgersift.schema import AMOUNT, RECORD_KEY
@@ -47,10 +49,11 @@ def _keyed_sql(*columns: str) -> str:
     return f"SELECT {', '.join([*RECORD_KEY, *columns])} FROM ({EXACTLY_ENRICHED_SQL})"
 
 
-def enriched_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def enriched_preview(
+    spark: SparkSession, data_dir: str, n: int = 5, settings: Settings = SETTINGS
+) -> DataFrame:
     """Show the last received rows fully enriched, as a quick look at a run."""
-    newest_first = [F.desc("received_at"), "transaction_id", "previous_amount"]
-    return ranking.top(enriched_transactions(spark, data_dir), newest_first, n)
+    return enrichment.enrich_newest(transactions(spark, data_dir), n, settings)
 
 
 def clean_transactions(
@@ -98,9 +101,9 @@ def hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
 HOUR_BAND_SQL = _keyed_sql("transaction_hour", "hour_band")
 
 
-def transaction_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_age(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Count the days from each transaction to the reporting day."""
-    rows = enrichment.with_age(transactions(spark, data_dir), REPORTING_DAY)
+    rows = enrichment.with_age(transactions(spark, data_dir), as_of)
     return _keyed(rows, _DATE, "days_since_txn")
 
 

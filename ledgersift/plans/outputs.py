@@ -76,11 +76,12 @@ def monthly_summary_export(
 
 
 def customer_risk_profile_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, customer_files: int = 1
 ) -> DataFrame:
     """Export the customers' risk profiles as CSV, riskiest first."""
     path = output_folder(spark, output_dir, batch.CUSTOMERS)
-    return batch.write_customer_profiles(enrichment.scored(transactions(spark, data_dir)), path)
+    scored = enrichment.scored(transactions(spark, data_dir))
+    return batch.write_customer_profiles(scored, path, n_files=customer_files)
 
 
 def regional_clean_read(

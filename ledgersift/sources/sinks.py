@@ -4,20 +4,17 @@ Each replaces what its folder held and returns the rows as read back from the ne
 """
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgersift.functions.columns import named
 from ledgersift.session import shuffle_width
-from ledgersift.sources.folders import stage_counted
+from ledgersift.sources.folders import checkpointed, child_names
 
 log = logging.getLogger(__name__)
 
-# An export stays a single file up to this many rows, about a gigabyte.
-ROWS_PER_CSV_FILE = 10_000_000
-
 # One task writes this many shuffle partitions, so that dividing them among folders still leaves
 # files of a useful size.
 PARTITIONS_PER_WRITER = 8
@@ -34,9 +31,18 @@ _CSV_DIALECT = {
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0null\0"}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet from the rows as they are spread, with no shuffle."""
-    return _write_parquet(rows, path, partition_by, "static")
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), scope: str = "static"
+) -> DataFrame:
+    """Write Parquet from the rows as they are spread, with no shuffle.
+
+    With the scope ``dynamic``, only the partitions that get rows are replaced.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    log.info("Wrote %s", path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(named, rows.columns))
 
 
 def write_partitioned(
@@ -47,15 +53,31 @@ def write_partitioned(
     The rows are not shuffled by ``column``, so a big value is shared among all tasks. Null and
     empty text share a folder and are read back as null.
     """
-    return _write_parquet(_arranged(rows, column, order), path, [column], "static")
+    return write_parquet(_arranged(rows, column, order), path, [column])
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, emptied: Collection[str] = ()
+) -> DataFrame:
     """Replace the folders of the values that ``column`` has in the rows, and no other file.
 
-    A value that has no rows keeps its folder, so that an empty extract cannot wipe out data.
+    The folders of the ``emptied`` values are replaced by ones without rows. They come first, so
+    that a row which moves from one of them is never stored twice.
     """
-    return _write_parquet(_arranged(rows, column, ()), path, [column], "dynamic")
+    spark = rows.sparkSession
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    names = {naming.getPartitionPathString(column, value) for value in emptied}
+    for name in names.intersection(child_names(spark, path)):
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
+    return write_parquet(_arranged(rows, column, ()), path, [column], scope="dynamic")
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str) -> DataFrame | None:
+    """A table with one folder per text in ``column``. Without folders it has no schema: None."""
+    if not any(name.startswith(f"{column}=") for name in child_names(spark, path)):
+        return None
+    schema = spark.read.parquet(path).drop(column).schema.add(column, "string")
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_small_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
@@ -64,16 +86,21 @@ def write_small_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -
 
 
 def write_sorted_csv(
-    rows: DataFrame,
-    path: str,
-    order: Sequence[Column | str],
-    rows_per_file: int = ROWS_PER_CSV_FILE,
+    rows: DataFrame, path: str, order: Sequence[Column | str], n_files: int = 1
 ) -> DataFrame:
-    """Write sorted header CSV: one file, or for more rows several whose names follow the order."""
-    staged, n_rows = stage_counted(rows, "export")
-    n_files = math.ceil(n_rows / rows_per_file)
-    files = staged.repartitionByRange(n_files, *order) if n_files > 1 else staged.coalesce(1)
-    return _write_csv(files.sortWithinPartitions(*order), path)
+    """Write sorted header CSV as one file, or as up to ``n_files`` whose names follow the order.
+
+    All tasks share the sorting. The writer of a single file only copies ranges that are in order.
+    """
+    if n_files > 1:
+        ranges = rows.repartitionByRange(n_files, *order)
+        return _write_csv(ranges.sortWithinPartitions(*order), path)
+    return _write_csv(checkpointed(rows.orderBy(*order)).coalesce(1), path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV that this module has written; without a schema, as text."""
+    return spark.read.options(**_CSV_READING).csv(path, schema)
 
 
 def write_text(lines: DataFrame, path: str) -> None:
@@ -90,15 +117,7 @@ def _arranged(rows: DataFrame, column: str, order: Sequence[Column]) -> DataFram
     return rows.coalesce(n_writers).sortWithinPartitions(column, *order)
 
 
-def _write_parquet(rows: DataFrame, path: str, columns: Sequence[str], scope: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.parquet(path, partitionBy=list(columns) or None)
-    log.info("Wrote %s", path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*map(named, rows.columns))
-
-
 def _write_csv(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     log.info("Wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_CSV_READING).csv(path)
+    return read_csv(rows.sparkSession, path, rows.schema)

@@ -124,15 +124,40 @@ def test_a_backfill_leaves_other_states_files_alone(table_of, tmp_path):
     assert_same(stored.where("state = 'A'"), enrichment.enrich(rows, SETTINGS).where("state = 'A'"))
 
 
-def test_a_big_export_is_split_into_files_that_keep_the_order(spark, sample_dir, tmp_path):
+def test_a_backfill_empties_a_chosen_state_that_has_lost_its_rows(table_of, tmp_path):
+    batch.write_clean(enrichment.enrich(table_of([txn(1, state="A/'x"), txn(2)])), str(tmp_path))
+    corrected = table_of([txn(1, state="C"), txn(2)])
+    for _ in range(2):
+        stored = batch.backfill_clean(corrected, str(tmp_path), ["A/'x", "C", "Nowhere"])
+        assert values(stored, "transaction_id", "state") == [(1, "C"), (2, "North")]
+
+
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_an_export_has_the_files_asked_for_and_keeps_the_order(
+    spark, sample_dir, tmp_path, n_files
+):
     profiles = summary_jobs.customer_profiles(spark, sample_dir)
-    sinks.write_sorted_csv(profiles, str(tmp_path), summaries.riskiest_first(), rows_per_file=200)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sinks.write_sorted_csv(profiles, str(tmp_path), summaries.riskiest_first(), n_files)
     files = csv_rows(tmp_path)
     ranks = [descending_rank(c["fraud_incidents"], c["max_risk_score"]) for f in files for c in f]
-    assert len(files) > 1
+    assert len(files) == n_files
     assert ranks == sorted(ranks) and len(ranks) == profiles.count()
 
 
+def test_outputs_made_from_the_clean_table_lose_nothing(spark, odd_dir, tmp_path, as_if_huge):
+    written = batch.publish(transactions(spark, odd_dir), str(tmp_path))
+    assert_same(written[batch.ALERTS], query(odd_dir, alerts.FRAUD_ALERTS_SQL))
+    assert_same(written[batch.CUSTOMERS], query(odd_dir, summary_jobs.CUSTOMER_PROFILES_SQL))
+
+
+@pytest.mark.parametrize("n", [5, 1500])
+def test_the_preview_equals_the_top_of_the_enriched_table(spark, odd_dir, n):
+    order = "received_at DESC, transaction_id NULLS FIRST"
+    expected = query(odd_dir, f"{features.EXACTLY_ENRICHED_SQL} ORDER BY {order} LIMIT {n}")
+    assert_same(features.enriched_preview(spark, odd_dir, n, EXACT).drop("place"), expected)
+
+
 @pytest.mark.parametrize(
     "job, columns",
     [

@@ -25,7 +25,7 @@ def scanned_columns(plan: str) -> set[str]:
     [
         ("risk_score_breakdown", []),
         ("large_transactions_exact", []),
-        ("enriched_transactions", ["customer_id"]),
+        ("enriched_transactions", ["lane", "customer_id"]),
         ("spending_spikes", ["customer_id"]),
         ("balance_continuity_check", ["customer_id", "transaction_id"]),
     ],
@@ -34,6 +34,12 @@ def test_splitting_hot_keys_adds_no_shuffle(spark, sample_dir, as_if_huge, name,
     assert shuffle_keys(plan_of(JOBS[name](spark, sample_dir))) == keys
 
 
+def test_the_preview_looks_up_predecessors_in_narrow_columns(spark, small_dir):
+    plan = plan_of(JOBS["enriched_preview"](spark, small_dir))
+    table_scans = "".join(line for line in plan.splitlines() if "bank_txns" in line)
+    assert len(scanned_columns(table_scans)) == 6 and "customer_id" not in shuffle_keys(plan)
+
+
 def test_the_rate_calendar_is_broadcast(spark, small_dir):
     plan = plan_of(JOBS["usd_at_daily_rate"](spark, small_dir))
     assert "BroadcastHashJoin" in plan and not shuffle_keys(plan)
