@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import present
+from ledgersift.operators.skew import LookupJoin
 from ledgersift.schema import RECORD_KEY
 from ledgersift.sources.folders import stage
 
-# Every narration holds this empty word. Its rule, the commonest category, is the last resort.
+# The rule of this empty word is the commonest category, for narrations without a known word.
 _ANY_TEXT = ""
 
 # Imagined counterexamples for each word, which keep rare words from looking certain.
@@ -30,27 +31,27 @@ def learn(labelled: DataFrame) -> DataFrame:
     seen = (
         labelled.where(present("known_category"))
         .distinct()
-        .select(F.explode(_words()).alias("word"), F.col("known_category").alias("category"))
-        .groupBy("word", "category")
+        .withColumn("word", F.explode(F.array_append(_words(), _ANY_TEXT)))
+        .groupBy("word", F.col("known_category").alias("category"))
         .count()
     )
     rules = seen.groupBy("word").agg(
         F.max(F.struct("count", "category"))["category"].alias("category"),
         (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
     )
-    # Staged rules are broadcast while they are few. If not, adaptive execution splits hot words.
     return stage(rules, "category_rules")
 
 
 def predict(rules: DataFrame, unseen: DataFrame) -> DataFrame:
     """One row per distinct record of ``examples``, with its ``predicted_category``."""
-    words = unseen.select(*RECORD_KEY, "known_category", F.explode(_words()).alias("word"))
-    best_rule = F.max(F.struct("reliability", "category"))
-    votes = words.join(rules, "word", "left").groupBy(*RECORD_KEY, "known_category")
-    return votes.agg(best_rule["category"].alias("predicted_category"))
+    words = unseen.select(*RECORD_KEY, "known_category", F.explode_outer(_words()).alias("word"))
+    votes = LookupJoin(words, ["word"]).join(rules, "left").groupBy(*RECORD_KEY, "known_category")
+    best = votes.agg(F.max(F.struct("reliability", "category"))["category"].alias("best"))
+    commonest = rules.where(F.col("word") == _ANY_TEXT).agg(F.max("category")).scalar()
+    return best.withColumn("predicted_category", F.coalesce("best", commonest)).drop("best")
 
 
 def _words() -> Column:
     """The distinct runs of letters in any script. Digits are mostly serial numbers."""
     letters = F.regexp_extract_all(F.upper("narration"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.array_append(F.array_distinct(letters), _ANY_TEXT)
+    return F.array_distinct(letters)

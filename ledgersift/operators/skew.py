@@ -116,17 +116,42 @@ class LookupJoin:
         if size is not None and can_broadcast(lookup, size):
             return join_null_safe(self._rows, F.broadcast(lookup), self._key, how)
         if self._hot is None:
-            return join_null_safe(self._rows, lookup, self._key, how)
+            return self._shuffle_join(self._rows, lookup, how)
         hot_rows, other_rows = split(self._rows, self._hot)
         hot_lookup, _ = split(lookup, self._hot)
         in_place = join_null_safe(hot_rows, F.broadcast(hot_lookup), self._key, how)
-        return in_place.unionByName(join_null_safe(other_rows, lookup, self._key, how))
+        return in_place.unionByName(self._shuffle_join(other_rows, lookup, how))
+
+    def _shuffle_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, lookup, self._key, how)
 
     @cached_property
     def _hot(self) -> DataFrame | None:
         return hot_keys(self._same_keys, self._key, self._n_rows)
 
 
+class RepeatedJoin(LookupJoin):
+    """A ``LookupJoin`` for the many lookups of an iteration, on keys that are never null.
+
+    The first lookup that is too big to broadcast has the rows shuffled and sorted by key. They are
+    kept so until ``close``, and later joins shuffle only their lookups. Give it staged rows, from
+    which the share of a lost executor can be made again.
+    """
+
+    _arranged: DataFrame | None = None
+
+    def close(self) -> None:
+        """Release the kept rows."""
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+    def _shuffle_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        if self._arranged is None:
+            spread = rows.repartition(shuffle_width(rows.sparkSession), *self._key)
+            self._arranged = spread.sortWithinPartitions(*self._key).persist()
+        return self._arranged.join(lookup, list(self._key), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,6 +1,8 @@
 """Splitting hot keys spreads the work and never changes a result."""
 
+import re
 from collections import Counter
+from contextlib import closing
 from random import Random
 
 import pyarrow as pa
@@ -10,12 +12,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgersift.operators import behaviour, skew
+from ledgersift.operators.components import connected_components
 from ledgersift.operators.timeline import Timeline, running_max, running_sum
 from ledgersift.session import MAX_BROADCAST_BYTES, configured
+from ledgersift.sources.folders import stage
 from tests.support import after, plan_of, txn, values
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # Each example runs Spark jobs, so there are few of them.
 few_examples = settings(
     max_examples=6,
@@ -116,6 +125,24 @@ def test_lookup_join_equals_the_plain_join(spark, how):
     assert values(skew.join_lookup(rows, lookup, ["key"], how)) == values(plain)
 
 
+def test_repeated_joins_spread_a_hub_and_shuffle_the_rows_once(spark):
+    rows = stage(spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key"), "rows")
+    with configured(spark, PLAIN_SHUFFLES), closing(skew.RepeatedJoin(rows, ["key"])) as joins:
+        for size in (60_000, 30_000):
+            joined = joins.join(spark.range(size).toDF("key"), size=size)
+            assert joined.count() == 30_000 + size // 2 and largest_task_share(joined) < 0.3
+            [rows_side] = re.findall(r"SortMergeJoin(.*?)InMemoryTableScan", plan_of(joined), re.S)
+            assert "Exchange" not in rows_side
+
+
+def test_no_task_takes_a_giant_component_whole(spark):
+    spokes = spark.range(2, 40_000).selectExpr("id % 2 AS a", "id AS b")
+    with configured(spark, PLAIN_SHUFFLES):
+        found = connected_components(spokes.union(spark.sql("SELECT 2, 3")))
+        assert found.select("component").distinct().count() == 1
+        assert largest_task_share(found) < 0.3
+
+
 def test_only_tables_of_a_proven_size_may_be_broadcast(spark):
     numbers = spark.range(1)
     with configured(spark, {MAX_BROADCAST_BYTES.name: "1000"}):

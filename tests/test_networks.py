@@ -52,3 +52,37 @@ def test_risk_follows_the_money_and_adds_up_to_one(table_of):
 def test_without_fraud_there_is_no_risk(table_of):
     ranked = networks.risk_rank(table_of([transfer(1, 10, 11, hours=0)]), steps=2)
     assert values(ranked) == [(10, False, 0.0), (11, False, 0.0)]
+
+
+def test_opposite_transfers_in_one_second_are_one_round_trip(table_of):
+    rows = [transfer(1, 10, 11, hours=0), transfer(2, 11, 10, hours=0)]
+    rows += [transfer(3, 11, 10, hours=168), transfer(4, 11, 10, hours=168.001)]
+    trips = networks.round_trips(table_of(rows))
+    found = values(trips, "transaction_id", "outbound_transaction_id", "gap_seconds")
+    assert found == [(2, 1, 0), (3, 1, 604_800)]
+
+
+def test_each_leg_is_matched_once_and_only_on_its_own_day(table_of):
+    credit = {"transaction_direction": "Credit"}
+    rows = [transfer(k, 10, 11, hours=0) for k in (1, 2, 3)]
+    rows += [transfer(4, 11, 10, hours=1, **credit), transfer(5, 11, 10, hours=24, **credit)]
+    assert values(networks.reconcile_legs(table_of(rows))) == [(2024, 1, 1, 2, 1, 100, 200, 100)]
+
+
+def test_debits_spend_the_oldest_credits_and_never_later_ones(table_of):
+    moves = [(0, -30), (1, 100), (2, 50), (86_402, -120), (86_403, -70), (86_404, 10)]
+    rows = [
+        txn(k, abs(n), after(seconds=at), transaction_direction="Credit" if n > 0 else "Debit")
+        for k, (at, n) in enumerate(moves)
+    ]
+    assert values(networks.pass_through(table_of(rows))) == [(1, 160, 220, 70, 10, 20, 0.125)]
+
+
+def test_a_purchase_makes_a_victim_from_one_to_thirty_days_before_the_fraud(table_of):
+    rows = [txn(k, customer_id=k, is_fraud=1) for k in range(4)]
+    rows += [
+        txn(9, at=after(days=-days), customer_id=k, narration="Bad REFILLS REF7")
+        for k, days in enumerate([0, 1, 30, 31, 5])
+    ]
+    rows += [txn(9, customer_id=k, narration="Good REF8") for k in range(10, 14)]
+    assert values(networks.compromise_points(table_of(rows))) == [("Bad REFILLS", 4, 2, 0.5, 2.0)]
