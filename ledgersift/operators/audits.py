@@ -49,11 +49,12 @@ def spellings(rows: DataFrame) -> DataFrame:
     return usual.withColumn("is_variant", F.col("raw_value") != F.col("usual_value"))
 
 
-def column_outages(rows: DataFrame, min_expected: int = 20) -> DataFrame:
+def column_outages(rows: DataFrame) -> DataFrame:
     """The days of arrival on which a column had under half the values that it usually has.
 
-    ``expected_values`` is the day's rows times the column's filled share over all days. Days that
-    expect fewer than ``min_expected`` are too small to judge.
+    ``expected_values`` is the day's rows times the column's filled share over all days. Every day
+    is judged, however small. ``evidence`` is the shortfall in standard deviations of a binomial
+    count: below about 3, chance can explain it.
     """
     counts = [F.struct(F.lit(name), F.count(named(name))) for name in rows.columns]
     days = (
@@ -64,8 +65,9 @@ def column_outages(rows: DataFrame, min_expected: int = 20) -> DataFrame:
     all_days = Window.partitionBy("column_name")
     filled_share = F.sum("n_values").over(all_days) / F.sum("n_rows").over(all_days)
     judged = days.withColumn("expected_values", F.col("n_rows") * filled_share)
-    expected = F.col("expected_values")
-    return judged.where((expected >= min_expected) & (F.col("n_values") < expected / 2))
+    expected, found = F.col("expected_values"), F.col("n_values")
+    deviation = F.sqrt(expected * (1 - expected / F.col("n_rows")))
+    return judged.where(found < expected / 2).withColumn("evidence", (expected - found) / deviation)
 
 
 def late_arrivals(rows: DataFrame) -> DataFrame:

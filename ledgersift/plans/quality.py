@@ -210,7 +210,9 @@ def column_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_OUTAGES_SQL = """
-SELECT *, n_rows * (sum(n_values) OVER all_days / sum(n_rows) OVER all_days) AS expected_values
+SELECT *, n_rows * (sum(n_values) OVER all_days / sum(n_rows) OVER all_days) AS expected_values,
+    (expected_values - n_values) / sqrt(expected_values * (1 - expected_values / n_rows))
+        AS evidence
 FROM (
     UNPIVOT (
         SELECT received_at::DATE AS received_date, count(*) AS n_rows, count(COLUMNS(*))
@@ -218,7 +220,7 @@ FROM (
     ) ON COLUMNS(* EXCLUDE (received_date, n_rows)) INTO NAME column_name VALUE n_values
 )
 WINDOW all_days AS (PARTITION BY column_name)
-QUALIFY expected_values >= 20 AND 2 * n_values < expected_values
+QUALIFY 2 * n_values < expected_values
 """
 
 

@@ -142,13 +142,13 @@ def test_only_rules_marked_as_issues_fail_the_report(table_of):
     assert verdict_of(rows, [strict, RowRule("free", "transaction_amount = 0")]) == ("FAIL", 2)
 
 
-def test_an_outage_needs_a_big_enough_day_and_a_usually_filled_column(table_of):
+def test_an_outage_needs_a_usually_filled_column_but_no_big_day(table_of):
     def day_of(offset, n_rows, **changes):
         return [txn(k, at=after(days=offset), narration=None, **changes) for k in range(n_rows)]
 
     rows = day_of(0, 200) + day_of(1, 30, credit_score=None) + day_of(2, 5, credit_score=None)
     outages = values(audits.column_outages(table_of(rows)), "received_date", "column_name")
-    assert outages == [(after(days=1).date(), "credit_score")]
+    assert outages == [(after(days=n).date(), "credit_score") for n in (1, 2)]
 
 
 def test_null_ids_count_as_one_id(table_of):
