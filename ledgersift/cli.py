@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
@@ -11,13 +12,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 import ledgersift
-from ledgersift import batch, catalog
+from ledgersift import batch, catalog, erasure
 from ledgersift.config import USD_RATE, Settings
 from ledgersift.session import build_session
-from ledgersift.sources import csv_feed, tables
+from ledgersift.sources import compaction, csv_feed, tables
+from ledgersift.sources.receipts import StoredDataMismatch
 from ledgersift.streaming.ingest import CsvIngest
 from ledgersift.streaming.job import StreamJob
 
+_DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+
+# The parameters of ready-made jobs that the command line can set.
+_JOB_OPTIONS = {
+    "as_of": {**_DAY, "help": "the day that ages count up to, instead of today"},
+    "customer_files": {"type": int, "help": "split the customer export into this many files"},
+    "region": {"nargs": "+", "metavar": "STATE", "help": "the states to report on"},
+    "states": {"nargs": "+", "metavar": "STATE", "help": "the states to backfill"},
+    "loaded_until": {**_DAY, "help": "where the load before a backfill ends"},
+    "cutoffs": {**_DAY, "nargs": "+", "help": "the days on which a new delivery starts"},
+    "days": {**_DAY, "nargs": "+", "help": "the days to keep a version of the ledger for"},
+    "cutoff": {**_DAY, "help": "the first day that a model does not learn from"},
+    "first_day": {**_DAY, "help": "the first day of a report"},
+    "last_day": {**_DAY, "help": "the last day of a report"},
+    "start": {**_DAY, "help": "the first day of a forecast"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -27,17 +46,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(ledgersift.__name__).setLevel(logging.INFO)
     try:
         options.action(options)
-    except (AnalysisException, csv_feed.HeaderError) as error:
+    except (AnalysisException, csv_feed.HeaderError, StoredDataMismatch) as error:
         parser.exit(1, f"{error}\n")
 
 
 def _run_batch(options: Namespace) -> None:
     spark = build_session()
     settings = Settings(
-        usd_rate=options.usd_rate, exact_quantile=options.exact_quantile, as_of=options.as_of
+        usd_rate=options.usd_rate,
+        exact_quantile=options.exact_quantile,
+        as_of=options.as_of,
+        customer_files=options.customer_files,
     )
     types = {} if options.standard_types else None
-    layout = csv_feed.CsvLayout(types=types, date_format=options.date_format)
+    layout = csv_feed.CsvLayout(
+        types=types, date_format=options.date_format, numbers_by_value=not options.plain_numbers
+    )
     batch.run(spark, options.input, options.output, settings, layout).show(vertical=True)
 
 
@@ -51,13 +75,38 @@ def _run_job(options: Namespace) -> None:
     if options.output and not catalog.takes(job, "output_dir"):
         raise SystemExit(f"{options.name} keeps no files. Use --save to store its result.")
     folders = {"output_dir": options.output} if options.output else {}
-    result = job(build_session(), options.data, **folders)
+    result = job(build_session(), options.data, **folders, **_job_arguments(job, options))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
 
 
+def _job_arguments(job: catalog.Job, options: Namespace) -> dict:
+    """The ``_JOB_OPTIONS`` that were given, as the job takes them. Ages count up to today."""
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if catalog.takes(job, "as_of"):
+        given.setdefault("as_of", date.today())
+    if catalog.takes(job, "settings"):
+        names = given.keys() & {field.name for field in fields(Settings)}
+        given["settings"] = Settings(**{name: given.pop(name) for name in names})
+    if unknown := [_flag(name) for name in given if not catalog.takes(job, name)]:
+        raise SystemExit(f"{options.name} does not take {', '.join(unknown)}.")
+    return given
+
+
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
+
+def _run_erasure(options: Namespace) -> None:
+    erasure.erase(options.output, build_session().read.parquet(options.customers)).show()
+
+
+def _run_compaction(options: Namespace) -> None:
+    compaction.compact(build_session(), options.table, options.column, options.target_bytes)
+
+
 def _run_stream(options: Namespace) -> None:
     kind = catalog.STREAMS[options.name]
     if len(options.landing) != len(kind.feeds):
@@ -95,10 +144,12 @@ def _parser() -> ArgumentParser:
     run.set_defaults(action=_run_batch)
     run.add_argument("input", help="a header CSV file, or a folder of them")
     run.add_argument("output", help="the folder for the five outputs, which are replaced")
-    run.add_argument("--as-of", type=date.fromisoformat, help="the day that ages count up to")
+    run.add_argument("--as-of", **_JOB_OPTIONS["as_of"])
+    run.add_argument("--customer-files", default=1, **_JOB_OPTIONS["customer_files"])
     run.add_argument("--usd-rate", type=rate, default=USD_RATE, help="dollars per local unit")
     run.add_argument("--exact-quantile", action="store_true", help="find large amounts exactly")
     run.add_argument("--standard-types", action="store_true", help="numeric ids, no inference")
+    run.add_argument("--plain-numbers", action="store_true", help="read 700.0 and 1.5E7 as null")
     run.add_argument("--date-format", help="a Spark pattern, such as dd/MM/yyyy")
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(action=_list_jobs)
@@ -109,6 +160,19 @@ def _parser() -> ArgumentParser:
     job.add_argument("data", help="the folder that holds the tables")
     job.add_argument("--output", help="the folder in which a job that writes files keeps them")
     job.add_argument("--save", help="a new folder for the result as Parquet, instead of a preview")
+    for name, declaration in _JOB_OPTIONS.items():
+        job.add_argument(_flag(name), **declaration)
+
+    erase = commands.add_parser("erase", help="erase customers from the batch job's outputs")
+    erase.set_defaults(action=_run_erasure)
+    erase.add_argument("output", help="the folder that the batch job wrote")
+    erase.add_argument("customers", help="a Parquet table that lists each customer_id to erase")
+
+    compact = commands.add_parser("compact", help="merge the small files of a partitioned table")
+    compact.set_defaults(action=_run_compaction)
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument("--column", default="state", help="the column that names its folders")
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
 
     stream = commands.add_parser("stream", help="keep a table current from landing Parquet files")
     stream.set_defaults(action=_run_stream)

@@ -1,11 +1,13 @@
 """The command line."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import batch, catalog
 from ledgersift.cli import main
-from tests.support import arrow_table, txn, values, write_csv
+from tests.support import NOON, arrow_table, txn, values, write_csv
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +42,30 @@ def test_job_saves_its_result(folder_of, tmp_path):
     assert values(pq.read_table(tmp_path / "shape")) == [(1, 20)]
 
 
+def test_run_raises_the_alerts_of_a_feed_with_exported_numbers(tmp_path):
+    row = txn(1) | {"credit_score": "500.0", "is_fraud": "1.0", "transaction_amount": "1.5E7"}
+    main(["run", write_csv(tmp_path / "feed.csv", [row]), str(tmp_path / "out")])
+    assert values(pq.read_table(tmp_path / "out" / batch.ALERTS), "risk_score") == [70]
+
+
+@pytest.mark.parametrize("name", ["transaction_age", "enriched_transactions"])
+def test_job_counts_ages_to_the_given_day_or_today(folder_of, tmp_path, name):
+    data_dir = folder_of([txn(1)])
+    main(["job", name, data_dir, "--save", str(tmp_path / "then"), "--as-of", "2024-01-15"])
+    main(["job", name, data_dir, "--save", str(tmp_path / "now")])
+    then, now = values(pq.read_table(tmp_path), "days_since_txn")
+    assert then == 5 and abs(now - (date.today() - NOON.date()).days) <= 1
+
+
+def test_job_takes_a_region_only_if_it_has_one(folder_of, capsys):
+    data_dir = folder_of([txn(1, state="Far West"), txn(2)])
+    main(["job", "regional_clean_read", data_dir, "--region", "Far West", "South"])
+    shown = capsys.readouterr().out
+    assert "Far West" in shown and "North" not in shown
+    with pytest.raises(SystemExit, match="--region"):
+        main(["job", "table_shape", data_dir, "--region", "South"])
+
+
 def test_stream_catches_up_with_a_landing_folder(tmp_path, capsys):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("bank_txns", [txn(1, "123.45")]), tmp_path / "in" / "0.parquet")
