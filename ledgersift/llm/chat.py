@@ -125,10 +125,10 @@ def format_conversations(
     """
     segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("bigint")
     conversation = Window.partitionBy("conv_id", "segment")
-    turn_place = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    by_turn = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
     parts = (
         turns.select("conv_id", segment.alias("segment"), "turn", "role", "parts")
-        .withColumn("turn_place", turn_place)
+        .withColumn("turn_place", F.row_number().over(by_turn))
         .withColumn("n_parts", F.array_size("parts"))
         .select("*", F.posexplode_outer("parts").alias("part_place", "part"))
     )

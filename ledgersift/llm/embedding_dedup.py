@@ -128,7 +128,7 @@ def _has_direction(vector: Column) -> Column:
 def _meetings(
     vectors: DataFrame, n_vectors: int, hashing: StableHashing, threshold: float
 ) -> DataFrame:
-    """For each tile and linked vector ``a``, its ``n_links`` there and a vector ``b`` they reach."""
+    """Per tile and linked vector ``a``, its ``n_links`` there and a vector ``b`` they reach."""
     is_single = vectors.schema["vector"].dataType.elementType == FloatType()
     dtype = np.float32 if is_single else np.float64
     hashed = map_batches(

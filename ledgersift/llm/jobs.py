@@ -106,7 +106,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the common lines that each document loses, and digest the text that is left."""
     cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 COMMON_LINE_REMOVAL_SQL = r"""
@@ -121,7 +122,8 @@ common AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 40
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5),
 judged AS (
-    SELECT *, coalesce(doc_id <> keeper, false) AS goes FROM keyed LEFT JOIN common USING (line_key))
+    SELECT *, coalesce(doc_id <> keeper, false) AS goes
+    FROM keyed LEFT JOIN common USING (line_key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id

@@ -162,7 +162,9 @@ def keep_identified(
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     expose_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "lang_family": pa.string()})
+    fields = pa.struct(
+        {"lang_pred": pa.string(), "score": pa.float64(), "lang_family": pa.string()}
+    )
 
     @F.arrow_udf("lang_pred string, score double, lang_family string")
     def predict(texts: pa.Array) -> pa.Array:

@@ -156,7 +156,7 @@ def _places(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
 
 
 def _seats(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
-    """A row for each place in each copy of each pattern. ``progress`` spreads copies from 0 to 1."""
+    """A row per place in each copy of each pattern. ``progress`` spreads copies from 0 to 1."""
     lengths = pa.array(list(plan), pa.list_(pa.int64()))
     times = pa.array(list(plan.values()), pa.int64())
     table = pa.table({"pattern": np.arange(len(plan)), "size_classes": lengths, "times": times})

@@ -55,7 +55,8 @@ class NeighbourModel:
         furthest = np.partition(cosines, last, axis=1)[:, [last]].clip(min=0)
         rows, voters = np.nonzero(cosines >= furthest)
         votes = cosines[rows, voters]
-        cast, ayes = (np.bincount(rows, v, len(texts)) for v in (votes, votes * self.labels[voters]))
+        cast = np.bincount(rows, votes, len(texts))
+        ayes = np.bincount(rows, votes * self.labels[voters], len(texts))
         return np.divide(ayes, cast, out=has_words * self.labels.mean(), where=cast > 0)
 
 
@@ -152,7 +153,7 @@ def _gap_histogram(terms: np.ndarray) -> np.ndarray:
 
 
 def _latent_projection(examples: Sequence[Example], n_dimensions: int) -> np.ndarray:
-    """A randomised truncated SVD (Halko and others, 2011) that holds one block of rows at a time."""
+    """A randomised truncated SVD (Halko and others, 2011), one block of rows at a time."""
     frequencies = sum((block > 0).sum(axis=0) for block in _blocks(examples))
     idf = (1 + np.log((1 + len(examples)) / (1 + frequencies))).astype(np.float32)
 

@@ -162,7 +162,9 @@ def _repeated_starts(windows: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    placed = F.transform(windows, lambda w, start: F.struct(w.alias("window"), start.alias("start")))
+    placed = F.transform(
+        windows, lambda w, start: F.struct(w.alias("window"), start.alias("start"))
+    )
     return let(F.sort_array(placed), starts)
 
 

@@ -63,7 +63,8 @@ class Directory:
         code, entry = F.col(code_name), F.col(name)
         in_slot = _bucket(code, self.depth) == entry["slot"]
         in_shard = _bucket(code, entry["depth"]) == entry["shard"]
-        found = docs.withColumn(code_name, _code(self.key)).join(entries, in_slot & in_shard, "left")
+        coded = docs.withColumn(code_name, _code(self.key))
+        found = coded.join(entries, in_slot & in_shard, "left")
         return found.withColumn("shard", entry["shard"]).drop(name, code_name)
 
 

@@ -23,7 +23,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def seat(members: DataFrame, part: Column, n_parts: Column, n_open: Column) -> DataFrame:
-    """Each member of a ``bucket`` once per ``tile``, with flags for its side, ``left`` or ``right``.
+    """Each member of a ``bucket`` once per ``tile``, flagged as ``left`` or ``right`` in it.
 
     The first ``n_open`` parts meet all parts; the others need not meet one another. Where a part
     meets itself, its members are on both sides.

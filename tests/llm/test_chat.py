@@ -11,7 +11,9 @@ from tests.support import values
 
 
 def turns_of(spark, rows):
-    return frame(spark, rows, f"conv_id long, turn long, role string, parts array<{chat.PART_SCHEMA}>")
+    return frame(
+        spark, rows, f"conv_id long, turn long, role string, parts array<{chat.PART_SCHEMA}>"
+    )
 
 
 def said(*texts):

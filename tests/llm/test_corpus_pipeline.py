@@ -18,7 +18,8 @@ def results(spark, tmp_path_factory):
     codes = ["de", "es"] * 30
     rows = [(n, prose(n, lang=code), code, f"s{n % 3}", 0) for n, code in enumerate(codes)]
     rows += [(n, f"{prose(n)}\n{FOOTER}", "de", "s0", 0) for n in range(70, 75)]
-    rows += [(60, text, None, None, None), (61, f"{edited(text, [0])}\n{FOOTER}", "de", "s1", 0)] * 2
+    rows += [(60, text, None, None, None)] * 2
+    rows += [(61, f"{edited(text, [0])}\n{FOOTER}", "de", "s1", 0)] * 2
     rows += [(None, prose("long", 20_000), "de", "s2", 0)]
     rows += [(80, None, "de", "s0", 0), (81, "", "es", "s0", 0), (82, "404 500", "de", "s0", 0)]
     docs = with_clashes(frame(spark, rows, SCHEMA), "score", "n_lines", "kept", "position")
@@ -65,7 +66,8 @@ def test_every_use_of_a_document_is_packed(results):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_rows_that_are_all_null(spark, tmp_path, name, stage):
     n_rows = {"language_id": 0, "line_dedup": 2, "near_dedup": 1, "source_mix": 0, "packing": 2}
-    assert stage(spark, frame(spark, [(None,) * 5] * 2, SCHEMA), str(tmp_path)).count() == n_rows[name]
+    docs = frame(spark, [(None,) * 5] * 2, SCHEMA)
+    assert stage(spark, docs, str(tmp_path)).count() == n_rows[name]
 
 
 def test_empty_table(spark, tmp_path):

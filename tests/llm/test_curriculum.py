@@ -45,7 +45,9 @@ def test_positions_invert_the_integrated_schedules(spark, as_if_huge):
     for source, weights in schedules.items():
         demand = np.interp(grid, np.linspace(0, 1, len(weights)), weights).cumsum()
         own = [use for use in uses if use["source"] == source]
-        sizes, positions = (np.array([use[name] for use in own]) for name in ("n_tokens", "position"))
+        sizes, positions = (
+            np.array([use[name] for use in own]) for name in ("n_tokens", "position")
+        )
         due = np.interp(positions, grid, demand / demand[-1] * targets[source])
         assert sizes.cumsum() - sizes / 2 == pytest.approx(due, abs=0.1)
         assert abs(sizes.sum() - targets[source]) <= 3.5

@@ -39,12 +39,19 @@ def test_the_solver_reaches_the_minimum_of_the_squared_hinge_loss():
 
 def test_only_relatives_meet_in_the_second_step(model):
     members = {family: machines.classes for family, machines in model.within_family.items()}
-    assert members == {"Germanic": ("de", "nl"), "Romance": ("es",), "Slavic": ("ru",), "zh": ("zh",)}
+    assert members == {
+        "Germanic": ("de", "nl"),
+        "Romance": ("es",),
+        "Slavic": ("ru",),
+        "zh": ("zh",),
+    }
 
 
 def test_unseen_texts_get_their_language_however_rare_it_was(spark, model):
     codes = list(SYLLABLES) * 10
-    found = predictions(spark, model, [prose(-n, 30, code).upper() for n, code in enumerate(codes, 1)])
+    found = predictions(
+        spark, model, [prose(-n, 30, code).upper() for n, code in enumerate(codes, 1)]
+    )
     assert [code for code, *_ in found] == codes
     assert all(0.8 < score <= 1 for _, score, _ in found)
 

@@ -25,7 +25,9 @@ def classes_by_brute_force(rows):
         bags[text] = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 1 - math.log(n, len(bags)) / 2 for shingle, n in frequency.items()}
-    total = {text: sum(n * idf[shingle] for shingle, n in bag.items()) for text, bag in bags.items()}
+    total = {
+        text: sum(n * idf[shingle] for shingle, n in bag.items()) for text, bag in bags.items()
+    }
     label = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
     for a, b in combinations(bags, 2):
         common = sum(min(bags[a][s], bags[b][s]) * idf[s] for s in bags[a].keys() & bags[b].keys())
@@ -40,7 +42,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(n_member
     generator, sampler = np.random.default_rng(n_members), BandedSampler(1000, 4, seed=1)
     members = np.arange(n_members, dtype=np.uint64)
     one, other = generator.lognormal(size=(2, n_members)).astype(np.float32)
-    agreement = np.mean(sampler.samples(members, one) == sampler.samples(members[::-1], other[::-1]))
+    agreement = np.mean(
+        sampler.samples(members, one) == sampler.samples(members[::-1], other[::-1])
+    )
     expected = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreement == pytest.approx(expected, abs=0.03)
 

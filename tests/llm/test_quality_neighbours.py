@@ -52,7 +52,9 @@ def test_blocked_votes_equal_brute_force(spark, model):
 def test_tied_neighbours_all_vote_and_odd_labels_are_ignored(spark):
     text = prose(0)
     docs = documents(spark, [(1, text), (1, text), (2, text), (3, text), (4, None), (None, text)])
-    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, None), (3, 7), (4, 1), (None, 1), (9, 1)])
+    labels = labels_of(
+        spark, [(1, 1), (1, 1), (2, 0), (3, None), (3, 7), (4, 1), (None, 1), (9, 1)]
+    )
     assert scores(spark, fit(docs, labels), [text], n_neighbours=1) == pytest.approx([0.5])
 
 

@@ -40,7 +40,10 @@ def test_what_no_bit_can_part_is_alone_and_marked(spark):
     odd = [(1000, "é" * 500_000), *[(1001, "x" * 400)] * 3, (None, None), (1002, "")]
     docs = with_clashes(documents(spark, ROWS + odd), "shard", "depth")
     directory = sharding.build_directory(docs, 1000)
-    assert values(directory.shards.where("oversized"), "n_docs", "n_bytes") == [(1, 10**6), (3, 1200)]
+    assert values(directory.shards.where("oversized"), "n_docs", "n_bytes") == [
+        (1, 10**6),
+        (3, 1200),
+    ]
     assigned = records(directory.assign(docs))
     assert len(assigned) == sum(values(directory.shards, "n_docs")) == 406
     assert {row["shard"] for row in assigned} == set(values(directory.shards, "shard"))
@@ -60,5 +63,7 @@ def test_each_shard_is_one_file_that_the_manifest_lists(spark, tmp_path, rows):
 
 def test_job_lists_every_document_once(spark, small_dir):
     listed = jobs.document_shards(spark, small_dir)
-    assert values(listed, "doc_id") == values(jobs.read_table(spark, small_dir, "documents"), "doc_id")
+    assert values(listed, "doc_id") == values(
+        jobs.read_table(spark, small_dir, "documents"), "doc_id"
+    )
     assert not runs_python(listed)
