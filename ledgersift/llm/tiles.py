@@ -41,7 +41,10 @@ def seat(members: DataFrame, part: Column, n_parts: Column, n_open: Column) -> D
 def compare_in_tiles(
     seats: DataFrame, compare: Callable[[Tile], Iterator[tuple]], *results: str
 ) -> DataFrame:
-    """The rows of whole numbers, named ``results``, that ``compare`` gives for each tile."""
+    """The rows of whole numbers, named ``results``, that ``compare`` gives for each tile.
+
+    ``seats`` has at most one row for each ``tile`` and ``node``.
+    """
 
     def work(batches: Batches) -> Batches:
         tiles = (tile for tile in _whole_tiles(batches) if len(tile["tile"]) > 1)
@@ -51,7 +54,8 @@ def compare_in_tiles(
     # A tile's work grows faster than its bytes, so small partitions must not be merged.
     gathered = seats.repartition(shuffle_width(seats.sparkSession), "tile")
     schema = ", ".join(f"{name} bigint" for name in results)
-    return map_batches(gathered.sortWithinPartitions("tile"), work, schema)
+    # With members in a fixed order, a task that is run again reports the very same rows.
+    return map_batches(gathered.sortWithinPartitions("tile", "node"), work, schema)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[Tile]:
