@@ -13,7 +13,7 @@ from ledgersift.operators.skew import LookupJoin, can_broadcast, join_null_safe
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY, RECORD_KEY, ddl
 from ledgersift.sources import receipts
-from ledgersift.sources.folders import stage_measured
+from ledgersift.sources.folders import short_lived_scratch, stage_measured
 from ledgersift.sources.versioned import DELETE, INSERT, UPSERT, VersionedTable
 
 # Rows without a date sort first, so their month comes before all others.
@@ -56,12 +56,13 @@ class SequencedTable:
         use raise a ``StoredDataMismatch``.
         """
         rows = delivery.select(*self._columns)
-        if number <= self._history.last_version:
-            receipts.verify(rows, [self._history.note(number)], self._history.path)
-        else:
+        with short_lived_scratch(delivery.sparkSession):
+            if number <= self._history.last_version:
+                receipts.verify(rows, [self._history.note(number)], self._history.path)
+            else:
+                self._finish()
+                self._history.commit(number, rows, note=receipts.of(rows))
             self._finish()
-            self._history.commit(number, rows, note=receipts.of(rows))
-        self._finish()
 
     def catch_up(self, records: DataFrame, cutoffs: Sequence[date] = ()) -> None:
         """Load the records received after all stored ones, in deliveries split at ``cutoffs``.

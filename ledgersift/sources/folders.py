@@ -6,12 +6,17 @@ outlives any of them.
 
 import json
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The scratch folders that this thread has made inside its innermost ``short_lived_scratch``.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may lack one."""
@@ -28,14 +33,35 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that is removed when the Spark application ends."""
+    """A new, empty folder that is removed when the Spark application ends, at the latest."""
     folder = f"{shared_root(spark)}/{label}-{uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _short_lived.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes when it ends, or all but the last.
+
+    Without this, the staged tables of a long-running application pile up until it stops.
+    """
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        if keep_last and made:
+            _short_lived.get([]).append(made.pop())
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where the output ``name`` goes: under ``output_dir``, or else in new scratch space."""
     return f"{output_dir or scratch_folder(spark, 'output')}/{name}"

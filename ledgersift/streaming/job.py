@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.session import configured
+from ledgersift.sources.folders import short_lived_scratch
 from ledgersift.sources.versioned import VersionedTable
 
 # State with a row per customer or transaction outgrows the heap, so such jobs keep it in RocksDB.
@@ -45,7 +46,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         with configured(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -66,6 +67,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.store(batch, number)
+
 
 def commit_stateful(
     table: VersionedTable, number: int, rows: DataFrame, action: Column | str

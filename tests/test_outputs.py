@@ -186,3 +186,15 @@ def test_records_without_an_id_are_set_aside(spark, folder_of, tmp_path):
 def test_staged_rows_lie_in_the_shared_folder(spark):
     [file] = folders.stage(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_short_lived_scratch_removes_only_what_it_made(spark):
+    def made():
+        return Path(folders.scratch_folder(spark, "trial"))
+
+    before = made()
+    with folders.short_lived_scratch(spark):
+        with folders.short_lived_scratch(spark, keep_last=True):
+            step, result = made(), made()
+        assert result.exists() and not step.exists()
+    assert before.exists() and not result.exists()
