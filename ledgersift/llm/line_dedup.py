@@ -39,7 +39,9 @@ def drop_common_lines(
     """
     text = text_of(text_col)
     document = F.struct(named(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    lines = docs.select(document.alias("key"), F.posexplode(split_lines(text)))
+    # The key comes first, or the whole text would be hashed again for each of its lines.
+    keyed = docs.select(document.alias("key"), text.alias("text"))
+    lines = keyed.select("key", F.posexplode(split_lines(F.col("text"))))
     long_lines = lines.withColumn("line", computed_once(_normalised(F.col("col")))).where(
         F.length("line") >= min_length
     )
