@@ -36,6 +36,9 @@ from ledgersift.sources.folders import stage, stage_counted, stage_measured
 # The shingles in one part of a bucket. A task holds two parts at a time.
 PART_SHINGLES = Limit("spark.ledgersift.tileShingles", 50_000)
 
+# The work in a tile grows with its texts as well, so a part holds about this many at most.
+_PART_TEXTS = 64
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -149,7 +152,8 @@ def _sign(batches: Batches, sampler: BandedSampler) -> Batches:
 
 
 def _members(signed: DataFrame) -> DataFrame:
-    return signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    room = F.greatest("size", F.lit(PART_SHINGLES.of(signed.sparkSession) // _PART_TEXTS))
+    return signed.withColumn("size", room).withColumn("bucket", F.explode("buckets"))
 
 
 def _n_parts(members: DataFrame, n_shingles: Column) -> Column:

@@ -27,7 +27,7 @@ _BYTES_PER_TEXT = 100
 
 _KEY = "key struct<high: bigint, low: bigint>"
 _TALLY_SCHEMA = pa.schema(
-    {"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()}
+    {"block": pa.int32(), "range": pa.int32(), "shingles": pa.binary(), "counts": pa.binary()}
 )
 
 
@@ -67,19 +67,26 @@ def weighted_shingles(
     spark = texts.sparkSession
     n_full = (n_bytes + n_texts * _BYTES_PER_TEXT) // BLOCK_BYTES.of(spark)
     n_blocks = max(n_full + 1, shuffle_width(spark))
+
+    def one_per_task(rows: DataFrame, number: str) -> DataFrame:
+        return rows.repartitionById(n_blocks, number)
+
     blocks = (
         map_batches(texts.select("key", "text"), _unseen_words, f"{_KEY}, words binary")
-        .withColumn("block", F.pmod("key.high", F.lit(n_blocks)))
-        .repartition("block")
+        .withColumn("block", F.pmod("key.high", F.lit(n_blocks)).cast("int"))
+        .transform(one_per_task, "block")
         .dropDuplicates(["block", "key"])
         .groupBy("block")
     )
-    tallies = blocks.applyInArrow(
-        lambda block: _tally(block, width, n_ranges=n_blocks),
-        "block bigint, range bigint, shingles binary, counts binary",
-    )
-    totals = tallies.groupBy("range").applyInArrow(
-        _total, "block bigint, range bigint, counts binary"
+    totals = (
+        blocks.applyInArrow(
+            lambda block: _tally(block, width, n_ranges=n_blocks),
+            "block int, range int, shingles binary, counts binary",
+        )
+        .transform(one_per_task, "range")
+        .groupBy("range")
+        .applyInArrow(_total, "block int, range int, counts binary")
+        .transform(one_per_task, "block")
     )
     idf = partial(inverse_frequency, n_texts=n_texts, floor=idf_floor)
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(
