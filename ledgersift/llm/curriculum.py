@@ -44,7 +44,7 @@ def source_targets(
     sources = stage(scheduled.withColumn("schedule", schedule), "sources")
     area = F.element_at(_areas(F.col("schedule")), -1)
     most = F.col("source_size") * float(max_epochs)
-    # Each round caps further sources and so raises what a unit of area earns the others.
+    # Each pass caps further sources and so raises what a unit of area earns the others.
     rate, n_capped = 0.0, None
     while True:
         is_capped = area * rate > most

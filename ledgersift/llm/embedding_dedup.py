@@ -3,26 +3,31 @@
 Between unit vectors, a high cosine is a short distance. Each table projects them on a few Gaussian
 directions and rounds the projections to cells; vectors in the same cells share a bucket. Within
 buckets, cosines are computed exactly, as matrix products over tiles.
+
+A crowd of near copies would cost the square of its size. But vectors within half the linking angle
+of one centre are all linked with one another, by the triangle inequality. Such a *core* is counted
+as a whole, and its members are compared only with the vectors outside it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from ledgersift.functions.columns import holds, named
 from ledgersift.llm import duplicates, tiles
-from ledgersift.llm.columns import fingerprint, with_looked_up
+from ledgersift.llm.columns import fingerprint, unit_hash, with_looked_up
 from ledgersift.llm.tasks import Batches, map_batches, stage_large
 from ledgersift.operators.skew import join_lookup
 from ledgersift.session import Limit
-from ledgersift.sources.folders import stage, stage_counted
+from ledgersift.sources.folders import short_lived_scratch, stage, stage_counted
 
 # The vectors in one part of a bucket. A task holds the cosines between two parts at a time.
 PART_VECTORS = Limit("spark.ledgersift.tileVectors", 512)
@@ -34,9 +39,16 @@ _CELL_WIDTH = 4
 _STRANGERS_PER_BUCKET = 128
 _MIN_PROJECTIONS = 6
 
+# Centres are estimated for so many of the fullest buckets of the first tables, each from so many
+# members. They decide only which links need no cosine of their own.
+_MAX_CENTRES, _CENTRE_TABLES, _CENTRE_SAMPLE = 512, 3, 64
+
 # On this grid, projections are exact in double precision, so all machines find the same cells.
 _GRID = 2.0**-20
 
+_NO_CORE = -1
+_HASHED_SCHEMA = "node bigint, n_copies bigint, vector binary, buckets array<bigint>"
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -83,8 +95,8 @@ def near_duplicate_vectors(
     and neither do vectors of different lengths. A repeated row is one more vector with the same
     result. Null ids rank last.
 
-    Exact copies are compared once. Counting the links within a crowd of near copies takes time
-    with the square of its size, though spread over all tasks and with no row for any pair.
+    Exact copies are compared once. A crowd too loose to form a core takes time with the square of
+    its size, though spread over all tasks and with no row for any pair.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1.")
@@ -96,18 +108,11 @@ def near_duplicate_vectors(
         .agg(*duplicates.copy_counts(row_id), F.first(vector).alias("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    distinct, n_distinct = stage_counted(distinct, "vectors")
-    hashing = StableHashing.sized_for(n_distinct, threshold, recall, seed)
-    met, _ = stage_large(_meetings(distinct, n_distinct, hashing, threshold), "links")
-    contents = distinct.drop("vector")
-    degrees = met.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    found = (
-        duplicates.classes(contents, contents.select("key", "node"), met.select("a", "b"))
-        .join(degrees, "node", "left")
-        .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
-        .drop("node", "first_id", "n_copies")
-    )
-    found, n_found = stage_counted(found, "classes")
+    with short_lived_scratch(rows.sparkSession, keep_last=True):
+        distinct, n_distinct = stage_counted(distinct, "vectors")
+        hashing = StableHashing.sized_for(n_distinct, threshold, recall, seed)
+        met, _ = stage_large(_meetings(distinct, n_distinct, hashing, threshold), "links")
+        found, n_found = stage_counted(_classes(distinct.drop("vector"), met), "classes")
 
     def results(row: Column) -> dict[str, Column]:
         membership = duplicates.membership(row, row_id)
@@ -125,34 +130,105 @@ def _has_direction(vector: Column) -> Column:
     return holds(is_finite & F.exists(vector, lambda value: value != 0))
 
 
+def _classes(contents: DataFrame, met: DataFrame) -> DataFrame:
+    degrees = met.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return (
+        duplicates.classes(contents, contents.select("key", "node"), met.select("a", "b"))
+        .join(degrees, "node", "left")
+        .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
+        .drop("node", "first_id", "n_copies")
+    )
+
+
 def _meetings(
     vectors: DataFrame, n_vectors: int, hashing: StableHashing, threshold: float
 ) -> DataFrame:
-    """Per tile and linked vector ``a``, its ``n_links`` there and a vector ``b`` they reach."""
+    """Per tile or core, each linked vector ``a``, its ``n_links`` there and one, ``b``, reached."""
     is_single = vectors.schema["vector"].dataType.elementType == FloatType()
     dtype = np.float32 if is_single else np.float64
     hashed = map_batches(
         vectors.select("node", "n_copies", "vector"),
         partial(_hash, hashing=hashing, dtype=dtype),
-        "node bigint, n_copies bigint, vector binary, buckets array<bigint>",
+        _HASHED_SCHEMA,
     )
-    in_tables = F.posexplode("buckets").alias("table", "bucket")
-    members = stage(hashed, "hashed").select("node", "n_copies", "vector", in_tables)
-    needed = F.ceil(F.count("*") / PART_VECTORS.of(vectors.sparkSession))
-    crowded = members.groupBy("bucket").agg(needed.alias("n_parts")).where(F.col("n_parts") > 1)
-    members = join_lookup(members, crowded, ["bucket"], "left", n_vectors * hashing.n_tables)
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    seats = tiles.seat(members, F.pmod(F.xxhash64("node"), n_parts), n_parts, n_open=n_parts)
+    hashed, part_size = stage(hashed, "hashed"), PART_VECTORS.of(vectors.sparkSession)
+    cored = _with_cores(hashed, _centres(hashed, part_size, threshold, dtype), threshold, dtype)
     compare = partial(_count_links, hashing=hashing, threshold=threshold, dtype=dtype)
-    return tiles.compare_in_tiles(seats.drop("bucket", "n_parts"), compare, "a", "b", "n_links")
+    seats = _seats(_members(cored), n_vectors * hashing.n_tables, part_size)
+    compared = tiles.compare_in_tiles(seats, compare, "a", "b", "n_links")
+    inside = cored.where(F.col("core") != _NO_CORE)
+    cores = inside.groupBy("core").agg(F.min("node").alias("b"), F.sum("n_copies").alias("size"))
+    inside = inside.join(F.broadcast(cores), "core")
+    return compared.union(inside.select("node", "b", F.col("size") - F.col("n_copies")))
+
+
+def _members(hashed: DataFrame) -> DataFrame:
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+
+
+def _centres(hashed: DataFrame, min_size: int, threshold: float, dtype: type) -> list[list[float]]:
+    """The direction around which each crowded bucket is densest, the fullest bucket first."""
+
+    def densest(sample: pa.Table) -> pa.Table:
+        units = _units_of(sorted(sample["vector"].to_pylist()), dtype)
+        close = units @ units.T >= threshold
+        crowd = units[close[close.sum(axis=1).argmax()]]
+        centre = _normalised(crowd.mean(axis=0, keepdims=True))
+        return pa.table({"n": sample["n"][:1], "centre": centre.tolist()})
+
+    members = _members(hashed).where(F.col("table") < _CENTRE_TABLES)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > min_size)
+    fullest = sizes.orderBy(F.desc("n"), "bucket").limit(_MAX_CENTRES)
+    is_drawn = unit_hash("node") * F.col("n") < _CENTRE_SAMPLE
+    samples = members.join(F.broadcast(fullest), "bucket").where(is_drawn).groupBy("bucket")
+    found = samples.applyInArrow(densest, "n bigint, centre array<double>").collect()
+    return [row.centre for row in sorted(found, reverse=True)]
+
+
+def _with_cores(hashed: DataFrame, centres: list, threshold: float, dtype: type) -> DataFrame:
+    """Add ``core``, the number of the first centre within half the linking angle."""
+    if not centres:
+        return hashed.withColumn("core", F.lit(_NO_CORE))
+    # The margin covers the rounding of both cosines.
+    nearest = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            for alike in _by_length(batch, pc.binary_length(batch["vector"])):
+                units = _units_of(alike["vector"].to_pylist(), dtype)
+                cores = np.full(len(units), _NO_CORE)
+                for number, centre in reversed(list(enumerate(centres))):
+                    if len(centre) == units.shape[1]:
+                        cores[units @ centre >= nearest] = number
+                yield alike.append_column("core", pa.array(cores))
+
+    return stage(map_batches(hashed, assign, f"{_HASHED_SCHEMA}, core bigint"), "cores")
+
+
+def _seats(members: DataFrame, n_members: int, part_size: int) -> DataFrame:
+    """Seats in which all members of a bucket meet, except two of a crowded one's largest core."""
+    size, in_core = F.sum("count"), F.when(F.col("core") != _NO_CORE, F.col("count"))
+    largest = F.zeroifnull(F.max(in_core))
+    crowded = (
+        members.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("core", in_core).alias("largest"),
+            F.ceil(largest / part_size).alias("n_closed"),
+            F.ceil((size - largest) / part_size).alias("n_open"),
+        )
+        .where(F.col("n_closed") + F.col("n_open") > 1)
+    )
+    planned = join_lookup(members, crowded, ["bucket"], "left", n_members)
+    planned = planned.fillna({"n_open": 1, "n_closed": 0})
+    return tiles.seat(planned, F.col("core") == F.col("largest")).drop(*crowded.columns)
 
 
 def _hash(batches: Batches, hashing: StableHashing, dtype: type) -> Batches:
     for batch in batches:
-        lengths = batch["vector"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
-            vectors = alike["vector"].flatten().to_numpy().astype(dtype).reshape(-1, length)
+        for alike in _by_length(batch, batch["vector"].value_lengths()):
+            vectors = alike["vector"].flatten().to_numpy().astype(dtype).reshape(len(alike), -1)
             yield (
                 alike.select(["node", "n_copies"])
                 .append_column("vector", pa.array([vector.tobytes() for vector in vectors]))
@@ -160,12 +236,15 @@ def _hash(batches: Batches, hashing: StableHashing, dtype: type) -> Batches:
             )
 
 
+def _by_length(batch: pa.RecordBatch, lengths: pa.Array) -> Batches:
+    return (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())
+
+
 def _count_links(
     tile: tiles.Tile, hashing: StableHashing, threshold: float, dtype: type
 ) -> Iterator[tuple[int, int, int]]:
-    nodes = tile["node"]
-    units = _normalised(np.frombuffer(b"".join(tile["vector"]), dtype).reshape(len(nodes), -1))
-    meet = np.outer(tile["left"], tile["right"])
+    nodes, cores, units = tile["node"], tile["core"], _units_of(tile["vector"], dtype)
+    meet = np.outer(tile["left"], tile["right"]) & ((cores != cores[:, None]) | (cores == _NO_CORE))
     close = (units @ units.T >= threshold) & (meet | meet.T)
     np.fill_diagonal(close, False)
     involved = np.flatnonzero(close.any(axis=1))
@@ -188,6 +267,10 @@ def _lowest_reachable(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
         nodes = lowest
 
 
+def _units_of(packed: Sequence[bytes], dtype: type) -> np.ndarray:
+    return _normalised(np.frombuffer(b"".join(packed), dtype).reshape(len(packed), -1))
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     # Scaling first keeps the squares of huge and tiny components within range.
     scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)

@@ -31,7 +31,7 @@ from ledgersift.llm.shingles import weighted_shingles
 from ledgersift.llm.tasks import Batches, map_batches, stage_large
 from ledgersift.operators.skew import join_lookup
 from ledgersift.session import Limit
-from ledgersift.sources.folders import stage, stage_counted, stage_measured
+from ledgersift.sources.folders import short_lived_scratch, stage, stage_counted, stage_measured
 
 # The shingles in one part of a bucket. A task holds two parts at a time.
 PART_SHINGLES = Limit("spark.ledgersift.tileShingles", 50_000)
@@ -74,24 +74,8 @@ def near_duplicate_classes(
     text, doc_id = text_of(text_col), named(id_col)
     key = fingerprint(text)
     texts = docs.select(key.alias("key"), doc_id.alias("id"), text.alias("text"))
-    size = F.max(F.octet_length("text")).alias("size")
-    contents, corpus = stage_measured(
-        texts.groupBy("key").agg(*duplicates.copy_counts(F.col("id")), size),
-        "contents",
-        n_texts=F.count("*"),
-        n_bytes=F.zeroifnull(F.sum("size")),
-    )
-    # No similarity of a text exceeds the part of its weight that it shares with any text at all.
-    sets = weighted_shingles(
-        texts,
-        **corpus,
-        width=settings.shingle_words,
-        idf_floor=settings.idf_floor,
-        min_shared=settings.threshold,
-    )
-    sets, _ = stage_large(sets.withColumn("node", F.monotonically_increasing_id()), "shingles")
-    found = duplicates.classes(contents, sets.select("key", "node"), _links(sets, settings))
-    found, n_found = stage_counted(found.drop("size", "first_id", "n_copies"), "classes")
+    with short_lived_scratch(docs.sparkSession, keep_last=True):
+        found, n_found = stage_counted(_classes(texts, settings), "classes")
     return with_looked_up(docs, key, found, lambda row: duplicates.membership(row, doc_id), n_found)
 
 
@@ -111,6 +95,27 @@ def drop_near_duplicates(
     return with_own_columns(docs, thin_out, id_col, text_col)
 
 
+def _classes(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    size = F.max(F.octet_length("text")).alias("size")
+    contents, corpus = stage_measured(
+        texts.groupBy("key").agg(*duplicates.copy_counts(F.col("id")), size),
+        "contents",
+        n_texts=F.count("*"),
+        n_bytes=F.zeroifnull(F.sum("size")),
+    )
+    # No similarity of a text exceeds the part of its weight that it shares with any text at all.
+    sets = weighted_shingles(
+        texts,
+        **corpus,
+        width=settings.shingle_words,
+        idf_floor=settings.idf_floor,
+        min_shared=settings.threshold,
+    )
+    sets, _ = stage_large(sets.withColumn("node", F.monotonically_increasing_id()), "shingles")
+    found = duplicates.classes(contents, sets.select("key", "node"), _links(sets, settings))
+    return found.drop("size", "first_id", "n_copies")
+
+
 def _links(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links ``a``-``b`` that connect the same texts as all verified candidate pairs would."""
     sampler = BandedSampler(settings.n_bands, settings.band_size, settings.seed)
@@ -160,10 +165,6 @@ def _n_parts(members: DataFrame, n_shingles: Column) -> Column:
     return F.ceil(n_shingles / PART_SHINGLES.of(members.sparkSession))
 
 
-def _any_of(n_parts: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), n_parts)
-
-
 def _around_hubs(signed: DataFrame, n_members: int) -> DataFrame:
     """Seats that set each text beside the hubs of its buckets, once per hub."""
     members = _members(signed)
@@ -181,7 +182,7 @@ def _around_hubs(signed: DataFrame, n_members: int) -> DataFrame:
         join_lookup(members.select("bucket", "node"), hubs, ["bucket"], n_rows=n_members)
         .where(F.col("node") != F.col("hub"))
         .groupBy("hub", "node")
-        .agg(F.xxhash64("hub", _any_of(F.max("n_parts"))).alias("tile"))
+        .agg(F.xxhash64("hub", tiles.any_part(F.max("n_parts"))).alias("tile"))
     )
     ends = spokes.select("tile", F.posexplode(F.array("hub", "node")).alias("side", "node"))
     is_hub = F.col("side") == 0
@@ -197,18 +198,15 @@ def _across_groups(signed: DataFrame, n_members: int) -> DataFrame:
         .agg(size.alias("size"))
         .groupBy("bucket")
         .agg(
-            F.max_by("group", "size").alias("core"),
-            _n_parts(members, largest).alias("n_core"),
+            F.max_by("group", "size").alias("largest"),
+            _n_parts(members, largest).alias("n_closed"),
             _n_parts(members, size - largest).alias("n_open"),
         )
         .where(F.col("n_open") > 0)
     )
     members = members.select("bucket", "node", "group")
     members = join_lookup(members, unsettled, ["bucket"], n_rows=n_members)
-    n_open, n_core = F.col("n_open"), F.col("n_core")
-    in_core = F.col("group") == F.col("core")
-    part = F.when(in_core, n_open + _any_of(n_core)).otherwise(_any_of(n_open))
-    return tiles.seat(members, part, n_open + n_core, n_open)
+    return tiles.seat(members, F.col("group") == F.col("largest"))
 
 
 def _spanning_links(tile: tiles.Tile, threshold: float) -> Iterator[tuple[int, int]]:

@@ -22,20 +22,28 @@ Tile = dict[str, np.ndarray]
 _ROWS_PER_BATCH = 10_000
 
 
-def seat(members: DataFrame, part: Column, n_parts: Column, n_open: Column) -> DataFrame:
-    """Each member of a ``bucket`` once per ``tile``, flagged as ``left`` or ``right`` in it.
+def any_part(n_parts: Column) -> Column:
+    """The part, from 0, that a ``node`` is dealt into."""
+    return F.pmod(F.xxhash64("node"), n_parts)
 
-    The first ``n_open`` parts meet all parts; the others need not meet one another. Where a part
-    meets itself, its members are on both sides.
+
+def seat(members: DataFrame, is_closed: Column) -> DataFrame:
+    """Each ``node`` of a ``bucket`` once per ``tile``, flagged as ``left`` or ``right`` in it.
+
+    Closed members need not meet one another, and are dealt into ``n_closed`` parts. The others
+    form ``n_open`` parts that meet all. Where a part meets itself, its members are on both sides.
     """
-    partner = F.col("partner")
-    partners = F.sequence(F.lit(0), F.when(part < n_open, n_parts).otherwise(n_open) - 1)
-    places = {
-        "tile": F.xxhash64("bucket", F.least(part, partner), F.greatest(part, partner)),
-        "left": part <= partner,
-        "right": part >= partner,
-    }
-    return members.withColumn("partner", F.explode(partners)).withColumns(places).drop("partner")
+    part, partner, n_open, n_closed = map(F.col, ["part", "partner", "n_open", "n_closed"])
+    own = F.when(is_closed, n_open + any_part(n_closed)).otherwise(any_part(n_open))
+    n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed)
+    return (
+        members.where(n_open > 0)
+        .withColumn("part", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("tile", F.xxhash64("bucket", F.least(part, partner), F.greatest(part, partner)))
+        .withColumns({"left": part <= partner, "right": part >= partner})
+        .drop("part", "partner")
+    )
 
 
 def compare_in_tiles(

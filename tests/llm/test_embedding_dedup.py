@@ -52,6 +52,13 @@ def test_crowds_copies_and_chains_match_brute_force_in_tiny_tiles(spark):
         assert values(found, *RESULTS) == by_brute_force(vectors.astype(float))
 
 
+def test_a_crowd_with_a_billion_links_is_counted_as_a_whole(spark):
+    noise = "transform(sequence(1, 32), k -> 1 + xxhash64(id, k) / 1e20)"
+    crowd = spark.range(50_000).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    found = near_duplicate_vectors(crowd).groupBy("n_links", "component_id").count()
+    assert values(found) == [(49_999, 0, 50_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [3.0, 0.1])]
