@@ -154,10 +154,15 @@ def packed_pieces(
     )
 
 
-def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def document_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_bytes: int = sharding.SHARD_BYTES,
+) -> DataFrame:
     """Write the documents as shards of a limited size, and list where each was stored."""
     docs = read_table(spark, data_dir, "documents")
-    directory = sharding.build_directory(docs)
+    directory = sharding.build_directory(docs, max_bytes)
     stored = sharding.write_shards(docs, directory, output_folder(spark, output_dir, "shards"))
     text = text_of("text")
     found = stored.select(
@@ -168,7 +173,7 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     shards = directory.shards.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
     listed = LookupJoin(found, ["shard"]).join(shards, size=directory.n_shards)
-    return listed.withColumn("max_bytes", F.lit(sharding.SHARD_BYTES).cast("bigint"))
+    return listed.withColumn("max_bytes", F.lit(max_bytes).cast("bigint"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
