@@ -9,6 +9,10 @@ SCHEMAS = {
     "bank_txns": ddl(TRANSACTION_COLUMNS),
     "txn_amendments": f"amendment_id bigint, change_type string, {ddl(TRANSACTION_COLUMNS)}",
     "txn_csv_lines": "file_id bigint, line_no bigint, line_text string",
+    "clearing_legs": (
+        "leg_id bigint, customer_id bigint, counterparty_id bigint, transaction_date date, "
+        f"transaction_direction string, transaction_amount {MONEY}"
+    ),
     "usd_rates": "rate_date date, usd_rate decimal(10,6), published_at timestamp_ntz",
     "risk_policies": (
         "policy_id bigint, policy_name string, fraud_weight int, credit_weight int, "
@@ -33,6 +37,11 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "txn_csv_lines")
 
 
+def clearing_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sides of transfers that the clearing system booked, with repeats."""
+    return _read(spark, data_dir, "clearing_legs")
+
+
 def usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published dollar rates, with gaps and corrections."""
     return _read(spark, data_dir, "usd_rates")

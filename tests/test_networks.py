@@ -1,13 +1,17 @@
 """Graph searches on shapes that defeat naive methods: long chains and hubs."""
 
+from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from ledgersift.operators import networks
+from ledgersift.operators import legs, networks
 from ledgersift.operators.components import connected_components
-from tests.support import after, txn, values
+from ledgersift.plans import sql_parts as sql
+from ledgersift.plans.networks import clearing_reconciliation
+from tests.support import after, query, txn, values
 
 
 def transfer(number, payer, payee, hours, **changes):
@@ -66,7 +70,35 @@ def test_each_leg_is_matched_once_and_only_on_its_own_day(table_of):
     credit = {"transaction_direction": "Credit"}
     rows = [transfer(k, 10, 11, hours=0) for k in (1, 2, 3)]
     rows += [transfer(4, 11, 10, hours=1, **credit), transfer(5, 11, 10, hours=24, **credit)]
-    assert values(networks.reconcile_legs(table_of(rows))) == [(2024, 1, 1, 2, 1, 100, 200, 100)]
+    assert values(legs.reconcile(table_of(rows))) == [(2024, 1, 1, 2, 1, 100, 200, 100)]
+
+
+def test_clearing_matches_equal_matching_leg_by_leg(spark, sample_dir):
+    columns = "customer_id, counterparty_id, transaction_amount, transaction_date"
+    statement = f"""
+        SELECT {columns}, upper(transaction_direction) AS side FROM (
+            FROM {sql.LATEST} WHERE {sql.SUCCESS}
+            UNION ALL BY NAME SELECT DISTINCT * FROM clearing_legs)
+        WHERE transaction_amount > 0 AND customer_id <> counterparty_id
+            AND transaction_date IS NOT NULL
+    """
+    rows = values(query(sample_dir, statement))
+    debits = [(a, b, amount, day) for a, b, amount, day, side in rows if side == "DEBIT"]
+    credits = Counter((b, a, amount, day) for a, b, amount, day, side in rows if side == "CREDIT")
+    expected = Counter()
+    for kind, lag in legs.BOOKING_LAGS.items():
+        for *transfer_key, day in list(debits):
+            if credits[opposite := (*transfer_key, day + timedelta(lag))]:
+                credits[opposite] -= 1
+                debits.remove((*transfer_key, day))
+                expected[day.year, day.month, kind] += transfer_key[-1]
+    for kind, left in (("debit_only", debits), ("credit_only", credits.elements())):
+        for *_, amount, day in left:
+            expected[day.year, day.month, kind] += amount
+    months = clearing_reconciliation(spark, sample_dir).collect()
+    kinds = {kind for *_, kind in expected}
+    assert len(kinds) == 5
+    assert Counter({(*m[:2], k): m[f"{k}_amount"] for m in months for k in kinds}) == expected
 
 
 def test_debits_spend_the_oldest_credits_and_never_later_ones(table_of):
