@@ -97,7 +97,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
+    copy = rows.checkpoint()
+    file_system, path = _locate(spark, copy._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.deleteOnExit(path)
+    return copy
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

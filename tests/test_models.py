@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 
 from ledgersift.plans import models, sql_parts
-from tests.support import after, query, txn, values
+from ledgersift.session import configured
+from tests.support import AS_IF_HUGE, after, assert_same, plan_of, query, txn, values
 
 KEY = ["transaction_id", "received_at"]
 HELD_OUT = "received_at >= DATE '2024-01-01'"
@@ -146,6 +147,14 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample
     assert (known["known_category"] == known["predicted_category"]).mean() > commonest + 0.25
 
 
+def test_common_words_are_joined_in_place_with_the_same_predictions(spark, small_dir):
+    plain = models.merchant_category_prediction(spark, small_dir)
+    with configured(spark, AS_IF_HUGE):
+        split = models.merchant_category_prediction(spark, small_dir)
+        assert "LeftAnti" in plan_of(split)
+        assert_same(split, plain)
+
+
 def test_any_narration_gets_a_learned_category(spark, folder_of):
     taught = [("bread", "Food")] * 3 + [("бензин", " fuel ")] * 2 + [("rent", None)]
     expected = {"": "FOOD", "rent": "FOOD", "x " * 10_000 + "Бензин": "FUEL"}
