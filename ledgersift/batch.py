@@ -56,7 +56,6 @@ def publish(
     once, for the clean table. Alerts and profiles then read the few columns they need from it.
     """
     spark, policy = raw.sparkSession, settings.policy
-    history = enrichment.customer_history(raw, AMOUNT)
 
     def write(writers: dict[str, Callable[[str], DataFrame]]) -> dict[str, Future]:
         return {
@@ -69,11 +68,12 @@ def publish(
     with ThreadPoolExecutor() as pool:
         running = write(
             {
-                CLEAN: partial(write_clean, enrichment.enrich(raw, settings, history)),
                 REPORT: partial(write_report, raw, rules=settings.rules),
                 MONTHLY: partial(write_monthly_summary, raw),
             }
         )
+        history = enrichment.customer_history(raw, AMOUNT)
+        running |= write({CLEAN: partial(write_clean, enrichment.enrich(raw, settings, history))})
         # Folders cannot tell a null state from an empty one, so such rows are not read back.
         is_stored = holds(is_success() & (F.col("state") != "") & F.lit(CLEAN in outputs))
         others = enrichment.enrich_where(raw, ~is_stored, settings, history)

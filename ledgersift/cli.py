@@ -100,7 +100,8 @@ def _flag(parameter: str) -> str:
 
 
 def _run_erasure(options: Namespace) -> None:
-    erasure.erase(options.output, build_session().read.parquet(options.customers)).show()
+    customers = build_session().read.parquet(options.customers)
+    erasure.erase(options.output, customers, options.customer_files).show()
 
 
 def _run_compaction(options: Namespace) -> None:
@@ -167,6 +168,7 @@ def _parser() -> ArgumentParser:
     erase.set_defaults(action=_run_erasure)
     erase.add_argument("output", help="the folder that the batch job wrote")
     erase.add_argument("customers", help="a Parquet table that lists each customer_id to erase")
+    erase.add_argument("--customer-files", default=1, **_JOB_OPTIONS["customer_files"])
 
     compact = commands.add_parser("compact", help="merge the small files of a partitioned table")
     compact.set_defaults(action=_run_compaction)

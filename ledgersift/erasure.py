@@ -30,7 +30,7 @@ class _Output(NamedTuple):
     write: Callable[[DataFrame, str], DataFrame]
 
 
-def erase(output_dir: str, customers: DataFrame) -> DataFrame:
+def erase(output_dir: str, customers: DataFrame, customer_files: int = 1) -> DataFrame:
     """Remove the rows of each listed ``customer_id``, and blank it where it is a counterparty.
 
     Outputs keep their format, folders and order. One that names none of the customers is left as
@@ -73,7 +73,7 @@ def erase(output_dir: str, customers: DataFrame) -> DataFrame:
 
     def write_profiles(texts: DataFrame, path: str) -> DataFrame:
         order = summaries.riskiest_first(lambda name: F.col(name).try_cast("bigint"))
-        return sinks.write_sorted_csv(texts, path, [*order, "customer_id"])
+        return sinks.write_sorted_csv(texts, path, [*order, "customer_id"], customer_files)
 
     read_csv = partial(sinks.read_csv, spark)
     write_months = partial(sinks.write_small_csv, order=summaries.MONTHLY_KEY)
