@@ -21,7 +21,7 @@ from ledgersift.functions.columns import named
 from ledgersift.llm.columns import text_of, unit_hash, unused_name, with_results
 from ledgersift.llm.sparse import Example, collect_examples
 from ledgersift.llm.svm import OneVersusOne
-from ledgersift.llm.tasks import expose_package
+from ledgersift.llm.tasks import prepare_workers
 
 # The ISO 639 code for a language that is not determined.
 UNDETERMINED = "und"
@@ -160,7 +160,7 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = pa.struct(
         {"lang_pred": pa.string(), "score": pa.float64(), "lang_family": pa.string()}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.columns import named
 from ledgersift.llm.columns import text_of, with_results
 from ledgersift.llm.sparse import Example, collect_examples, dense
-from ledgersift.llm.tasks import expose_package
+from ledgersift.llm.tasks import prepare_workers
 
 # How many features each kind of term is hashed or binned into.
 _WORD_SLOTS, _SHAPE_SLOTS, _GAP_SLOTS = 4096, 512, 32
@@ -123,7 +123,7 @@ def classify(
     votes whose cosine is not positive. A text that is null or has no word scores 0. Any other that
     gets no vote has the mean of all labels, or 0.5 if there are none. No row is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -16,14 +16,22 @@ from ledgersift.sources.folders import stage_counted
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 _LARGE_STAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies, should it not be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package where it lies, and send them batches of modest size.
+
+    Spark's default of 64 MB is held several times over, in the JVM and in the worker. A size that
+    the session sets itself is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(ledgersift.__file__).parents[1])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
@@ -31,11 +39,19 @@ def expose_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply a function of this package to the Arrow batches of each partition."""
-    expose_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        for batch in work(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+        # A worker outlives its task, and would otherwise sit on its peak memory.
+        pa.system_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(tidily, schema)
 
 
-def text_slices(batches: Batches, max_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, max_bytes: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their column ``text`` holds at most ``max_bytes`` plus one row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)

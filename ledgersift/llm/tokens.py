@@ -7,19 +7,20 @@ those of the whole text. Any other kind of tokenizer is given whole texts.
 
 import json
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many fragments, in about 150 MB, and none that is longer than a word.
-_REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 1_000_000, 40
+# A worker remembers this much of fragments and their ids, which is about a million words.
+_REMEMBERED_BYTES = 40 * 2**20
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -33,7 +34,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cut_between, self._cut_before = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._encoded(pa.array([], pa.large_binary()))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
@@ -47,24 +48,30 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        known = self._known.get
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([known(part) or self._learn(part) for part in distinct], pa.large_binary())
-        _, id_bounds, id_data = ids.take(coded.indices).buffers()
+        _, id_bounds, id_data = self._ids_of(coded.dictionary).take(coded.indices).buffers()
         starts = np.frombuffer(id_bounds, np.int64, len(cuts))[np.searchsorted(cuts, text_bounds)]
         return [id_data[start:stop].to_pybytes() for start, stop in pairwise(starts)]
 
-    def _learn(self, fragment: bytes) -> bytes:
-        encoding = self._tokenizer.encode(fragment.decode(), add_special_tokens=False)
-        ids = array("I", encoding.ids).tobytes()
-        if len(self._known) == _REMEMBERED_FRAGMENTS:
-            # Common fragments come early, so it is the later half that makes room.
-            for _ in range(_REMEMBERED_FRAGMENTS // 2):
-                self._known.popitem()
-        if len(fragment) <= _REMEMBERED_BYTES:
-            self._known[fragment] = ids
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, of which only the unknown ones are encoded."""
+        places = pc.index_in(self._known["fragment"], fragments)
+        rows = np.full(len(fragments), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = self._encoded(fragments.filter(rows < 0))
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, new])
+        ids = self._known["ids"].take(rows)
+        # Common fragments come early, so it is the later ones that make room.
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
         return ids
 
+    def _encoded(self, fragments: pa.Array) -> pa.RecordBatch:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        texts = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        ids = [array("I", encode(text).ids).tobytes() for text in texts]
+        return pa.record_batch({"fragment": fragments, "ids": pa.array(ids, pa.large_binary())})
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
