@@ -147,11 +147,9 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and show where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.pack(docs, tokenizer_file or default_tokenizer_file()).select(
-        *("doc_id", "start", "length"),
-        F.crc32("ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset"),
-    )
+    pieces = packing.tokenize(docs, tokenizer_file or default_tokenizer_file())
+    digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return packing.place(digested)
 
 
 def document_shards(

@@ -69,6 +69,18 @@ def pack(
     A null or empty text is just the end id. Every row is packed, whether its id is null or repeats.
     The text of a special token gives that token's id. Other columns are ignored.
     """
+    return place(tokenize(docs, tokenizer_file, settings, order, id_col, text_col), settings)
+
+
+def tokenize(
+    docs: DataFrame,
+    tokenizer_file: str,
+    settings: PackingSettings = PackingSettings(),
+    order: Sequence[Column] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The first half of ``pack``: staged pieces, each with a ``piece`` number and a ``rank``."""
     spark, text, doc_id = docs.sparkSession, text_of(text_col), named(id_col)
     keys = (key.alias(f"key_{n}") for n, key in enumerate([*order, doc_id, F.xxhash64(text)]))
     texts = docs.select(doc_id.alias("doc_id"), F.struct(*keys).alias("rank"), text.alias("text"))
@@ -80,8 +92,12 @@ def pack(
         f"{carried}, start bigint, length bigint, ids binary, doc_tokens bigint",
     )
     pieces, _ = stage_large(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    placed = pieces.drop("rank").join(_places(pieces, settings), "piece")
-    return placed.drop("piece")
+    return pieces
+
+
+def place(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
+    """The second half of ``pack``. It needs no ``ids``, so a mere layout can leave them behind."""
+    return pieces.join(_places(pieces, settings), "piece").drop("piece", "rank")
 
 
 def assemble(pieces: DataFrame, window: int = PackingSettings.window, pad_id: int = 0) -> DataFrame:
