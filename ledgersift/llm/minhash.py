@@ -119,15 +119,14 @@ def _classes(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _links(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links ``a``-``b`` that connect the same texts as all verified candidate pairs would."""
     sampler = BandedSampler(settings.n_bands, settings.band_size, settings.seed)
-    # An original shares more than its edited copies do. The hash breaks ties alike in all buckets.
-    centrality = (F.col("shared") + unit_hash("key") / 2**20).alias("centrality")
+    # An original has commoner shingles than its edited copies. The hash breaks ties in one way.
+    centrality = (unit_hash("key") / 2**20 - F.col("rarity")).alias("centrality")
     signed = map_batches(
-        sets.select("node", centrality, "shingles", "weights"),
+        sets.select("node", "total", "shared", centrality, "shingles", "weights"),
         partial(_sign, sampler=sampler),
-        "node bigint, centrality double, size bigint, buckets array<bigint>",
+        "node long, total double, shared double, centrality double, size long, buckets array<long>",
     )
-    signed, n_signed = stage_counted(signed, "signatures")
-    n_members = n_signed * settings.n_bands
+    members, n_members = stage_counted(_candidates(signed, settings), "candidates")
 
     def verified(seats: DataFrame) -> DataFrame:
         places = seats.select("node", "group", "tile", "left", "right")
@@ -135,10 +134,12 @@ def _links(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
         compare = partial(_spanning_links, threshold=settings.threshold)
         return tiles.compare_in_tiles(seated, compare, "a", "b")
 
-    spokes, _ = stage_large(verified(_around_hubs(signed, n_members)), "links")
-    hubs = spokes.join(signed.select(F.col("node").alias("a"), "centrality"), "a")
-    groups = hubs.groupBy(F.col("b").alias("node")).agg(F.max_by("a", "centrality").alias("group"))
-    grouped = signed.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    spokes, _ = stage_large(verified(_around_hubs(members)), "links")
+    # A text that is linked with several hubs is grouped with the one that has most links.
+    hubs = join_lookup(spokes, spokes.groupBy("a").count(), ["a"])
+    busiest = F.max(F.struct("count", "a"))["a"].alias("group")
+    grouped = members.join(hubs.groupBy(F.col("b").alias("node")).agg(busiest), "node", "left")
+    grouped = grouped.select("bucket", "node", "size", F.coalesce("group", "node").alias("group"))
     return spokes.unionByName(verified(_across_groups(stage(grouped, "groups"), n_members)))
 
 
@@ -150,48 +151,53 @@ def _sign(batches: Batches, sampler: BandedSampler) -> Batches:
             sizes.append(len(members))
             buckets.append(sampler.buckets(members, np.frombuffer(weights.as_py(), np.float32)))
         yield (
-            batch.select(["node", "centrality"])
+            batch.drop_columns(["shingles", "weights"])
             .append_column("size", pa.array(sizes, pa.int64()))
             .append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
         )
 
 
-def _members(signed: DataFrame) -> DataFrame:
+def _candidates(signed: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each text in each bucket where it may find a link, with the bucket's ``hub`` and ``n_parts``.
+
+    At best, a text has all its shared weight in common with the lightest text of a bucket. Where
+    even that is too little it is left out, which spares a crowd its heavily edited members.
+    """
+    signed, n_signed = stage_counted(signed, "signatures")
     room = F.greatest("size", F.lit(PART_SHINGLES.of(signed.sparkSession) // _PART_TEXTS))
-    return signed.withColumn("size", room).withColumn("bucket", F.explode("buckets"))
+    members = signed.withColumn("size", room).withColumn("bucket", F.explode("buckets"))
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("node", "centrality").alias("hub"),
+        F.min("total").alias("lightest"),
+        _n_parts(members, F.sum("size")).alias("n_parts"),
+        F.count("*").alias("n_texts"),
+    )
+    buckets = buckets.where(F.col("n_texts") > 1).drop("n_texts")
+    members = join_lookup(members, buckets, ["bucket"], n_rows=n_signed * settings.n_bands)
+    least_union = F.col("total") + F.greatest(F.col("lightest") - F.col("shared"), F.lit(0))
+    hopeful = members.where(F.col("shared") / least_union >= settings.threshold)
+    return hopeful.select("bucket", "node", "size", "hub", "n_parts")
 
 
 def _n_parts(members: DataFrame, n_shingles: Column) -> Column:
     return F.ceil(n_shingles / PART_SHINGLES.of(members.sparkSession))
 
 
-def _around_hubs(signed: DataFrame, n_members: int) -> DataFrame:
+def _around_hubs(members: DataFrame) -> DataFrame:
     """Seats that set each text beside the hubs of its buckets, once per hub."""
-    members = _members(signed)
-    hubs = (
-        members.groupBy("bucket")
-        .agg(
-            F.max_by("node", "centrality").alias("hub"),
-            _n_parts(members, F.sum("size")).alias("n_parts"),
-            F.count("*").alias("n_texts"),
-        )
-        .where(F.col("n_texts") > 1)
-        .drop("n_texts")
-    )
+    part_of_bucket = F.xxhash64("bucket", tiles.any_part(F.col("n_parts")))
     spokes = (
-        join_lookup(members.select("bucket", "node"), hubs, ["bucket"], n_rows=n_members)
-        .where(F.col("node") != F.col("hub"))
+        members.where(F.col("node") != F.col("hub"))
         .groupBy("hub", "node")
-        .agg(F.xxhash64("hub", tiles.any_part(F.max("n_parts"))).alias("tile"))
+        .agg(F.max_by(part_of_bucket, "bucket").alias("tile"))
     )
     ends = spokes.select("tile", F.posexplode(F.array("hub", "node")).alias("side", "node"))
     is_hub = F.col("side") == 0
     return ends.distinct().withColumns({"group": F.col("node"), "left": is_hub, "right": ~is_hub})
 
 
-def _across_groups(signed: DataFrame, n_members: int) -> DataFrame:
+def _across_groups(members: DataFrame, n_members: int) -> DataFrame:
     """Seats in which all members of a bucket meet, except two of its largest group."""
-    members = _members(signed)
     size, largest = F.sum("size"), F.max("size")
     unsettled = (
         members.groupBy("bucket", "group")

@@ -57,12 +57,12 @@ def inverse_frequency(frequencies: np.ndarray, n_texts: int, floor: float) -> np
 def weighted_shingles(
     texts: DataFrame, n_texts: int, n_bytes: int, width: int, idf_floor: float, min_shared: float
 ) -> DataFrame:
-    """Rows of ``key``, ``shingles``, ``weights`` and ``shared`` for rows of ``key`` and ``text``.
+    """The ``shingles`` and ``weights`` of each distinct row of ``key`` and ``text``.
 
     Keys are fingerprints; ``n_texts`` and ``n_bytes`` measure the distinct texts. Shingles and
-    weights are arrays of uint64 and float32, as bytes. ``shared`` is the part of a text's weight
-    that lies in shingles which other texts have too. Texts with less than ``min_shared`` are left
-    out.
+    weights are arrays of uint64 and float32, as bytes. ``total`` is the sum of a text's weights,
+    ``shared`` that of the shingles which other texts have too, and ``rarity`` their mean IDF. Texts
+    that share less than ``min_shared`` of their total are left out.
     """
     spark = texts.sparkSession
     n_full = (n_bytes + n_texts * _BYTES_PER_TEXT) // BLOCK_BYTES.of(spark)
@@ -91,7 +91,7 @@ def weighted_shingles(
     idf = partial(inverse_frequency, n_texts=n_texts, floor=idf_floor)
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(
         lambda block, counted: _weigh(block, counted, width, idf, min_shared),
-        f"{_KEY}, shingles binary, weights binary, shared double",
+        f"{_KEY}, shingles binary, weights binary, total double, shared double, rarity double",
     )
 
 
@@ -139,14 +139,17 @@ def _weigh(
     frequencies = _counts_of(totals.sort_by("range"))[codes]
     weights = (np.concatenate(counts) * idf(frequencies)).astype(np.float32)
     owners = np.repeat(np.arange(len(shingles)), list(map(len, shingles)))
-    shared = np.bincount(owners, weights * (frequencies > 1)) / np.bincount(owners, weights)
-    chosen, weights = np.flatnonzero(shared >= min_shared), _split_like(weights, shingles)
+    total, shared = (np.bincount(owners, w) for w in (weights, weights * (frequencies > 1)))
+    rarity = total / np.bincount(owners, np.concatenate(counts))
+    chosen, weights = np.flatnonzero(shared / total >= min_shared), _split_like(weights, shingles)
     return pa.table(
         {
             "key": block["key"].take(chosen),
             "shingles": pa.array([shingles[place].tobytes() for place in chosen], pa.binary()),
             "weights": pa.array([weights[place].tobytes() for place in chosen], pa.binary()),
+            "total": total[chosen],
             "shared": shared[chosen],
+            "rarity": rarity[chosen],
         }
     )
 

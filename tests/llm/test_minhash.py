@@ -72,6 +72,16 @@ def test_crowds_chains_and_near_misses_match_brute_force_in_tiny_tiles(spark):
     assert 90 < crowd < 150 and chain == 10
 
 
+def test_a_large_crowd_keeps_its_light_edits_and_sheds_its_heavy_ones(spark):
+    original = prose("crowd", 200)
+    places = [range(5 + n % 37, 196, 200 if n % 2 else 50) for n in range(8000)]
+    edits = [(n, edited(original, at, n)) for n, at in enumerate(places)]
+    found = minhash.near_duplicate_classes(documents(spark, [(-1, original), *edits]))
+    assert values(found.where("class_size > 1"), "doc_id", "class_id") == [
+        (n, -1) for n in range(-1, 8000, 2)
+    ]
+
+
 def test_odd_rows(spark):
     text, long = prose(0), prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two  words"), (5, "two words"), (6, "two birds")]
