@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ledgersift.functions.columns import named
 from ledgersift.llm.columns import text_of, unused_name
 from ledgersift.operators.skew import LookupJoin, can_broadcast
-from ledgersift.session import shuffle_width
 from ledgersift.sources.folders import stage, stage_counted, stage_measured
 
 SHARD_BYTES = 32 * 2**20
@@ -112,8 +111,11 @@ def write_shards(docs: DataFrame, directory: Directory, path: str) -> DataFrame:
     repeatable shuffle. The list of shards is written last, to ``MANIFEST``.
     """
     assigned = directory.assign(docs)
-    n_writers = max(directory.n_shards // 4, shuffle_width(docs.sparkSession))
-    arranged = assigned.repartition(n_writers, "shard")
+    # Shards divide the hashes evenly, so their places among them give about one to each writer.
+    depth = F.length(F.bin("shard")) - 1
+    n_writers = max(directory.n_shards, 1)
+    writer = (F.col("shard") / F.pow(F.lit(2), depth) - 1) * n_writers
+    arranged = assigned.repartitionById(n_writers, writer.cast("int"))
     arranged.sortWithinPartitions("shard", _code(directory.key)).write.parquet(
         path, partitionBy="shard", compression="zstd"
     )
