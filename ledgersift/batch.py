@@ -13,10 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import POLICY, ROW_RULES, RiskPolicy, RowRule, Settings
-from ledgersift.functions.columns import holds, present
 from ledgersift.functions.status import is_success
 from ledgersift.operators import alerts, enrichment, quality, quality_text, summaries
-from ledgersift.schema import AMOUNT
 from ledgersift.sources import csv_feed, sinks
 from ledgersift.sources.folders import stage
 
@@ -53,7 +51,7 @@ def publish(
     """Write the chosen outputs of typed raw rows, and return each as read back.
 
     For the report, its findings are returned. Nothing is cached, and whole rows are shuffled only
-    once, for the clean table. Alerts and profiles then read the few columns they need from it.
+    once, for the clean table. Alerts and profiles share a copy of just the columns they need.
     """
     spark, policy = raw.sparkSession, settings.policy
 
@@ -72,15 +70,9 @@ def publish(
                 MONTHLY: partial(write_monthly_summary, raw),
             }
         )
-        history = enrichment.customer_history(raw, AMOUNT)
-        running |= write({CLEAN: partial(write_clean, enrichment.enrich(raw, settings, history))})
-        # Folders cannot tell a null state from an empty one, so such rows are not read back.
-        is_stored = holds(is_success() & (F.col("state") != "") & F.lit(CLEAN in outputs))
-        others = enrichment.enrich_where(raw, ~is_stored, settings, history)
-        judged = stage(others.select(*alerts.ALERT_COLUMNS), "unpublished")
-        if CLEAN in outputs:
-            stored = running[CLEAN].result().where(present("state"))
-            judged = judged.union(stored.select(*alerts.ALERT_COLUMNS))
+        enriched = enrichment.enrich(raw, settings)
+        running |= write({CLEAN: partial(write_clean, enriched)})
+        judged = stage(enriched.select(*alerts.ALERT_COLUMNS), "judged")
         export = partial(write_customer_profiles, policy=policy, n_files=settings.customer_files)
         running |= write(
             {
