@@ -7,12 +7,15 @@ buckets, cosines are computed exactly, as matrix products over tiles.
 A crowd of near copies would cost the square of its size. But vectors within half the linking angle
 of one centre are all linked with one another, by the triangle inequality. Such a *core* is counted
 as a whole, and its members are compared only with the vectors outside it.
+
+Every table shuffles every vector, and more vectors need more tables. So the tables are worked off
+in rounds, each of which hashes the one stored copy of the vectors and then frees its shuffle files.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,18 @@ from ledgersift.llm import duplicates, tiles
 from ledgersift.llm.columns import fingerprint, unit_hash, with_looked_up
 from ledgersift.llm.tasks import Batches, map_batches, stage_large
 from ledgersift.operators.skew import join_lookup
-from ledgersift.session import Limit
-from ledgersift.sources.folders import short_lived_scratch, stage, stage_counted
+from ledgersift.session import Limit, shuffle_width
+from ledgersift.sources.folders import short_lived_scratch, stage, stage_counted, stage_measured
 
 # The vectors in one part of a bucket. A task holds the cosines between two parts at a time.
 PART_VECTORS = Limit("spark.ledgersift.tileVectors", 512)
 
+# A round takes the tables that fill a shuffle partition with this many bytes, and one at least.
+ROUND_BYTES = Limit("spark.ledgersift.hashRoundBytes", 64 * 2**20)
+
+# What a shuffled row holds beside its vector.
+_BYTES_PER_ROW = 80
+
 # A cell is this many times as wide as the distance at which vectors are only just linked.
 _CELL_WIDTH = 4
 
@@ -47,7 +56,7 @@ _MAX_CENTRES, _CENTRE_TABLES, _CENTRE_SAMPLE = 512, 3, 64
 _GRID = 2.0**-20
 
 _NO_CORE = -1
-_HASHED_SCHEMA = "node bigint, n_copies bigint, vector binary, buckets array<bigint>"
+_HASHED_SCHEMA = "node bigint, n_copies bigint, vector binary, core bigint, buckets array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -70,11 +79,36 @@ class StableHashing:
         missed_by_one = math.log1p(-(_same_cell(near, width) ** n_projections))
         return cls(math.ceil(math.log1p(-recall) / missed_by_one), n_projections, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For each row, its 64-bit bucket in each table."""
-        directions, shifts, factors = _random_tables(self, units.shape[1])
+    def buckets(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """For each row, its 64-bit bucket in each of some consecutive tables, or of all."""
+        tables = range(self.n_tables) if tables is None else tables
+        chosen = slice(tables.start * self.n_projections, tables.stop * self.n_projections)
+        directions, shifts, factors = (a[..., chosen] for a in _random_tables(self, units.shape[1]))
         cells = np.floor(_on_grid(units) @ directions / self.cell_width + shifts).astype(np.int64)
-        return ((2 * cells + 1) * factors).reshape(len(units), self.n_tables, -1).sum(axis=2)
+        terms = (2 * cells + 1) * factors
+        return terms.reshape(len(units), len(tables), self.n_projections).sum(axis=2)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What every task must know to put a vector into the same buckets and the same core."""
+
+    hashing: StableHashing
+    threshold: float
+    dtype: type
+    centres: Sequence[list[float]] = ()
+
+    def cores(self, units: np.ndarray) -> np.ndarray:
+        """For each row, the number of the first centre within half the linking angle."""
+        length = units.shape[1]
+        numbers = np.flatnonzero([len(centre) == length for centre in self.centres])
+        if not len(numbers):
+            return np.full(len(units), _NO_CORE)
+        centres = np.array([self.centres[number] for number in numbers])
+        # The margin covers the rounding of both sides to the grid.
+        nearest = math.sqrt((1 + self.threshold) / 2) + 2 * math.sqrt(length) * _GRID
+        is_near = _on_grid(units) @ _on_grid(centres).T >= nearest
+        return np.where(is_near.any(axis=1), numbers[is_near.argmax(axis=1)], _NO_CORE)
 
 
 def near_duplicate_vectors(
@@ -109,9 +143,16 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     with short_lived_scratch(rows.sparkSession, keep_last=True):
-        distinct, n_distinct = stage_counted(distinct, "vectors")
-        hashing = StableHashing.sized_for(n_distinct, threshold, recall, seed)
-        met, _ = stage_large(_meetings(distinct, n_distinct, hashing, threshold), "links")
+        distinct, size = stage_measured(
+            distinct,
+            "vectors",
+            n_vectors=F.count("*"),
+            n_values=F.zeroifnull(F.sum(F.size("vector"))),
+        )
+        hashing = StableHashing.sized_for(size["n_vectors"], threshold, recall, seed)
+        is_single = distinct.schema["vector"].dataType.elementType == FloatType()
+        search = _Search(hashing, threshold, np.float32 if is_single else np.float64)
+        met = _meetings(distinct.select("node", "n_copies", "vector"), search, **size)
         found, n_found = stage_counted(_classes(distinct.drop("vector"), met), "classes")
 
     def results(row: Column) -> dict[str, Column]:
@@ -140,43 +181,54 @@ def _classes(contents: DataFrame, met: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(
-    vectors: DataFrame, n_vectors: int, hashing: StableHashing, threshold: float
-) -> DataFrame:
+def _meetings(vectors: DataFrame, search: _Search, n_vectors: int, n_values: int) -> DataFrame:
     """Per tile or core, each linked vector ``a``, its ``n_links`` there and one, ``b``, reached."""
-    is_single = vectors.schema["vector"].dataType.elementType == FloatType()
-    dtype = np.float32 if is_single else np.float64
-    hashed = map_batches(
-        vectors.select("node", "n_copies", "vector"),
-        partial(_hash, hashing=hashing, dtype=dtype),
-        _HASHED_SCHEMA,
-    )
-    hashed, part_size = stage(hashed, "hashed"), PART_VECTORS.of(vectors.sparkSession)
-    cored = _with_cores(hashed, _centres(hashed, part_size, threshold, dtype), threshold, dtype)
-    compare = partial(_count_links, hashing=hashing, threshold=threshold, dtype=dtype)
-    seats = _seats(_members(cored), n_vectors * hashing.n_tables, part_size)
-    compared = tiles.compare_in_tiles(seats, compare, "a", "b", "n_links")
-    inside = cored.where(F.col("core") != _NO_CORE)
-    cores = inside.groupBy("core").agg(F.min("node").alias("b"), F.sum("n_copies").alias("size"))
-    inside = inside.join(F.broadcast(cores), "core")
-    return compared.union(inside.select("node", "b", F.col("size") - F.col("n_copies")))
-
-
-def _members(hashed: DataFrame) -> DataFrame:
-    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
-
-
-def _centres(hashed: DataFrame, min_size: int, threshold: float, dtype: type) -> list[list[float]]:
+    spark, all_tables = vectors.sparkSession, range(search.hashing.n_tables)
+    part_size = PART_VECTORS.of(spark)
+    search = replace(search, centres=_centres(vectors, search, part_size))
+    table_bytes = n_values * np.dtype(search.dtype).itemsize + n_vectors * _BYTES_PER_ROW
+    at_once = max(ROUND_BYTES.of(spark) * shuffle_width(spark) // max(table_bytes, 1), 1)
+    compare = partial(_count_links, search=search)
+    met = [_within_cores(vectors, search)] if search.centres else []
+    for first in all_tables[::at_once]:
+        tables = all_tables[first : first + at_once]
+        with short_lived_scratch(spark, keep_last=True):
+            seats = _seats(_members(vectors, search, tables), n_vectors * len(tables), part_size)
+            links = tiles.compare_in_tiles(seats, compare, "a", "b", "n_links")
+            met.append(stage_large(links, "links")[0])
+    return reduce(DataFrame.unionByName, met)
+
+
+def _within_cores(vectors: DataFrame, search: _Search) -> DataFrame:
+    inside = _hashed(vectors, search, range(0)).where(F.col("core") != _NO_CORE)
+    inside = stage(inside.select(F.col("node").alias("a"), "n_copies", "core"), "cores")
+    cores = inside.groupBy("core").agg(F.min("a").alias("b"), F.sum("n_copies").alias("size"))
+    n_links = F.col("size") - F.col("n_copies")
+    return inside.join(F.broadcast(cores), "core").select("a", "b", n_links.alias("n_links"))
+
+
+def _hashed(vectors: DataFrame, search: _Search, tables: range) -> DataFrame:
+    return map_batches(vectors, partial(_hash, search=search, tables=tables), _HASHED_SCHEMA)
+
+
+def _members(vectors: DataFrame, search: _Search, tables: range) -> DataFrame:
+    """Each vector once per ``table``, with its ``bucket`` there."""
+    places = F.posexplode("buckets").alias("table", "bucket")
+    members = _hashed(vectors, search, tables).select("*", places).drop("buckets")
+    return members.withColumn("table", F.col("table") + tables.start)
+
+
+def _centres(vectors: DataFrame, search: _Search, min_size: int) -> list[list[float]]:
     """The direction around which each crowded bucket is densest, the fullest bucket first."""
 
     def densest(sample: pa.Table) -> pa.Table:
-        units = _units_of(sorted(sample["vector"].to_pylist()), dtype)
-        close = units @ units.T >= threshold
+        units = _units_of(sorted(sample["vector"].to_pylist()), search.dtype)
+        close = units @ units.T >= search.threshold
         crowd = units[close[close.sum(axis=1).argmax()]]
         centre = _normalised(crowd.mean(axis=0, keepdims=True))
         return pa.table({"n": sample["n"][:1], "centre": centre.tolist()})
 
-    members = _members(hashed).where(F.col("table") < _CENTRE_TABLES)
+    members = _members(vectors, search, range(min(_CENTRE_TABLES, search.hashing.n_tables)))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > min_size)
     fullest = sizes.orderBy(F.desc("n"), "bucket").limit(_MAX_CENTRES)
     is_drawn = unit_hash("node") * F.col("n") < _CENTRE_SAMPLE
@@ -185,26 +237,6 @@ def _centres(hashed: DataFrame, min_size: int, threshold: float, dtype: type) ->
     return [row.centre for row in sorted(found, reverse=True)]
 
 
-def _with_cores(hashed: DataFrame, centres: list, threshold: float, dtype: type) -> DataFrame:
-    """Add ``core``, the number of the first centre within half the linking angle."""
-    if not centres:
-        return hashed.withColumn("core", F.lit(_NO_CORE))
-    # The margin covers the rounding of both cosines.
-    nearest = math.sqrt((1 + threshold) / 2) + 1e-9
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            for alike in _by_length(batch, pc.binary_length(batch["vector"])):
-                units = _units_of(alike["vector"].to_pylist(), dtype)
-                cores = np.full(len(units), _NO_CORE)
-                for number, centre in reversed(list(enumerate(centres))):
-                    if len(centre) == units.shape[1]:
-                        cores[units @ centre >= nearest] = number
-                yield alike.append_column("core", pa.array(cores))
-
-    return stage(map_batches(hashed, assign, f"{_HASHED_SCHEMA}, core bigint"), "cores")
-
-
 def _seats(members: DataFrame, n_members: int, part_size: int) -> DataFrame:
     """Seats in which all members of a bucket meet, except two of a crowded one's largest core."""
     size, in_core = F.sum("count"), F.when(F.col("core") != _NO_CORE, F.col("count"))
@@ -225,14 +257,19 @@ def _seats(members: DataFrame, n_members: int, part_size: int) -> DataFrame:
     return tiles.seat(planned, F.col("core") == F.col("largest")).drop(*crowded.columns)
 
 
-def _hash(batches: Batches, hashing: StableHashing, dtype: type) -> Batches:
+def _hash(batches: Batches, search: _Search, tables: range) -> Batches:
     for batch in batches:
         for alike in _by_length(batch, batch["vector"].value_lengths()):
-            vectors = alike["vector"].flatten().to_numpy().astype(dtype).reshape(len(alike), -1)
+            values = alike["vector"].flatten().to_numpy().astype(search.dtype)
+            vectors = values.reshape(len(alike), -1)
+            units = _normalised(vectors)
+            bounds = np.arange(len(alike) + 1, dtype=np.int32) * len(tables)
+            buckets = search.hashing.buckets(units, tables).ravel()
             yield (
                 alike.select(["node", "n_copies"])
                 .append_column("vector", pa.array([vector.tobytes() for vector in vectors]))
-                .append_column("buckets", pa.array(list(hashing.buckets(_normalised(vectors)))))
+                .append_column("core", pa.array(search.cores(units)))
+                .append_column("buckets", pa.ListArray.from_arrays(bounds, buckets))
             )
 
 
@@ -240,19 +277,17 @@ def _by_length(batch: pa.RecordBatch, lengths: pa.Array) -> Batches:
     return (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())
 
 
-def _count_links(
-    tile: tiles.Tile, hashing: StableHashing, threshold: float, dtype: type
-) -> Iterator[tuple[int, int, int]]:
-    nodes, cores, units = tile["node"], tile["core"], _units_of(tile["vector"], dtype)
+def _count_links(tile: tiles.Tile, search: _Search) -> Iterator[tuple[int, int, int]]:
+    nodes, cores, units = tile["node"], tile["core"], _units_of(tile["vector"], search.dtype)
     meet = np.outer(tile["left"], tile["right"]) & ((cores != cores[:, None]) | (cores == _NO_CORE))
-    close = (units @ units.T >= threshold) & (meet | meet.T)
+    close = (units @ units.T >= search.threshold) & (meet | meet.T)
     np.fill_diagonal(close, False)
     involved = np.flatnonzero(close.any(axis=1))
     if not len(involved):
         return
     nodes, close = nodes[involved], close[np.ix_(involved, involved)]
     # A pair counts only in the first table that brings it together.
-    for earlier in hashing.buckets(units[involved]).T[: tile["table"][0]]:
+    for earlier in search.hashing.buckets(units[involved], range(tile["table"][0])).T:
         close &= earlier != earlier[:, None]
     n_links = close @ tile["n_copies"][involved]
     linked = n_links > 0

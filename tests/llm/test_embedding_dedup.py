@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from ledgersift.llm import jobs
-from ledgersift.llm.embedding_dedup import PART_VECTORS, StableHashing, near_duplicate_vectors
+from ledgersift.llm.embedding_dedup import (
+    PART_VECTORS,
+    ROUND_BYTES,
+    StableHashing,
+    near_duplicate_vectors,
+)
 from ledgersift.session import configured
 from tests.llm.support import frame, records, with_clashes
 from tests.support import AS_IF_HUGE, values
@@ -40,14 +45,15 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(n_vectors):
     assert near.any(axis=1).mean() > 0.98 and (buckets == hashing.buckets(aside)).mean() < 0.003
 
 
-def test_crowds_copies_and_chains_match_brute_force_in_tiny_tiles(spark):
+@pytest.mark.parametrize("round_bytes", ["9000000", "60000"], ids=["one round", "three rounds"])
+def test_crowds_copies_and_chains_match_brute_force_in_tiny_tiles(spark, round_bytes):
     generator = np.random.default_rng(1)
     strangers = generator.normal(size=(200, 16))
     crowd = strangers[0] + generator.normal(size=(120, 16)) * 0.1
     chain = np.pad([[math.cos(n / 4), math.sin(n / 4)] for n in range(12)], ((0, 0), (0, 14)))
     vectors = np.concatenate([strangers, crowd, chain, [crowd[0]] * 90, strangers[5:9] * 3])
     vectors = generator.permutation(vectors).astype(np.float32)
-    with configured(spark, {**AS_IF_HUGE, PART_VECTORS.name: "16"}):
+    with configured(spark, {**AS_IF_HUGE, PART_VECTORS.name: "16", ROUND_BYTES.name: round_bytes}):
         found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist()), "float"))
         assert values(found, *RESULTS) == by_brute_force(vectors.astype(float))
 
