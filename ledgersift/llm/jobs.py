@@ -148,8 +148,7 @@ def packed_pieces(
     """Pack all documents into sequences of 2048 tokens, and show where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.tokenize(docs, tokenizer_file or default_tokenizer_file())
-    digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packing.place(digested)
+    return packing.place(pieces, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_shards(

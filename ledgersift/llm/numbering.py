@@ -1,8 +1,9 @@
-"""Row numbers over a whole table, without bringing it into one task."""
+"""Row numbers and running totals over a whole table, without bringing it into one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift.session import shuffle_width
 from ledgersift.sources.folders import stage
 
 
@@ -12,11 +13,30 @@ def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
     Each range of the order is sorted and counted by its own task. The table of the ranges' sizes
     has one row per shuffle partition, and turns their counts into one.
     """
+    marked = _in_ranges(rows, name, order)
+    sizes = marked.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    return _continued(marked, name, sizes)
+
+
+def with_total_before(rows: DataFrame, name: str, size: Column, *order: str) -> DataFrame:
+    """Add the column ``name``, the sum of ``size`` over all rows that come earlier in an order."""
+    marked = _in_ranges(rows, name, order)
+    sizes = marked.groupBy("_range").agg(F.sum(size).alias("size"), F.lit(0).alias("first"))
+    so_far = F.sum(size).over(Window.partitionBy("_range").orderBy(name))
+    one_per_task = marked.repartitionById(shuffle_width(rows.sparkSession), "_range")
+    return _continued(one_per_task.withColumn(name, so_far - size), name, sizes)
+
+
+def _in_ranges(rows: DataFrame, name: str, order: tuple[str, ...]) -> DataFrame:
+    """The rows with their ``_range`` of the order and, as ``name``, consecutive numbers in it."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    marked = stage(ranges.withColumns(marks), "numbered")
-    sizes = marked.groupBy("_range").agg(F.count("*").alias("size"), F.max(name).alias("last"))
-    last_number = F.sum("size").over(Window.orderBy("_range")) - 1
-    shifts = sizes.select("_range", (last_number - F.col("last")).alias("_shift"))
+    return stage(ranges.withColumns(marks), "numbered")
+
+
+def _continued(marked: DataFrame, name: str, sizes: DataFrame) -> DataFrame:
+    """Shift each range's values so that its ``first`` is the ``size`` of all ranges before it."""
+    before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
+    shifts = sizes.select("_range", (before - F.col("first")).alias("_shift"))
     shifted = marked.join(F.broadcast(shifts), "_range")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")

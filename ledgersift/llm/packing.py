@@ -1,12 +1,15 @@
 """Packing tokenised documents into sequences of a fixed length with little padding.
 
-A document is cut only where it exceeds a window, so it gives full sequences and one shorter piece.
-The histogram of those pieces' lengths goes to ``packing_plan``. Its patterns are then laid out as
-seats, and the n-th piece of each length takes the n-th seat of that length.
+A document is first cut only where it exceeds a window, so it gives full sequences and one shorter
+piece. The histogram of those pieces' lengths goes to ``packing_plan``. Its patterns are then laid
+out as seats, and the n-th piece of each length takes the n-th seat of that length.
+
+Some corpora have no good plan, such as one whose texts all fill just over half a window. There,
+the pieces of the loose sequences are laid end to end instead, and cut where a window ends.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -19,15 +22,20 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import named
 from ledgersift.llm.columns import text_of
-from ledgersift.llm.numbering import numbered
+from ledgersift.llm.numbering import numbered, with_total_before
 from ledgersift.llm.packing_plan import Pattern, plan_patterns
 from ledgersift.llm.tasks import Batches, map_batches, stage_large, text_slices
 from ledgersift.llm.tokens import ID_TYPE, worker_encoder
+from ledgersift.operators.skew import join_lookup
 from ledgersift.session import shuffle_width
+from ledgersift.sources.folders import stage, stage_measured
 
 # The sequences of one pattern are laid out in runs of this many, by different tasks.
 _SEQUENCES_PER_RUN = 1000
 
+# What a sequence knows of a piece, in the order that sorts them.
+_ENTRY = ("rank", "start", "length", "piece")
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -41,6 +49,9 @@ class PackingSettings:
     # Lengths are rounded up to one of this many classes. That wastes 3.5 tokens per document in a
     # window of 2048, and leaves 5,590 patterns instead of 350,000.
     max_classes: int = 256
+    # The share of all windows that padding may take, one sequence aside. More is avoided by cutting
+    # pieces in two, so with 1 a document that fits a window always stays whole.
+    max_padding: float = 0.02
 
     @property
     def n_classes(self) -> int:
@@ -95,9 +106,30 @@ def tokenize(
     return pieces
 
 
-def place(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
-    """The second half of ``pack``. It needs no ``ids``, so a mere layout can leave them behind."""
-    return pieces.join(_places(pieces, settings), "piece").drop("piece", "rank")
+def place(
+    pieces: DataFrame,
+    settings: PackingSettings = PackingSettings(),
+    digest: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The second half of ``pack``. A ``digest`` replaces the ``ids`` before they are shuffled."""
+    n_tokens = F.aggregate("entries.length", F.lit(0).cast("bigint"), lambda n, more: n + more)
+    sequences, total = stage_measured(
+        _fitted(pieces, settings).withColumn("n_tokens", n_tokens),
+        "sequences",
+        sequences=F.count("*"),
+        pieces=F.zeroifnull(F.sum(F.size("entries"))),
+        tokens=F.zeroifnull(F.sum("n_tokens")),
+    )
+    enough = (1 - settings.max_padding) * settings.window
+    if total["tokens"] < enough * (total["sequences"] - 1):
+        is_loose = F.col("n_tokens") < enough
+        tightened, cuts = _end_to_end(sequences.where(is_loose), settings.window)
+        sequences = sequences.where(~is_loose).select("entries").unionByName(tightened)
+        pieces = _halved(join_lookup(pieces, cuts, ["piece"], "left", total["pieces"]))
+    if digest:
+        pieces = pieces.withColumn("ids", digest(F.col("ids")))
+    placed = pieces.join(_places(sequences.select("entries")), ["piece", "start"])
+    return placed.select(*pieces.drop("piece", "rank").columns, "sequence_id", "offset")
 
 
 def assemble(pieces: DataFrame, window: int = PackingSettings.window, pad_id: int = 0) -> DataFrame:
@@ -139,11 +171,10 @@ def _cut(batches: Batches, definition: Broadcast, settings: PackingSettings) ->
         yield pa.record_batch([*owners.columns, *columns], names)
 
 
-def _places(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
-    """The ``sequence_id`` and ``offset`` of each ``piece``. No ids are shuffled to find them."""
+def _fitted(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
+    """The ``entries`` of each sequence of the plan. No ids are shuffled to find them."""
     size_class = F.ceil(F.col("length") * settings.n_classes / settings.window)
-    entry = F.struct("rank", "start", "length", "piece").alias("entry")
-    entries = pieces.select(size_class.alias("size_class"), entry)
+    entries = pieces.select(size_class.alias("size_class"), F.struct(*_ENTRY).alias("entry"))
     fills_window = F.col("size_class") == settings.n_classes
     short = entries.where(~fills_window)
     histogram = np.zeros(settings.n_classes + 1, np.int64)
@@ -154,10 +185,41 @@ def _places(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
     # Each class has as many seats as pieces, so numbers match across all classes at once.
     seats = numbered(seats, "number", "size_class", "progress", "pattern")
     seated = numbered(short, "number", "size_class", "entry").join(seats, "number")
-    shared = seated.groupBy("pattern", "copy").agg(F.collect_list("entry").alias("entries"))
-    sequences = shared.select(F.sort_array("entries").alias("entries")).unionByName(
-        entries.where(fills_window).select(F.array("entry").alias("entries"))
+    alone = entries.where(fills_window).select(F.array("entry").alias("entries"))
+    return _gathered(seated, "pattern", "copy").unionByName(alone)
+
+
+def _end_to_end(sequences: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Full sequences of the same pieces, and the ``head`` after which each cut ``piece`` parts."""
+    entries = sequences.select(F.inline("entries"))
+    laid = with_total_before(entries, "before", F.col("length"), *_ENTRY)
+    laid = stage(laid.withColumn("head", window - F.col("before") % window), "laid")
+    parts = _halved(laid.withColumn("origin", F.col("before") - F.col("start"))).select(
+        F.struct(*_ENTRY).alias("entry"), F.expr(f"(origin + start) div {window}").alias("number")
     )
+    cuts = laid.where(F.col("head") < F.col("length")).select("piece", "head")
+    return _gathered(parts, "number"), cuts
+
+
+def _halved(pieces: DataFrame) -> DataFrame:
+    """Cut in two each piece that is longer than its ``head``, with its ``ids`` if it has any."""
+    length, skip = F.col("length"), F.col("skip")
+    head, zero = F.least("head", length), F.lit(0)
+    skips = F.when(head < length, F.array(zero, head)).otherwise(F.array(zero))
+    kept = F.when(skip == 0, head).otherwise(length - skip)
+    part = {"start": F.col("start") + skip, "length": kept}
+    if "ids" in pieces.columns:
+        part["ids"] = F.substring("ids", skip * ID_TYPE.itemsize + 1, kept * ID_TYPE.itemsize)
+    return pieces.withColumn("skip", F.explode(skips)).withColumns(part).drop("head", "skip")
+
+
+def _gathered(entries: DataFrame, *sequence: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    return entries.groupBy(*sequence).agg(in_order).select("entries")
+
+
+def _places(sequences: DataFrame) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` for the ``piece`` and ``start`` of each entry."""
     offsets = F.aggregate(
         "entries.length",
         F.array(F.lit(0)).cast("array<bigint>"),
@@ -166,8 +228,9 @@ def _places(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
     return (
         numbered(sequences, "sequence_id", "entries")
         .withColumn("offsets", offsets)
-        .select("sequence_id", "offsets", F.posexplode("entries.piece").alias("slot", "piece"))
-        .select("piece", "sequence_id", F.get("offsets", "slot").alias("offset"))
+        .select("sequence_id", "offsets", F.posexplode("entries").alias("slot", "entry"))
+        .withColumn("offset", F.get("offsets", "slot"))
+        .select("entry.piece", "entry.start", "sequence_id", "offset")
     )
 
 

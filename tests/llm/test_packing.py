@@ -1,8 +1,11 @@
 """Tokenising and least-squares packing."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import accumulate
+from operator import itemgetter
 from pathlib import Path
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -115,6 +118,29 @@ def test_odd_rows_come_back_from_assembled_sequences(spark, tokenizer_file, ids_
         assert unpacked(ids) == bare + [258] * (0 if len(bare).bit_count() == 1 else 50 - len(bare))
 
 
+@pytest.mark.parametrize("n_docs, n_words", [(60, 1100), (3000, 1)])
+def test_lengths_without_a_good_plan_are_cut_to_fit(spark, tokenizer_file, ids_of, n_docs, n_words):
+    random = Random(0)
+    rows = [(n, " ".join(random.choices("abcdef", k=n_words + n % 3))) for n in range(n_docs)]
+    tokenized = packing.tokenize(documents(spark, rows), tokenizer_file)
+    pieces = sorted(records(packing.place(tokenized)), key=itemgetter("doc_id", "start"))
+    found = defaultdict(list)
+    for piece in pieces:
+        ids = unpacked(piece["ids"])
+        assert (piece["start"], piece["length"]) == (len(found[piece["doc_id"]]), len(ids))
+        found[piece["doc_id"]] += ids
+    assert found == {n: ids_of(text) for n, text in rows}
+    assert len(sequences_of(pieces, 2048)) == math.ceil(sum(map(len, found.values())) / 2048)
+    digests = values(packing.place(tokenized, digest=F.crc32), "doc_id", "start", "ids")
+    assert digests == [(piece["doc_id"], piece["start"], crc32(piece["ids"])) for piece in pieces]
+
+
+def test_documents_stay_whole_if_any_padding_is_allowed(spark, tokenizer_file):
+    docs = documents(spark, [(n, " a" * 19) for n in range(10)])
+    pieces = packing.pack(docs, tokenizer_file, packing.PackingSettings(32, max_padding=1))
+    assert values(pieces, "sequence_id", "length") == [(n, 20) for n in range(10)]
+
+
 def test_sequences_follow_the_given_order(spark, tokenizer_file):
     docs = documents(spark, [(n, " a" * (n * 7 % 30)) for n in range(3000)])
     pieces = packing.pack(docs, tokenizer_file, packing.PackingSettings(32), [-F.col("doc_id")])
