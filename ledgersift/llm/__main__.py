@@ -16,6 +16,8 @@ JOBS = (
     jobs.near_duplicate_embeddings,
     jobs.source_mix,
     jobs.packed_pieces,
+    jobs.training_sequences,
+    jobs.formatted_conversations,
     jobs.document_shards,
 )
 

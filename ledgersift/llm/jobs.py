@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, each beside its DuckDB SQL if any.
 
 The tables are Parquet: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality) and ``embeddings`` (vec_id, embedding).
+quality), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, and either
+text or parts).
 """
 
 import os
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.llm import (
+    chat,
     curriculum,
     embedding_dedup,
     language,
@@ -151,6 +153,22 @@ def packed_pieces(
     return packing.place(pieces, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents, and give the padded token ids of each sequence."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.assemble(packing.pack(docs, tokenizer_file or default_tokenizer_file()))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation as training text, with its loss mask and its attachments."""
+    turns = read_table(spark, data_dir, "conversations")
+    if "parts" not in turns.columns:
+        turns = turns.withColumn("parts", F.array(chat.content_part("text", text=F.col("text"))))
+    return chat.format_conversations(turns)
+
+
 def document_shards(
     spark: SparkSession,
     data_dir: str,
