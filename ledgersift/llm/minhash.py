@@ -130,7 +130,7 @@ def _links(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     def verified(seats: DataFrame) -> DataFrame:
         places = seats.select("node", "group", "tile", "left", "right")
-        seated = places.join(sets.select("node", "shingles", "weights"), "node")
+        seated = tiles.with_contents(places, sets.select("node", "shingles", "weights"))
         compare = partial(_spanning_links, threshold=settings.threshold)
         return tiles.compare_in_tiles(seated, compare, "a", "b")
 

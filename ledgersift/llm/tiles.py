@@ -14,11 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.tasks import Batches, map_batches, run_bounds
-from ledgersift.session import shuffle_width
+from ledgersift.operators.skew import LookupJoin
+from ledgersift.session import Limit, shuffle_width
+from ledgersift.sources.folders import stage_counted
 
 # The columns of a tile's rows by name.
 Tile = dict[str, np.ndarray]
 
+# A node with more seats than this has its contents copied to them by several tasks.
+LANE_SEATS = Limit("spark.ledgersift.laneSeats", 256)
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -46,6 +51,27 @@ def seat(members: DataFrame, is_closed: Column) -> DataFrame:
     )
 
 
+def with_contents(seats: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join seats to ``contents``, which has one wide row per ``node``.
+
+    A node that meets a whole crowd has a seat in each of the crowd's tiles. Such seats are dealt
+    into lanes, each with its own copy of the row, so that no task has to fill them all.
+    """
+    spark = seats.sparkSession
+    seats, n_seats = stage_counted(seats, "seats")
+    needed = F.least(F.ceil(F.count("*") / LANE_SEATS.of(spark)), F.lit(shuffle_width(spark)))
+    busy = seats.groupBy("node").agg(needed.alias("n_lanes")).where(F.col("n_lanes") > 1)
+    busy, n_busy = stage_counted(busy, "lanes")
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+
+    def in_lanes(rows: LookupJoin, lane: Column) -> DataFrame:
+        return rows.join(busy, "left", n_busy).withColumn("lane", lane).drop("n_lanes")
+
+    dealt = in_lanes(LookupJoin(seats, ["node"], n_seats), F.pmod("tile", n_lanes))
+    copies = in_lanes(LookupJoin(contents, ["node"]), F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copies, ["node", "lane"]).drop("lane")
+
+
 def compare_in_tiles(
     seats: DataFrame, compare: Callable[[Tile], Iterator[tuple]], *results: str
 ) -> DataFrame:

@@ -8,13 +8,18 @@ from random import Random
 import numpy as np
 import pytest
 
-from ledgersift.llm import jobs, minhash, shingles
+from ledgersift.llm import jobs, minhash, shingles, tiles
 from ledgersift.llm.icws import BandedSampler
 from ledgersift.session import configured
 from tests.llm.support import documents, edited, prose, records, with_clashes
 from tests.support import AS_IF_HUGE, values
 
-TINY_TASKS = {**AS_IF_HUGE, minhash.PART_SHINGLES.name: "1500", shingles.BLOCK_BYTES.name: "9000"}
+TINY_TASKS = {
+    **AS_IF_HUGE,
+    minhash.PART_SHINGLES.name: "1500",
+    shingles.BLOCK_BYTES.name: "9000",
+    tiles.LANE_SEATS.name: "3",
+}
 
 
 def classes_by_brute_force(rows):
