@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import computed_once
 from ledgersift.functions.parsing import (
+    fitting_types,
     is_plainly_valid,
     narrowest_type,
     parse,
@@ -46,8 +47,9 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         .select("file_id", fields.alias("place", "field"))
         .withColumn("text", computed_once(unquote(F.col("field"))))
         .where(F.col("text") != "")
+        .withColumn("fitting", fitting_types(F.col("text")))
         .groupBy("file_id", "place")
-        .agg(F.count("*").alias("n"), narrowest_type(F.col("text")).alias("type"))
+        .agg(F.count("*").alias("n"), narrowest_type("fitting").alias("type"))
     )
     return names.join(values, ["file_id", "place"], "left").select(
         "file_id",
