@@ -1,15 +1,18 @@
 """Building small tables for tests, and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from ledgersift.sources.tables import SCHEMAS
@@ -128,5 +131,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """The rows that the jobs of a ``with`` block have ``read`` and ``shuffled``, once it ends."""
+    context, tag, work = spark.sparkContext._jsc.sc(), uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _sort_key(row: tuple) -> list:
     return [(v is not None, round(v, 9) if type(v) is float else v) for v in row]

@@ -17,7 +17,7 @@ from ledgersift.schema import TRANSACTION_COLUMNS
 from ledgersift.session import configured
 from ledgersift.sources import folders, sinks
 from ledgersift.sources.tables import transactions
-from tests.support import assert_same, query, txn, values
+from tests.support import assert_same, counted_work, query, txn, values
 
 EXACT = replace(SETTINGS, exact_quantile=True)
 
@@ -101,6 +101,32 @@ def test_odd_states_come_back_from_their_folders(spark, odd_dir, as_if_huge):
     assert_same(stored, query(odd_dir, f"{as_stored} FROM ({features.EXACTLY_ENRICHED_CLEAN_SQL})"))
 
 
+def test_a_run_sorts_the_histories_once_and_reads_only_alerts_for_the_alerts(
+    spark, table_of, tmp_path
+):
+    n = 3000
+    rows = table_of([txn(k % 9, customer_id=k % 7, is_fraud=int(k % 50 == 0)) for k in range(n)])
+    small_pages = {"parquet.page.row.count.limit": "100"}
+    with configured(spark, small_pages), counted_work(spark) as work:
+        written = batch.publish(rows, str(tmp_path))
+    assert written[batch.ALERTS].count() == 60
+    assert n <= work["shuffled"] < 1.5 * n
+    # Two passes for the report, and one each for histories, quantile, clean table and summaries.
+    assert work["read"] < 7.5 * n
+
+
+def test_a_run_on_odd_rows_equals_each_output_made_alone(spark, odd_dir, as_if_huge, tmp_path):
+    written = batch.publish(transactions(spark, odd_dir), str(tmp_path), SETTINGS)
+    alone = {
+        batch.CLEAN: outputs.clean_transactions_load,
+        batch.ALERTS: outputs.fraud_alerts_load,
+        batch.MONTHLY: outputs.monthly_summary_export,
+        batch.CUSTOMERS: outputs.customer_risk_profile_export,
+    }
+    for name, job in alone.items():
+        assert_same(written[name], job(spark, odd_dir))
+
+
 def test_a_load_replaces_all_earlier_content(spark, folder_of, tmp_path):
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for state in ("Old", "New"):
