@@ -5,7 +5,7 @@ from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgersift import batch
@@ -41,13 +41,13 @@ def erase(output_dir: str, customers: DataFrame, customer_files: int = 1) -> Dat
     spark, id_type = customers.sparkSession, customers.schema["customer_id"].dataType
     listed, n_listed = stage_counted(customers.select("customer_id").dropna().distinct(), "erased")
 
-    def with_flag(rows: DataFrame, column: str, flag: str) -> DataFrame:
+    def with_flag(rows: DataFrame, stored: DataFrame, column: str, flag: str) -> DataFrame:
         if column not in rows.columns:
             return rows.withColumn(flag, F.lit(False))
         ids = listed.select(F.col("customer_id").alias("_id"), F.lit(True).alias(flag))
-        keyed = rows.withColumn("_id", F.col(column).try_cast(id_type))
-        joined = LookupJoin(keyed, ["_id"]).join(ids, "left", n_listed)
-        return joined.drop("_id").fillna({flag: False})
+        key = F.col(column).try_cast(id_type).alias("_id")
+        keyed = LookupJoin(rows.select("*", key), ["_id"], same_keys=stored.select(key))
+        return keyed.join(ids, "left", n_listed).drop("_id").fillna({flag: False})
 
     def erase_from(name: str, output: _Output) -> tuple:
         path = f"{output_dir}/{name}"
@@ -55,17 +55,22 @@ def erase(output_dir: str, customers: DataFrame, customer_files: int = 1) -> Dat
         rewrite.resume()
         if (stored := output.read(path)) is None:
             return name, 0, 0, 0, None
-        flagged = with_flag(with_flag(stored, "customer_id", "_goes"), "counterparty_id", "_masked")
+        flagged = with_flag(stored, stored, "customer_id", "_goes")
+        flagged = with_flag(flagged, stored, "counterparty_id", "_masked")
         goes, masked = F.col("_goes"), F.col("_masked")
-        counts = flagged.agg(F.count("*"), F.count_if(goes), F.count_if(masked & ~goes))
-        n_before, n_going, n_masked = counts.first()
-        if n_masked:
+        # This search ends at the first row that names a listed customer.
+        if not flagged.where(goes | masked).select(goes).take(1):
+            n_rows, total = _measured(stored)
+            return name, n_rows, n_rows, 0, total
+        counts = Observation()
+        measures = F.count("*").alias("before"), F.count_if(masked & ~goes).alias("masked")
+        remaining = flagged.observe(counts, *measures).where(~goes)
+        if "counterparty_id" in stored.columns:
             counterparty = F.when(~masked, F.col("counterparty_id"))
-            flagged = flagged.withColumn("counterparty_id", counterparty)
-        if n_going or n_masked:
-            rewrite.replace_with(flagged.where(~goes).drop("_goes", "_masked"))
+            remaining = remaining.withColumn("counterparty_id", counterparty)
+        rewrite.replace_with(remaining.drop("_goes", "_masked"))
         n_after, total = _measured(output.read(path))
-        return name, n_before, n_after, n_masked, total
+        return name, counts.get["before"], n_after, counts.get["masked"], total
 
     def partitioned(column: str, order: list) -> _Output:
         read = partial(sinks.read_partitioned, spark, column=column)

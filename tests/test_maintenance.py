@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift import batch, erasure
+from ledgersift.session import configured
 from ledgersift.sources import compaction, sinks
-from tests.support import txn, values
+from tests.support import AS_IF_HUGE, counted_work, txn, values
 
 
 def files_of(folder):
@@ -52,6 +53,37 @@ def test_erasure_leaves_no_trace_and_can_be_repeated(spark, published):
     assert files_of(published / batch.CLEAN) == before
 
 
+def test_erasure_counts_the_rows_while_it_rewrites_them(spark, table_of, tmp_path):
+    n = 4000
+    rows = [txn(k, 1, customer_id=k % 5, state=f"S{k % 8}") for k in range(n)]
+    batch.publish(table_of(rows), str(tmp_path), outputs=set(batch.OUTPUTS) - {batch.REPORT})
+    one_file_each = {"spark.sql.files.minPartitionNum": "8"}
+    with configured(spark, one_file_each), counted_work(spark) as work:
+        account = erasure.erase(str(tmp_path), spark.range(1).toDF("customer_id"))
+    assert (batch.CLEAN, n, 3200, 3200, 3200) in values(account)
+    # All rows are read to be saved; those that remain, to be published and to be measured.
+    assert n <= work["read"] < 3 * n
+
+
+def test_erasure_by_a_long_list_accounts_for_nulls_repeats_and_emptied_tables(
+    spark, table_of, tmp_path
+):
+    rows = [txn(1, 1, customer_id=7, counterparty_id=7, is_fraud=1)] * 90
+    rows += [txn(None, 2, customer_id=None, counterparty_id=7, state="")] * 2
+    rows += [txn(3, None, customer_id=9, counterparty_id=None, state=None)]
+    batch.publish(table_of(rows), str(tmp_path), outputs=set(batch.OUTPUTS) - {batch.REPORT})
+    listed = table_of([txn(1, customer_id=customer) for customer in (7, 7, None)])
+    with configured(spark, AS_IF_HUGE | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert values(erasure.erase(str(tmp_path), listed)) == [
+            (batch.CLEAN, 93, 3, 2, 4),
+            (batch.CUSTOMERS, 3, 2, 0, 4),
+            (batch.ALERTS, 90, 0, 0, None),
+            (batch.MONTHLY, 1, 1, 0, 94),
+        ]
+    unchanged = values(erasure.erase(str(tmp_path), listed.limit(0)))
+    assert unchanged[:2] == [(batch.CLEAN, 3, 3, 0, 4), (batch.CUSTOMERS, 2, 2, 0, 4)]
+
+
 def test_an_erasure_that_stops_loses_no_other_row(spark, published, monkeypatch):
     listed = spark.range(7, 8).toDF("customer_id")
     with stop_after_emptying(monkeypatch, published / batch.CLEAN):
