Incremental loads: read the source and the history once per delivery

Symptom: incremental_clean_load read 34.0 million rows to load 2 million in three deliveries.
Evidence: Each delivery scanned the source twice, for its receipt and for its rows (12.0 million rows). A delivery with late rows searched the stored history three times, to count, sample and sort the same neighbours (11.8 million).
Fix: Reuse what the load already has. The receipt comes from the stored delivery, the neighbours are staged once, and the known counts replace a counting pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1016 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.01 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4290 -> 3549 s, shuffle 31.12 -> 24.52 GB, spill 0.00 -> 0.00 GB, read 47.01 -> 33.01 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 994 -> 931 s, shuffle 2.84 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,7 +13,7 @@ from ledgersift.operators.skew import LookupJoin, can_broadcast, join_null_safe
 from ledgersift.operators.timeline import Timeline
 from ledgersift.schema import AMOUNT, HISTORY_ORDER, MONEY, RECORD_KEY, ddl
 from ledgersift.sources import receipts
-from ledgersift.sources.folders import short_lived_scratch, stage_measured
+from ledgersift.sources.folders import short_lived_scratch, stage_counted, stage_measured
 from ledgersift.sources.versioned import DELETE, INSERT, UPSERT, VersionedTable
 
 # Rows without a date sort first, so their month comes before all others.
@@ -61,7 +61,11 @@ class SequencedTable:
                 receipts.verify(rows, [self._history.note(number)], self._history.path)
             else:
                 self._finish()
-                self._history.commit(number, rows, note=receipts.of(rows))
+                # The stored copy spares a second read of the source, if no cast alters its hashes.
+                fields = zip(rows.schema, self._history.schema)
+                is_cast = any(given.dataType != stored.dataType for given, stored in fields)
+                receipt = receipts.of(rows) if is_cast else receipts.of
+                self._history.commit(number, rows, note=receipt)
             self._finish()
 
     def catch_up(self, records: DataFrame, cutoffs: Sequence[date] = ()) -> None:
@@ -93,15 +97,21 @@ class SequencedTable:
             _customers_of(new, n_new, self._customers.read(number - 1)),
             "customers",
             n_months=F.sum(F.size("needed")),
+            n_known=F.count("was"),
         )
         self._customers.commit(number, customers, F.when(present("was"), UPSERT).otherwise(INSERT))
         stored = self._neighbours(customers, reach["n_months"], number - 1)
+        n_stored = reach["n_known"]
+        if reach["n_months"]:
+            # They are sampled and then sorted, and each pass would search the history again.
+            stored, n_stored = stage_counted(stored, "neighbours")
+        affected = _affected_rows(stored, new, n_stored + n_new)
         action = (
             F.when(F.col("is_new"), F.when(self._keep, INSERT))
             .when(self._keep, UPSERT)
             .otherwise(DELETE)
         )
-        self._kept.commit(number, _affected_rows(stored, new).where(action.isNotNull()), action)
+        self._kept.commit(number, affected.where(action.isNotNull()), action)
 
     def _neighbours(self, customers: DataFrame, n_months: int | None, version: int) -> DataFrame:
         """Stored rows among which are all that directly precede or follow a new one."""
@@ -153,11 +163,12 @@ def _customers_of(new: DataFrame, n_new: int, stored: DataFrame) -> DataFrame:
     )
 
 
-def _affected_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _affected_rows(stored: DataFrame, new: DataFrame, n_rows: int) -> DataFrame:
     """The new rows and the stored rows right behind them, each with its ``previous_amount``."""
     marked = stored.withColumn("is_new", F.lit(False))
     both = new.withColumn("is_new", F.lit(True)).unionByName(marked, allowMissingColumns=True)
-    histories = Timeline.of(both, ["customer_id"], [*HISTORY_ORDER, "is_new", AMOUNT]).previous(
+    order = [*HISTORY_ORDER, "is_new", AMOUNT]
+    histories = Timeline.of(both, ["customer_id"], order, n_rows=n_rows).previous(
         previous_amount=AMOUNT,
         follows_new="is_new",
         previous_id="transaction_id",

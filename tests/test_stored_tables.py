@@ -11,10 +11,11 @@ from ledgersift.functions.status import is_success
 from ledgersift.operators import enrichment, ledger
 from ledgersift.operators.incremental import SequencedTable
 from ledgersift.plans import ledger as ledger_jobs
+from ledgersift.session import MAX_BROADCAST_BYTES, configured
 from ledgersift.sources import tables
 from ledgersift.sources.receipts import StoredDataMismatch
 from ledgersift.sources.versioned import DELETE, UPSERT, VersionedTable
-from tests.support import UNREADABLE, after, amendment, txn, values
+from tests.support import UNREADABLE, after, amendment, counted_work, txn, values
 
 
 @pytest.fixture
@@ -138,6 +139,34 @@ def test_a_load_opens_only_the_months_around_its_late_rows(spark, table_of, tmp_
     assert previous == {1: None, 2: 1, 25: 2, 3: 25, 4: 3, 5: 4, 6: 5}
 
 
+def test_a_late_delivery_reads_its_source_and_the_history_once(
+    spark, table_of, as_if_huge, tmp_path
+):
+    n = 3000
+    early = [txn(k, k, after(minutes=k), customer_id=k % 50) for k in range(n)]
+    source = table_of([*early, txn(n, 7, after(seconds=90), received_at=after(days=9))])
+    table = SequencedTable(spark, str(tmp_path), [], keep=F.lit(True))
+    table.load(0, source.where(F.col("transaction_id") < n))
+    with configured(spark, {MAX_BROADCAST_BYTES.name: "1000"}), counted_work(spark) as work:
+        table.load(1, source.where(F.col("transaction_id") == n))
+    assert n <= work["read"] < 2.5 * n
+    previous = dict(values(table.read(), "transaction_id", "previous_amount"))
+    assert (previous[n], previous[51]) == (1, 7)
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_odd_and_empty_deliveries_can_be_loaded_again(spark, table_of, tmp_path, id_type):
+    table = SequencedTable(spark, str(tmp_path), [], keep=F.lit(True))
+    twin = txn(2, 20, customer_id=None, transaction_time="")
+    undated = txn(None, 5, customer_id=None, transaction_date=None, received_at=after(days=1))
+    for number, rows in enumerate([[twin, twin, txn(3, None)], [], [undated]]):
+        typed = table_of(rows).withColumn("transaction_id", F.col("transaction_id").cast(id_type))
+        for _ in range(2):
+            table.load(number, typed)
+    stored = values(table.read(), "transaction_id", "previous_amount")
+    assert stored == [(None, None), (2, 5), (2, 20), (3, None)]
+
+
 def test_a_table_without_a_key_is_compacted_part_by_part(spark, tmp_path):
     table = VersionedTable(
         spark, str(tmp_path), "id bigint", snapshot_every=3, part=F.col("id") % 2
