@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift import batch
 from ledgersift.operators import enrichment, summaries
@@ -13,7 +14,7 @@ from ledgersift.plans import alerts, features, ledger, outputs, quality
 from ledgersift.plans import summaries as summary_jobs
 from ledgersift.plans.books import SETTINGS
 from ledgersift.plans.csv_files import CSV_EXTRACT_SQL
-from ledgersift.schema import TRANSACTION_COLUMNS
+from ledgersift.schema import AMOUNT, MONEY, TRANSACTION_COLUMNS
 from ledgersift.session import configured
 from ledgersift.sources import folders, sinks
 from ledgersift.sources.tables import transactions
@@ -127,6 +128,17 @@ def test_a_run_on_odd_rows_equals_each_output_made_alone(spark, odd_dir, as_if_h
         assert_same(written[name], job(spark, odd_dir))
 
 
+def test_a_run_on_many_files_marks_the_same_rows_large_as_enrichment(spark, table_of, tmp_path):
+    amount = (F.abs(F.hash("id")) % 1_000_000).cast(MONEY).alias(AMOUNT)
+    amounts = spark.range(60_000, numPartitions=100).select(amount)
+    amounts.crossJoin(F.broadcast(table_of([txn(1)]).drop(AMOUNT))).write.parquet(f"{tmp_path}/in")
+    rows = spark.read.parquet(f"{tmp_path}/in")
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        written = batch.publish(rows, str(tmp_path), outputs=[batch.CLEAN])
+    both = written[batch.CLEAN], enrichment.enrich(rows)
+    assert_same(*(table.where("is_large_transaction").select(AMOUNT) for table in both))
+
+
 def test_a_load_replaces_all_earlier_content(spark, folder_of, tmp_path):
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for state in ("Old", "New"):
